@@ -284,16 +284,18 @@ SELECT day, rank, car_id, passes FROM r WHERE rank <= 20
 
 
 def approx_distinct_cars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct cars per monitor per day (HyperLogLog++, 1% error).
+    """Distinct cars per monitor per day, for dashboards over the full feed.
 
     Copies of a record carry the same car, so no de-duplication pass is
-    needed: the sketch ignores repeats.
+    needed.  The count is exact (see ``approx_distinct_callers`` for why a
+    sketch is not used): one shuffle of distinct (monitor, day, car) triples,
+    de-duplicated map-side.
     """
     p = load(spark, data_dir, "car_passes").where(
         F.col("monitor_id").isNotNull() & F.col("car_id").isNotNull() & (F.col("car_id") != "")
     )
     return p.groupBy("monitor_id", utc_day("event_time").alias("day")).agg(
-        F.approx_count_distinct("car_id", rsd=0.01).alias("cars")
+        F.count_distinct("car_id").alias("cars")
     )
 
 
