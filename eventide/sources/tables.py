@@ -41,16 +41,14 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read table ``name`` as a stream of its parquet files in ``data_dir``.
+    """Read table ``name`` as a stream of the files landing in ``data_dir``.
 
-    New files matching ``<name>.parquet`` or ``<name>*.parquet`` are picked up
-    as they land; ``files_per_batch`` bounds the size of each micro-batch.
+    Every file (or folder of part files) named ``<name>*.parquet`` is read
+    once, in the order the files appear; ``files_per_batch`` bounds the size
+    of a micro-batch.  Offsets (the files already read) live in the query's
+    checkpoint.
     """
-    reader = (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("recursiveFileLookup", "false")
-    )
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
