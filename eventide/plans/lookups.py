@@ -237,3 +237,28 @@ k AS (SELECT DISTINCT car_id AS row_key FROM car_passes WHERE car_id IS NOT NULL
 q AS (SELECT row_key, list_sort(list_distinct(list(qualifier))) AS qs FROM c WHERE value <> '' GROUP BY row_key)
 SELECT k.row_key, coalesce(q.qs, []::VARCHAR[]) AS qualifiers FROM k LEFT JOIN q USING (row_key)
 """
+
+
+def owner_table_upsert(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Merge every owner snapshot into a keyed owner table, never deleting.
+
+    Each snapshot is written as its own partition (named by its time), so
+    applying the snapshots again replaces identical partitions; a car's
+    current row comes from the latest snapshot that contains it.
+    """
+    from eventide.session import new_run_dir
+    from eventide.sinks.tables import KeyedTable, overwrite_partitions
+
+    run = run_dir or new_run_dir(spark, "owner_table_upsert")
+    table = KeyedTable(f"{run}/owners", ["car_id"])
+    rows = load(spark, data_dir, "car_owners").select(
+        "car_id", "name", F.col("snapshot_time").alias("updated_at"), F.unix_micros("snapshot_time").alias("batch_id")
+    )
+    overwrite_partitions(rows, table.path, ["batch_id"])
+    return table.current(spark).select("car_id", "name", "updated_at")
+
+
+OWNER_TABLE_UPSERT_SQL = """
+SELECT car_id, arg_max_null(name, snapshot_time) AS name, max(snapshot_time) AT TIME ZONE 'UTC' AS updated_at
+FROM car_owners GROUP BY car_id
+"""

@@ -231,3 +231,82 @@ def rolling_line_files(spark: SparkSession, data_dir: str, files_per_batch: int
     src = load(spark, data_dir, "word_lines").select("seq", "line", utc_format("received_at", "yyyy-MM-dd--HH").alias("bucket"))
     src = src.withColumn("_k", F.row_number().over(Window.partitionBy("bucket", "line").orderBy("seq")))
     return back.join(src, ["bucket", "line", "_k"]).select("bucket", "seq", "line")
+
+
+def running_word_count_stream(lines: DataFrame) -> DataFrame:
+    """Streaming running count per token: one row per token occurrence.
+
+    The count of each word lives in keyed state; a micro-batch's tokens of a
+    word are numbered in (seq, position) order after the stored count.
+    """
+    from eventide.streaming.processors import RunningCount
+
+    tokens = word_tokens(lines).select("seq", F.col("position").cast("int").alias("position"), "word")
+    return tokens.groupBy("word").transformWithStateInPandas(
+        statefulProcessor=RunningCount(["seq", "position"], ["seq", "position", "word", "count"]),
+        outputStructType="seq BIGINT, position INT, word STRING, count BIGINT",
+        outputMode="Append",
+        timeMode="None",
+    )
+
+
+def running_word_count(spark: SparkSession, data_dir: str, files_per_batch: int | None = None, run_dir: str | None = None) -> DataFrame:
+    """Running word count read as an unbounded stream, one row per token.
+
+    The stream's rows are appended to a table keyed by (seq, position) with
+    per-batch partitions, so a retried batch replaces its own rows.
+    """
+    from eventide.streaming.runner import use_rocksdb_state
+
+    use_rocksdb_state(spark)
+    run = run_dir or new_run_dir(spark, "running_word_count")
+    out = running_word_count_stream(stream(spark, data_dir, "word_lines", files_per_batch))
+    table = tables.KeyedTable(f"{run}/table", ["seq", "position"])
+    run_to_end(out.writeStream.outputMode("append").foreachBatch(lambda b, i: table.upsert(b, i)), f"{run}/checkpoint")
+    return table.current(spark).select("seq", "position", "word", "count")
+
+
+def overspeed_alert_stream(passes: DataFrame, delay_ms: int = 2000) -> DataFrame:
+    """Streaming overspeed alerts fired by event-time timers on arrival time."""
+    from eventide.functions.time import epoch_millis
+    from eventide.streaming.processors import DelayedAlert
+
+    p = passes.withWatermark("arrival_time", "0 seconds").where(F.col("car_id").isNotNull())
+    p = p.select("car_id", "arrival_time", epoch_millis("arrival_time").alias("t_ms"), (F.col("speed") > 100).alias("fast"))
+    p = p.withColumn("fast", F.coalesce("fast", F.lit(False)))
+    return p.groupBy("car_id").transformWithStateInPandas(
+        statefulProcessor=DelayedAlert("t_ms", "fast", delay_ms, "car_id"),
+        outputStructType="car_id STRING, alert_time TIMESTAMP",
+        outputMode="Append",
+        timeMode="EventTime",
+    )
+
+
+def order_outcome_stream(orders: DataFrame, timeout: int = 900, delay: str = "0 seconds") -> DataFrame:
+    """Streaming order outcomes; deadlines expire through event-time timers."""
+    from eventide.streaming.processors import FollowedOrTimeout
+
+    o = orders.withColumn("ts", F.timestamp_seconds("action_time")).withWatermark("ts", delay)
+    o = o.select(
+        "oid",
+        "ts",
+        F.col("action_time").alias("t"),
+        F.when(F.col("status") == "create", 0).when(F.col("status") == "pay", 1).alias("k"),
+    ).where(F.col("k").isNotNull())
+    return o.groupBy("oid").transformWithStateInPandas(
+        statefulProcessor=FollowedOrTimeout("oid", timeout),
+        outputStructType="oid STRING, msg STRING, create_time BIGINT, pay_time BIGINT",
+        outputMode="Append",
+        timeMode="EventTime",
+    )
+
+
+def split_outcomes_writer(outcomes: DataFrame, main_path: str, side_path: str):
+    """Writer sending 'paid' rows to the main table and timeouts to the side one."""
+
+    def write(batch, batch_id):
+        b = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        tables.overwrite_partitions(b.where(F.col("msg") == "paid"), main_path, ["batch_id"])
+        tables.overwrite_partitions(b.where(F.col("msg") != "paid"), side_path, ["batch_id"])
+
+    return outcomes.writeStream.outputMode("append").foreachBatch(write)

@@ -328,7 +328,7 @@ def segment_travel_times(spark: SparkSession, data_dir: str, width: int | None =
     moves = p.where(F.col("prev").isNotNull() & (F.col("prev.m") != F.col("here.m")))
     return moves.groupBy(F.col("prev.m").alias("from_monitor"), F.col("here.m").alias("to_monitor")).agg(
         F.count(F.lit(1)).alias("transitions"),
-        F.avg((F.col("here.t") - F.col("prev.t")) / 1_000_000).alias("avg_seconds"),
+        (F.avg(F.col("here.t") - F.col("prev.t")) / 1_000_000).alias("avg_seconds"),
     )
 
 
@@ -339,7 +339,7 @@ q AS (SELECT car_id, monitor_id, epoch_us(event_time) AS t,
              lag(epoch_us(event_time)) OVER (PARTITION BY car_id ORDER BY event_time, seq) AS pt
       FROM p WHERE car_id IS NOT NULL AND car_id <> '' AND monitor_id IS NOT NULL)
 SELECT pm AS from_monitor, monitor_id AS to_monitor, count(*) AS transitions,
-       avg((t - pt) / 1000000.0)::DOUBLE AS avg_seconds
+       avg(t - pt)::DOUBLE / 1000000 AS avg_seconds
 FROM q WHERE pm IS NOT NULL AND pm <> monitor_id
 GROUP BY ALL
 """

@@ -95,3 +95,54 @@ def test_rolling_line_files_round_trip(spark, odd):
         "SELECT strftime(received_at AT TIME ZONE 'UTC', '%Y-%m-%d--%H') AS bucket, seq, line FROM word_lines",
         odd,
     )
+
+
+def test_running_word_count_stream_matches_batch(spark, odd, tmp_path):
+    land(odd, str(tmp_path), "word_lines", 4, order="seq")
+    got = streams.running_word_count(spark, str(tmp_path), files_per_batch=1)
+    assert_same(got, words.RUNNING_WORD_COUNT_SQL, odd)
+
+
+def _with_sentinel(src_dir, dst_dir, table, parts, order, sentinel):
+    import pyarrow as pa
+
+    land(src_dir, dst_dir, table, parts, order=order)
+    t = pq.read_table(os.path.join(src_dir, f"{table}.parquet"))
+    # A far-future row that only moves the watermark past every open timer.
+    row = pa.table({f.name: pa.array([sentinel.get(f.name)], type=f.type) for f in t.schema})
+    pq.write_table(row, os.path.join(dst_dir, f"{table}-999.parquet"))
+
+
+def test_overspeed_alert_stream_matches_batch(spark, odd, tmp_path):
+    import datetime as dt
+
+    from eventide.plans import car_state
+    from eventide.sources.tables import stream
+    from eventide.streaming.runner import run_to_end, use_rocksdb_state
+
+    use_rocksdb_state(spark)
+    far = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    _with_sentinel(odd, str(tmp_path / "in"), "car_passes", 3, "arrival_time",
+                   {"seq": -1, "car_id": "sentinel", "speed": 0, "event_time": far, "arrival_time": far})
+    out = streams.overspeed_alert_stream(stream(spark, str(tmp_path / "in"), "car_passes", 1))
+    writer = out.writeStream.format("parquet").option("path", str(tmp_path / "alerts"))
+    run_to_end(writer, str(tmp_path / "ckpt"))
+    got = spark.read.parquet(str(tmp_path / "alerts"))
+    assert rows_of(got) == rows_of(car_state.overspeed_delayed_alert(spark, odd))
+
+
+def test_order_outcome_stream_matches_batch(spark, odd, tmp_path):
+    from eventide.plans import alerts
+    from eventide.sources.tables import stream
+    from eventide.streaming.runner import run_to_end, use_rocksdb_state
+
+    use_rocksdb_state(spark)
+    _with_sentinel(odd, str(tmp_path / "in"), "order_log", 3, "action_time",
+                   {"oid": "sentinel", "status": "create", "pay_id": "", "action_time": 4_000_000_000})
+    out = streams.order_outcome_stream(stream(spark, str(tmp_path / "in"), "order_log", 1))
+    run_to_end(streams.split_outcomes_writer(out, str(tmp_path / "main"), str(tmp_path / "side")), str(tmp_path / "ckpt"))
+    cols = ["oid", "msg", "create_time", "pay_time"]
+    got = spark.read.parquet(str(tmp_path / "main")).select(*cols).unionByName(
+        spark.read.parquet(str(tmp_path / "side")).select(*cols))
+    assert spark.read.parquet(str(tmp_path / "main")).where("msg <> 'paid'").count() == 0
+    assert rows_of(got) == rows_of(alerts.order_payment_timeout(spark, odd))
