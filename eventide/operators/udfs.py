@@ -147,3 +147,28 @@ def keyed_process(df: DataFrame, keys: list[str], order_cols: list[str], process
         return pd.DataFrame(list(processor(key, pdf)), columns=names)
 
     return df.groupBy(*keys).applyInPandas(run, schema)
+
+
+def table_function(df: DataFrame, udtf, column: str, name: str | None = None) -> DataFrame:
+    """Apply a table function to ``column`` of every row through a SQL
+    ``LATERAL`` join; returns the input columns plus the function's columns.
+    Works on batch and streaming inputs."""
+    import uuid
+
+    spark = df.sparkSession
+    fname = name or f"tf_{uuid.uuid4().hex}"
+    view = f"v_{uuid.uuid4().hex}"
+    spark.udtf.register(fname, udtf)
+    df.createOrReplaceTempView(view)
+    return spark.sql(f"SELECT * FROM {view}, LATERAL {fname}({column})")
+
+
+def aggregate(grouped, parts: dict, finish) -> DataFrame:
+    """A user aggregate as additive parts plus a finishing expression.
+
+    ``parts`` maps names to built-in aggregates (the accumulator, merged by
+    Spark's partial aggregation); ``finish`` is a column over those names,
+    e.g. ``F.col("total") / F.col("n")`` for a mean.
+    """
+    out = grouped.agg(*[agg.alias(name) for name, agg in parts.items()])
+    return out.withColumn("result", finish)
