@@ -128,25 +128,14 @@ def sliding_speed_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed ranking plus slowest and fastest car, 30-minute windows every 5 s.
 
     Each record lies in 360 windows, so the output is 360 rows per record.
-    Rank, slowest and fastest share one window partitioning (one exchange and
-    one sort per window start).
+    Records are shuffled to time chunks (at most two copies each) and the
+    windows are generated in the chunk's task; rank, slowest and fastest
+    come from one sorted pass per window.
     """
     d = windows.window_sort(
-        _ranked_input(spark, data_dir), "arrival_time", "seq", "speed", "30 minutes", "5 seconds"
-    )
-    whole = Window.partitionBy("window_start")
-    key = F.struct("speed", "seq", "car_id")
-    d = d.withColumn("_lo", F.min(key).over(whole)).withColumn("_hi", F.max(key).over(whole))
-    return d.select(
-        "window_start",
-        "window_end",
-        "rank",
-        "seq",
-        "car_id",
-        "speed",
-        F.col("_lo.car_id").alias("min_car_id"),
-        F.col("_hi.car_id").alias("max_car_id"),
+        _ranked_input(spark, data_dir), "arrival_time", "seq", "speed", "30 minutes", "5 seconds", item="car_id"
     )
+    return d.select("window_start", "window_end", "rank", "seq", "car_id", "speed", "min_car_id", "max_car_id")
 
 
 def monitor_minute_flow(spark: SparkSession, data_dir: str) -> DataFrame:
