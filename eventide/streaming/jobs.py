@@ -58,58 +58,41 @@ def event_time_counts_writer(
 def global_count_windows_writer(tokens: DataFrame, run: str, size: int, order_cols: list[str], value: str, sep: str = ","):
     """Unkeyed tumbling count windows of ``size`` tokens on a stream.
 
-    The number of tokens before the batch and the unfinished window's tokens
-    are carried to the next batch; complete windows are written per batch.
-    Returns ``(writer, table_path)``.
+    The number of tokens before the batch and the tokens of the unfinished
+    window (fewer than ``size``, so a bounded handful) are carried to the
+    next batch; complete windows are written per batch.  Returns
+    ``(writer, table_path)``.
     """
     from eventide.operators.count_windows import count_tumbling_all
 
-    carry = BatchCarry(f"{run}/carry", "offset BIGINT")
-    rest_path = f"{run}/rest"
+    fields = ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in tokens.select(*order_cols, value).schema.fields)
+    carry = BatchCarry(f"{run}/carry", f"offset BIGINT, rest ARRAY<STRUCT<{fields}>>")
     out_path = f"{run}/windows"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         seed = carry.read(spark, batch_id)
         done = seed["offset"] if seed else 0
-        b = batch.select(*order_cols, value).withColumn("_ev_from", F.lit(batch_id).cast("bigint"))
-        rest = _read_rest(spark, rest_path, batch_id, b.schema.simpleString())
-        if rest is not None:
-            b = rest.unionByName(b)
+        b = batch.select(*order_cols, value)
+        if seed and seed["rest"]:
+            b = spark.createDataFrame([r.asDict() for r in seed["rest"]], b.schema).unionByName(b)
         b = b.persist()
         try:
             n = b.count()
             complete = (n // size) * size
             numbered = ordered.global_position(b, order_cols, out="_ev_n")
-            full = numbered.where(F.col("_ev_n") <= complete)
-            windows = count_tumbling_all(full.drop("_ev_n"), order_cols, value, size, sep)
+            full = numbered.where(F.col("_ev_n") <= complete).drop("_ev_n")
+            windows = count_tumbling_all(full, order_cols, value, size, sep)
             windows = windows.withColumn("window_no", F.col("window_no") + F.lit(done // size))
             overwrite_partitions(windows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), out_path, ["batch_id"])
-            left = numbered.where(F.col("_ev_n") > complete).drop("_ev_n")
-            overwrite_partitions(left.withColumn("batch_id", F.lit(batch_id).cast("bigint")), rest_path, ["batch_id"])
+            rest = numbered.where(F.col("_ev_n") > complete).drop("_ev_n").collect()
         finally:
             b.unpersist()
-        carry.write(spark, batch_id, {"offset": done + complete})
+        carry.write(spark, batch_id, {"offset": done + complete, "rest": [r.asDict() for r in rest]})
 
     return tokens.writeStream.foreachBatch(process), out_path
 
 
-def _read_rest(spark, path: str, batch_id: int, schema: str):
-    from pyspark.errors import AnalysisException
-
-    try:
-        rows = spark.read.parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    prev = rows.where(F.col("batch_id") < batch_id)
-    last = prev.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return prev.where(F.col("batch_id") == last).drop("batch_id")
-
-
 def count_window_avg_stream(passes: DataFrame, key: str, seq: str, value: str, size: int) -> DataFrame:
     """Per key, mean of each consecutive group of ``size`` rows (keyed state)."""
     from eventide.streaming.processors import CountTumbling
