@@ -365,3 +365,71 @@ def split_select_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 SPLIT_SELECT_PARITY_SQL = """
 SELECT DISTINCT seq, ['first'] AS routes FROM car_passes WHERE seq % 2 = 0
 """
+
+
+def monitor_dimension_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed quality: passes whose road or area disagree with the monitor table.
+
+    Each monitor is fixed to one road and one area; a record carrying
+    another road or area points to a misconfigured camera or a corrupted
+    record.  One row per (monitor, field, recorded value) with the expected
+    value and the number of distinct records.  The monitor table is
+    broadcast after its size is checked.
+    """
+    from eventide.operators.joins import sized_broadcast
+
+    p = distinct_passes(spark, data_dir).where(F.col("monitor_id").isNotNull())
+    info = load(spark, data_dir, "monitor_info").select(
+        "monitor_id", F.col("road_id").alias("_road"), F.col("area_id").alias("_area")
+    )
+    j = p.join(sized_broadcast(info), "monitor_id", "left")
+    checks = F.array(
+        F.struct(F.lit("road_id").alias("field"), F.col("road_id").alias("recorded"), F.col("_road").alias("expected")),
+        F.struct(F.lit("area_id").alias("field"), F.col("area_id").alias("recorded"), F.col("_area").alias("expected")),
+    )
+    bad = j.select("monitor_id", F.explode(checks).alias("c")).where(
+        ~F.col("c.recorded").eqNullSafe(F.col("c.expected"))
+    )
+    return bad.groupBy("monitor_id", F.col("c.field").alias("field"), F.col("c.recorded").alias("recorded"),
+                       F.col("c.expected").alias("expected")).agg(F.count(F.lit(1)).alias("records"))
+
+
+MONITOR_DIMENSION_MISMATCH_SQL = """
+WITH p AS (SELECT DISTINCT ON (seq) * FROM car_passes WHERE monitor_id IS NOT NULL),
+j AS (SELECT p.monitor_id, p.road_id, p.area_id, m.road_id AS er, m.area_id AS ea
+      FROM p LEFT JOIN monitor_info m USING (monitor_id))
+SELECT monitor_id, 'road_id' AS field, road_id AS recorded, er AS expected, count(*) AS records
+FROM j WHERE road_id IS DISTINCT FROM er GROUP BY ALL
+UNION ALL
+SELECT monitor_id, 'area_id' AS field, area_id AS recorded, ea AS expected, count(*) AS records
+FROM j WHERE area_id IS DISTINCT FROM ea GROUP BY ALL
+"""
+
+
+def camera_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passes per camera and event hour, with the monitor's camera count and
+    the camera's share of its monitor's passes in that hour, to spot
+    cameras that stopped sending or carry a monitor alone."""
+    from eventide.operators.joins import sized_broadcast
+
+    p = distinct_passes(spark, data_dir).where(F.col("monitor_id").isNotNull())
+    g = p.groupBy("monitor_id", "camera_id", utc_hour_start("event_time").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("passes")
+    )
+    w = Window.partitionBy("monitor_id", "hour_start")
+    g = g.withColumn("share", F.col("passes") / F.sum("passes").over(w))
+    info = load(spark, data_dir, "monitor_info").select("monitor_id", "cameras")
+    return g.join(sized_broadcast(info), "monitor_id", "left").select(
+        "monitor_id", "camera_id", "hour_start", "passes", "cameras", "share"
+    )
+
+
+CAMERA_HOURLY_LOAD_SQL = """
+WITH p AS (SELECT DISTINCT ON (seq) * FROM car_passes WHERE monitor_id IS NOT NULL),
+g AS (SELECT monitor_id, camera_id,
+             make_timestamp(floor(epoch_us(event_time) / 3600000000)::BIGINT * 3600000000) AS hour_start,
+             count(*) AS passes FROM p GROUP BY ALL)
+SELECT g.monitor_id, camera_id, hour_start, passes, m.cameras,
+       passes / sum(passes) OVER (PARTITION BY g.monitor_id, hour_start) AS share
+FROM g LEFT JOIN monitor_info m USING (monitor_id)
+"""

@@ -101,3 +101,13 @@ def test_sliding_windows_when_slide_does_not_divide_size(spark):
     df = spark.createDataFrame([(9,)], "s INT").selectExpr("timestamp_seconds(s) AS ts")
     starts = [r[0].second for r in df.select(F.explode(sliding_windows("ts", "10 seconds", "3 seconds")).alias("w")).select("w.start").collect()]
     assert sorted(starts) == [0, 3, 6, 9]
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [(traffic.monitor_dimension_mismatch, traffic.MONITOR_DIMENSION_MISMATCH_SQL),
+     (traffic.camera_hourly_load, traffic.CAMERA_HOURLY_LOAD_SQL)],
+    ids=["mismatch", "camera_load"],
+)
+def test_monitor_table_jobs(spark, odd, job, sql):
+    assert_same(job(spark, odd), sql, odd)
