@@ -184,3 +184,111 @@ class RefreshingLookup:
             self.loaded_at = now
         dim = self.table.current(spark)
         return joins.lookup(batch, dim, F.col(fact_key), self.key, self.value, self.value, self.default)
+
+
+class LatenessStream:
+    """Windows with allowed lateness on a stream: firings and late lines.
+
+    Per micro-batch: each line's watermark is the carried largest time (plus
+    the in-batch prefix) minus ``delay_ms``.  A line whose watermark is below
+    its window end is on time; within ``lateness_ms`` after it the line
+    re-fires the window with every line of it so far; beyond that it goes to
+    the late table.  A window fires for the first time (with its on-time
+    lines) in the batch whose closing watermark passes its end; ``flush``
+    fires, at the end of input, the windows never passed.  Every table is
+    written per batch and replaced on retry.
+    """
+
+    def __init__(self, run: str, size_ms: int, delay_ms: int, lateness_ms: int):
+        self.size_ms, self.delay_ms, self.lateness_ms = size_ms, delay_ms, lateness_ms
+        self.carry = BatchCarry(f"{run}/carry", "max_ts BIGINT")
+        self.lines_path = f"{run}/lines"
+        self.firings_path = f"{run}/firings"
+        self.late_path = f"{run}/late"
+
+    def _classified(self, batch: DataFrame, seed_max):
+        from eventide.plans.event_time import parse_stamped
+
+        d = parse_stamped(batch).select("seq", "ts_ms", "ts", "payload")
+        d = ordered.prefix_max(d, ["seq"], "ts_ms", "_pm", inclusive=False)
+        d = d.withColumn("wm", F.greatest(F.col("_pm"), F.lit(seed_max).cast("bigint")) - F.lit(self.delay_ms))
+        d = wmk.event_window(d.drop("_pm"), "ts_ms", self.size_ms)
+        cls = (
+            F.when(wmk.on_time("wm", "win_end_ms"), "first")
+            .when(wmk.on_time("wm", "win_end_ms", self.lateness_ms), "refire")
+            .otherwise("late")
+        )
+        return d.withColumn("cls", cls)
+
+    def _emit(self, spark, firings: DataFrame, batch_id: int) -> None:
+        cols = ["window_start", "window_end", "firing_no", "seq", "ts", "payload"]
+        overwrite_partitions(firings.select(*cols).withColumn("batch_id", F.lit(batch_id).cast("bigint")),
+                             self.firings_path, ["batch_id"])
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        from pyspark.sql import Window
+
+        spark = batch.sparkSession
+        seed = self.carry.read(spark, batch_id)
+        seed_max = seed["max_ts"] if seed else None
+        d = self._classified(batch, seed_max).persist()
+        try:
+            tag = F.lit(batch_id).cast("bigint")
+            overwrite_partitions(d.where(F.col("cls") == "late").select("seq", "ts", "payload", "window_start")
+                                 .withColumn("batch_id", tag), self.late_path, ["batch_id"])
+            kept = d.where(F.col("cls") != "late").select(
+                "win_start_ms", "win_end_ms", "window_start", "window_end", "seq", "ts", "payload", "cls")
+            overwrite_partitions(kept.withColumn("batch_id", tag), self.lines_path, ["batch_id"])
+            batch_max = d.agg(F.max("ts_ms")).first()[0]
+            new_max = max([v for v in (seed_max, batch_max) if v is not None], default=None)
+            lines = spark.read.parquet(self.lines_path).where(F.col("batch_id") <= batch_id)
+            touched = kept.select("win_start_ms").distinct()
+            lines = lines.join(touched.unionByName(self._closing(lines, seed_max, new_max)), "win_start_ms", "left_semi")
+            firsts = lines.where(F.col("cls") == "first")
+            s0 = firsts.groupBy("win_start_ms").agg(F.max("seq").alias("_trig"))
+            # Windows first fired in this batch: the closing watermark passed their end.
+            crossing = self._crossed(s0, seed_max, new_max)
+            first_rows = firsts.join(crossing, "win_start_ms").withColumn("firing_no", F.lit(1))
+            refires = lines.where(F.col("cls") == "refire").select("win_start_ms", F.col("seq").alias("_trig"), "batch_id")
+            refires = refires.withColumn(
+                "_k", F.row_number().over(Window.partitionBy("win_start_ms").orderBy("_trig")))
+            refires = refires.join(s0.select("win_start_ms", F.lit(1).alias("_has_first")), "win_start_ms", "left")
+            refires = refires.where(F.col("batch_id") == batch_id).withColumn(
+                "firing_no", F.col("_k") + F.coalesce("_has_first", F.lit(0)))
+            refire_rows = lines.join(refires.select("win_start_ms", "_trig", "firing_no"), "win_start_ms").where(
+                F.col("seq") <= F.col("_trig"))
+            self._emit(spark, first_rows.unionByName(refire_rows.drop("_trig"), allowMissingColumns=True)
+                       .withColumn("firing_no", F.col("firing_no").cast("int")), batch_id)
+        finally:
+            d.unpersist()
+        self.carry.write(spark, batch_id, {"max_ts": new_max})
+
+    def _closing(self, lines: DataFrame, seed_max, new_max) -> DataFrame:
+        """Windows whose end the watermark passes during this batch."""
+        return self._crossed(lines.select("win_start_ms").distinct(), seed_max, new_max).select("win_start_ms")
+
+    def _crossed(self, windows: DataFrame, seed_max, new_max) -> DataFrame:
+        if new_max is None:
+            return windows.where(F.lit(False))
+        e = F.col("win_start_ms") + F.lit(self.size_ms - 1)
+        new_wm = F.lit(new_max - self.delay_ms)
+        cond = e <= new_wm
+        if seed_max is not None:
+            cond = cond & (e > F.lit(seed_max - self.delay_ms))
+        return windows.where(cond)
+
+    def flush(self, spark, batch_id: int) -> None:
+        """End of input: fire every window whose end was never passed."""
+        seed = self.carry.read(spark, batch_id)
+        last_max = seed["max_ts"] if seed else None
+        lines = spark.read.parquet(self.lines_path).where(F.col("cls") == "first")
+        e = F.col("win_start_ms") + F.lit(self.size_ms - 1)
+        if last_max is not None:
+            lines = lines.where(e > F.lit(last_max - self.delay_ms))
+        self._emit(spark, lines.withColumn("firing_no", F.lit(1).cast("int")), batch_id)
+
+    def firings(self, spark) -> DataFrame:
+        return spark.read.parquet(self.firings_path).drop("batch_id")
+
+    def late(self, spark) -> DataFrame:
+        return spark.read.parquet(self.late_path).drop("batch_id")

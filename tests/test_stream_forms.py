@@ -94,3 +94,14 @@ def test_refreshing_lookup_keeps_removed_keys(spark, tmp_path):
     second = {r.car_id: r.name for r in lk.enrich(facts, 1, "car_id").collect()}
     assert first == {"1": "x", "2": "y", "3": "not found name"}
     assert second == {"1": "z", "2": "y", "3": "not found name"}
+
+
+def test_allowed_lateness_stream(spark, odd, tmp_path):
+    land(odd, str(tmp_path / "in"), "stamped_lines", 5, order="seq")
+    job = jobs.LatenessStream(str(tmp_path / "run"), 5000, 2000, 3000)
+    lines = stream(spark, str(tmp_path / "in"), "stamped_lines", 1)
+    run_to_end(lines.writeStream.foreachBatch(job.process), str(tmp_path / "ck"))
+    job.flush(spark, 1_000_000)
+    assert_same(job.firings(spark).select("window_start", "window_end", "firing_no", "seq", "ts", "payload"),
+                event_time.ALLOWED_LATENESS_REFIRE_SQL, odd)
+    assert_same(job.late(spark).select("seq", "ts", "payload", "window_start"), event_time.LATE_ROWS_SIDE_OUTPUT_SQL, odd)
