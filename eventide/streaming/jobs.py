@@ -292,3 +292,78 @@ class LatenessStream:
 
     def late(self, spark) -> DataFrame:
         return spark.read.parquet(self.late_path).drop("batch_id")
+
+
+class BurstStream:
+    """Runs of repeated failures per user on a stream (event time, exact).
+
+    Late events (time below the largest earlier time) are dropped with the
+    carried maximum.  After that no future event can be earlier than the
+    current maximum ``M``, so the runs starting at a failure ``t`` are final
+    once ``M >= t + within``: each batch emits those, and carries only the
+    failures that can still start or end a run (``t > M - within``).
+    ``flush`` emits the remaining runs at the end of input.
+    """
+
+    def __init__(self, run: str, within: int = 10_000, times: int = 3):
+        self.within, self.times = within, times
+        self.carry = BatchCarry(f"{run}/carry", "max_t BIGINT")
+        self.pending_path = f"{run}/pending"
+        self.matches_path = f"{run}/matches"
+
+    def _pending(self, spark, batch_id: int):
+        from pyspark.errors import AnalysisException
+
+        try:
+            rows = spark.read.schema("username STRING, id BIGINT, login_time BIGINT, batch_id BIGINT").parquet(self.pending_path)
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc):
+                return None
+            raise
+        return rows.where(F.col("batch_id") == batch_id - 1).drop("batch_id")
+
+    def _decided(self, buffer: DataFrame, lo, hi) -> DataFrame:
+        from eventide.operators.patterns import repeated_within
+
+        m = repeated_within(buffer, "username", "login_time", "id", self.times, self.within)
+        cond = F.lit(True)
+        if hi is not None:
+            cond = cond & (F.col("first_time") + self.within <= F.lit(hi))
+        if lo is not None:
+            cond = cond & (F.col("first_time") + self.within > F.lit(lo))
+        return m.where(cond)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        seed = self.carry.read(spark, batch_id)
+        seed_max = seed["max_t"] if seed else None
+        d = ordered.prefix_max(batch, ["id"], "login_time", "_pm", inclusive=False)
+        prev = F.greatest(F.col("_pm"), F.lit(seed_max).cast("bigint"))
+        d = d.where(prev.isNull() | (F.col("login_time") >= prev)).persist()
+        try:
+            batch_max = d.agg(F.max("login_time")).first()[0]
+            new_max = max([v for v in (seed_max, batch_max) if v is not None], default=None)
+            fails = d.where(F.col("username").isNotNull() & (F.col("login_type") == "fail")).select(
+                "username", "id", "login_time")
+            pending = self._pending(spark, batch_id)
+            buffer = fails if pending is None else pending.unionByName(fails)
+            tag = F.lit(batch_id).cast("bigint")
+            overwrite_partitions(self._decided(buffer, seed_max, new_max).withColumn("batch_id", tag),
+                                 self.matches_path, ["batch_id"])
+            keep = buffer if new_max is None else buffer.where(F.col("login_time") > F.lit(new_max - self.within))
+            overwrite_partitions(keep.withColumn("batch_id", tag), self.pending_path, ["batch_id"])
+        finally:
+            d.unpersist()
+        self.carry.write(spark, batch_id, {"max_t": new_max})
+
+    def flush(self, spark, last_batch_id: int) -> None:
+        """End of input: emit every run not yet final."""
+        seed = self.carry.read(spark, last_batch_id + 1)
+        pending = self._pending(spark, last_batch_id + 1)
+        if pending is None:
+            return
+        m = self._decided(pending, seed["max_t"] if seed else None, None)
+        overwrite_partitions(m.withColumn("batch_id", F.lit(last_batch_id + 1).cast("bigint")), self.matches_path, ["batch_id"])
+
+    def matches(self, spark) -> DataFrame:
+        return spark.read.parquet(self.matches_path).drop("batch_id")

@@ -105,3 +105,18 @@ def test_allowed_lateness_stream(spark, odd, tmp_path):
     assert_same(job.firings(spark).select("window_start", "window_end", "firing_no", "seq", "ts", "payload"),
                 event_time.ALLOWED_LATENESS_REFIRE_SQL, odd)
     assert_same(job.late(spark).select("seq", "ts", "payload", "window_start"), event_time.LATE_ROWS_SIDE_OUTPUT_SQL, odd)
+
+
+def test_login_bursts_stream(spark, odd, tmp_path):
+    from eventide.plans import alerts
+
+    land(odd, str(tmp_path / "in"), "login_events", 6, order="id")
+    job = jobs.BurstStream(str(tmp_path / "run"))
+    events = stream(spark, str(tmp_path / "in"), "login_events", 1)
+    q = events.writeStream.foreachBatch(job.process).option("checkpointLocation", str(tmp_path / "ck"))
+    q = q.trigger(availableNow=True).start()
+    q.awaitTermination()
+    last = q.lastProgress["batchId"]
+    job.flush(spark, last)
+    got = job.matches(spark).select("username", "first_id", "last_id", "ids", "first_time", "last_time")
+    assert_same(got, alerts.FAILED_LOGIN_BURSTS_SQL, odd)
