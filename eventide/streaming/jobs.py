@@ -367,3 +367,17 @@ class BurstStream:
 
     def matches(self, spark) -> DataFrame:
         return spark.read.parquet(self.matches_path).drop("batch_id")
+
+
+def previous_and_sum_stream(rows: DataFrame, key: str, seq: str, value: str) -> DataFrame:
+    """Per key: previous value, jump alert (> 30 over a non-zero previous) and running sum."""
+    from eventide.streaming.processors import PreviousAndSum
+
+    out = rows.select(seq, key, value).groupBy(key).transformWithStateInPandas(
+        statefulProcessor=PreviousAndSum(seq, value, key),
+        outputStructType=f"{seq} BIGINT, {key} STRING, {value} BIGINT, prev_{value} BIGINT, running_sum BIGINT",
+        outputMode="Append",
+        timeMode="None",
+    )
+    prev = F.col(f"prev_{value}")
+    return out.withColumn("alert", (prev != 0) & (F.col(value) - prev > 30))

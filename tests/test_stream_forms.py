@@ -120,3 +120,46 @@ def test_login_bursts_stream(spark, odd, tmp_path):
     job.flush(spark, last)
     got = job.matches(spark).select("username", "first_id", "last_id", "ids", "first_time", "last_time")
     assert_same(got, alerts.FAILED_LOGIN_BURSTS_SQL, odd)
+
+
+def test_previous_and_sum_stream(spark, odd, tmp_path):
+    use_rocksdb_state(spark)
+    land(odd, str(tmp_path / "in"), "car_passes", 4, order="seq")
+    p = stream(spark, str(tmp_path / "in"), "car_passes", 1).dropDuplicates(["seq"])
+    p = p.where(F.col("car_id").isNotNull() & F.col("speed").isNotNull())
+    out = jobs.previous_and_sum_stream(p, "car_id", "seq", "speed")
+    run_to_end(out.writeStream.format("parquet").option("path", str(tmp_path / "out")), str(tmp_path / "ck"))
+    got = spark.read.parquet(str(tmp_path / "out"))
+    assert_same(got.select("seq", "car_id", "speed", "prev_speed", "alert"), car_state.SPEED_JUMP_ALERT_SQL, odd)
+    assert_same(got.select("seq", "car_id", "speed", "running_sum"), car_state.CAR_SPEED_RUNNING_SUM_SQL, odd)
+
+
+def test_native_windows_on_a_stream(spark, odd, tmp_path):
+    """Window operators run unchanged on a watermarked stream (append mode)."""
+    import datetime as dt
+
+    from eventide.operators import windows
+    from eventide.plans import traffic
+
+    far = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    land(odd, str(tmp_path / "in"), "car_passes", 3, order="seq")
+    t = pq.read_table(os.path.join(odd, "car_passes.parquet"))
+    # A made-up far-future pass that only closes every open window.
+    row = {"seq": -1, "monitor_id": "sentinel", "camera_id": "x", "car_id": "x", "event_time": far,
+           "speed": 0, "road_id": "x", "area_id": "x", "arrival_time": far}
+    pq.write_table(pa.table({f.name: pa.array([row[f.name]], type=f.type) for f in t.schema}),
+                   os.path.join(str(tmp_path / "in"), "car_passes-999.parquet"))
+
+    def run(build, name):
+        s = stream(spark, str(tmp_path / "in"), "car_passes", 1).withWatermark("arrival_time", "0 seconds")
+        out = build(s.dropDuplicatesWithinWatermark(["seq"]))
+        run_to_end(out.writeStream.outputMode("append").format("parquet").option("path", str(tmp_path / name)),
+                   str(tmp_path / f"ck_{name}"))
+        return spark.read.parquet(str(tmp_path / name))
+
+    flow = run(lambda s: windows.tumbling_count(s.where("monitor_id IS NOT NULL AND monitor_id <> 'sentinel'"),
+                                                ["monitor_id"], "arrival_time", "10 seconds", out="flow"), "flow")
+    assert_same(flow, traffic.MONITOR_FLOW_TUMBLING_SQL, odd)
+    ext = run(lambda s: windows.window_extremes(s.where("speed IS NOT NULL AND seq >= 0"), "arrival_time", "seq",
+                                                "speed", "10 seconds", "car_id"), "ext")
+    assert_same(ext, traffic.WINDOW_SPEED_EXTREMES_SQL, odd)
