@@ -381,3 +381,67 @@ def previous_and_sum_stream(rows: DataFrame, key: str, seq: str, value: str) ->
     )
     prev = F.col(f"prev_{value}")
     return out.withColumn("alert", (prev != 0) & (F.col(value) - prev > 30))
+
+
+def marker_watermark_counts_writer(
+    passes: DataFrame, run: str, size_ms: int, delay_ms: int, marker: str, punctuated: bool
+):
+    """Per-monitor window counts where only marker-monitor passes move the watermark.
+
+    ``punctuated``: a marker pass sets the watermark to the largest time of
+    *all* passes so far minus the delay; otherwise to the largest time of
+    marker passes.  Both maxima are carried between micro-batches; each batch
+    logs partial counts and time sums of its kept passes.  Returns
+    ``(writer, log)``; ``log.total`` gives ``flow`` and ``ts_sum`` per window
+    and monitor.
+    """
+    from eventide.functions.time import epoch_millis
+
+    carry = BatchCarry(f"{run}/carry", "all_max BIGINT, mark BIGINT")
+    log = PartialLog(f"{run}/counts", ["window_start", "window_end", "monitor_id"], ["flow", "ts_sum"])
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        seed = carry.read(spark, batch_id) or {"all_max": None, "mark": None}
+        d = batch.where(F.col("monitor_id").isNotNull()).select("seq", "monitor_id", epoch_millis("event_time").alias("ts_ms"))
+        d = d.persist()
+        try:
+            is_marker = F.col("monitor_id") == marker
+            if punctuated:
+                d2 = ordered.prefix_max(d, ["seq"], "ts_ms", "_m", inclusive=True)
+                d2 = d2.withColumn("_m", F.greatest("_m", F.lit(seed["all_max"]).cast("bigint")))
+                d2 = d2.withColumn("_mark", F.when(is_marker, F.col("_m")))
+            else:
+                d2 = d.withColumn("_mark", F.when(is_marker, F.col("ts_ms")))
+            d2 = ordered.prefix_max(d2, ["seq"], "_mark", "_wm", inclusive=False)
+            d2 = d2.withColumn("wm", F.greatest("_wm", F.lit(seed["mark"]).cast("bigint")) - F.lit(delay_ms))
+            d2 = wmk.event_window(d2, "ts_ms", size_ms).where(wmk.on_time())
+            log.write(d2.groupBy("window_start", "window_end", "monitor_id").agg(
+                F.count(F.lit(1)).alias("flow"), F.sum("ts_ms").alias("ts_sum")), batch_id)
+            stats = d.agg(F.max("ts_ms").alias("all"), F.max(F.when(is_marker, F.col("ts_ms"))).alias("mark")).first()
+        finally:
+            d.unpersist()
+
+        def bigger(a, b):
+            return max([v for v in (a, b) if v is not None], default=None)
+
+        all_max = bigger(seed["all_max"], stats["all"])
+        if not punctuated:
+            mark = bigger(seed["mark"], stats["mark"])
+        elif stats["mark"] is None:
+            mark = seed["mark"]
+        else:
+            mark = bigger(seed["mark"], _max_up_to_last_marker(batch, marker, seed["all_max"]))
+        carry.write(spark, batch_id, {"all_max": all_max, "mark": mark})
+
+    return passes.writeStream.foreachBatch(process), log
+
+
+def _max_up_to_last_marker(batch: DataFrame, marker: str, seed_all):
+    """Largest time of all passes up to the batch's last marker pass."""
+    from eventide.functions.time import epoch_millis
+
+    d = batch.where(F.col("monitor_id").isNotNull()).select("seq", "monitor_id", epoch_millis("event_time").alias("ts_ms"))
+    last_marker = d.where(F.col("monitor_id") == marker).agg(F.max("seq")).first()[0]
+    upto = d.where(F.col("seq") <= last_marker).agg(F.max("ts_ms")).first()[0]
+    return max([v for v in (seed_all, upto) if v is not None], default=None)

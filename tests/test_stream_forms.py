@@ -163,3 +163,21 @@ def test_native_windows_on_a_stream(spark, odd, tmp_path):
     ext = run(lambda s: windows.window_extremes(s.where("speed IS NOT NULL AND seq >= 0"), "arrival_time", "seq",
                                                 "speed", "10 seconds", "car_id"), "ext")
     assert_same(ext, traffic.WINDOW_SPEED_EXTREMES_SQL, odd)
+
+
+def test_marker_watermarks_stream(spark, odd, tmp_path):
+    land(odd, str(tmp_path / "in"), "car_passes", 5, order="seq")
+    for punctuated, size, sql in [(True, 10000, event_time.PUNCTUATED_WATERMARK_MONITOR_COUNT_SQL),
+                                  (False, 5000, event_time.MARKER_WATERMARK_WINDOW_SQL)]:
+        run = str(tmp_path / f"run{punctuated}")
+        passes = stream(spark, str(tmp_path / "in"), "car_passes", 1).dropDuplicates(["seq"])
+        writer, log = jobs.marker_watermark_counts_writer(passes, run, size, 3000, "0001", punctuated)
+        run_to_end(writer, str(tmp_path / f"ck{punctuated}"))
+        total = log.total(spark)
+        if punctuated:
+            got = total.select("window_start", "window_end", "monitor_id", "flow")
+        else:
+            got = total.select("window_start", "window_end", "monitor_id",
+                               F.array_join(F.array_repeat("monitor_id", F.col("flow").cast("int")), ",").alias("keys"),
+                               "ts_sum")
+        assert_same(got, sql, odd)
