@@ -40,14 +40,13 @@ def parse_lines(
     fields = []
     ok = F.lit(True)
     for i, (name, dtype) in enumerate(schema):
-        raw = F.get(parts, i)
-        if trim:
-            raw = F.trim(raw)
         if on_error == "fail":
             value = F.element_at(parts, i + 1)
             value = F.trim(value) if trim else value
             fields.append(value.cast(dtype).alias(name))
         else:
+            raw = F.get(parts, i)
+            raw = F.trim(raw) if trim else raw
             typed = raw.try_cast(dtype)
             ok = ok & typed.isNotNull()
             fields.append(typed.alias(name))

@@ -445,3 +445,72 @@ def _max_up_to_last_marker(batch: DataFrame, marker: str, seed_all):
     last_marker = d.where(F.col("monitor_id") == marker).agg(F.max("seq")).first()[0]
     upto = d.where(F.col("seq") <= last_marker).agg(F.max("ts_ms")).first()[0]
     return max([v for v in (seed_all, upto) if v is not None], default=None)
+
+
+def trajectory_stream(passes: DataFrame, key: str = "car_id") -> DataFrame:
+    """Streaming route so far per car (list state), one row per pass."""
+    from eventide.streaming.processors import Trajectory
+
+    rows = passes.select(key, "seq", F.unix_micros("event_time").alias("t"), F.col("monitor_id").alias("m"))
+    return rows.groupBy(key).transformWithStateInPandas(
+        statefulProcessor=Trajectory(key),
+        outputStructType=f"seq BIGINT, {key} STRING, trajectory STRING",
+        outputMode="Append",
+        timeMode="None",
+    )
+
+
+def global_sliding_max_writer(tokens: DataFrame, run: str, size: int, slide: int, order_cols: list[str], value: str):
+    """At every ``slide``-th token overall, the greatest of the last ``size``, on a stream.
+
+    The count of tokens so far and the last ``size - 1`` tokens are carried
+    to the next batch.  Returns ``(writer, table_path)`` with columns ``n``
+    and ``max_word``.
+    """
+    fields = ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in tokens.select(*order_cols, value).schema.fields)
+    carry = BatchCarry(f"{run}/carry", f"offset BIGINT, tail ARRAY<STRUCT<{fields}>>")
+    out_path = f"{run}/windows"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        from pyspark.sql import Window
+
+        spark = batch.sparkSession
+        seed = carry.read(spark, batch_id)
+        done = seed["offset"] if seed else 0
+        tail = seed["tail"] if seed else []
+        b = batch.select(*order_cols, value)
+        if tail:
+            b = spark.createDataFrame([r.asDict() for r in tail], b.schema).unionByName(b)
+        b = b.persist()
+        try:
+            numbered = ordered.global_position(b, order_cols, out="_ev_i")
+            numbered = numbered.withColumn("_ev_n", F.col("_ev_i") + F.lit(done - len(tail)))
+            first_end = F.col("_ev_n") + F.pmod(F.lit(slide) - F.pmod(F.col("_ev_n"), F.lit(slide)), F.lit(slide))
+            last_end = F.col("_ev_n") + F.lit(size - 1)
+            ends = F.sequence(first_end, last_end, F.lit(slide).cast("bigint"))
+            total = done + b.count() - len(tail)
+            e = numbered.select(F.explode(ends).alias("n"), F.col(value).alias("_ev_v"))
+            e = e.where((F.col("n") > done) & (F.col("n") <= total))
+            windows = e.groupBy("n").agg(F.max("_ev_v").alias("max_word"))
+            overwrite_partitions(windows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), out_path, ["batch_id"])
+            keep = numbered.where(F.col("_ev_n") > total - (size - 1)).orderBy("_ev_n").drop("_ev_i", "_ev_n").collect()
+        finally:
+            b.unpersist()
+        carry.write(spark, batch_id, {"offset": total, "tail": [r.asDict() for r in keep]})
+
+    return tokens.writeStream.foreachBatch(process), out_path
+
+
+def connected_lookup_stream(facts: DataFrame, dim_lines: DataFrame, default: str = "not found name") -> DataFrame:
+    """Facts connected with a watched owner file.
+
+    Fact rows get the name of the car's latest loaded owner line at or
+    before their arrival (keyed state, updates held back until passed);
+    every loaded line also yields a 'load' acknowledgement.
+    """
+    answers = asof_lookup_stream(
+        facts, dim_lines, "car_id", "arrival_time", "snapshot_time", "name", default, strictly_before=False
+    )
+    facts_out = answers.select(F.lit("fact").alias("kind"), F.col("seq").alias("ref"), "car_id", "name")
+    loads = dim_lines.select(F.lit("load").alias("kind"), F.lit(None).cast("bigint").alias("ref"), "car_id", "name")
+    return facts_out.unionByName(loads)

@@ -181,3 +181,69 @@ def test_marker_watermarks_stream(spark, odd, tmp_path):
                                F.array_join(F.array_repeat("monitor_id", F.col("flow").cast("int")), ",").alias("keys"),
                                "ts_sum")
         assert_same(got, sql, odd)
+
+
+def _passes_with_sentinel(odd, folder):
+    import datetime as dt
+
+    far = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    land(odd, folder, "car_passes", 3, order="seq")
+    t = pq.read_table(os.path.join(odd, "car_passes.parquet"))
+    # A made-up far-future pass that only closes every open window.
+    row = {"seq": -1, "monitor_id": "sentinel", "camera_id": "x", "car_id": "x", "event_time": far,
+           "speed": 0, "road_id": "x", "area_id": "x", "arrival_time": far}
+    pq.write_table(pa.table({f.name: pa.array([row[f.name]], type=f.type) for f in t.schema}),
+                   os.path.join(folder, "car_passes-999.parquet"))
+
+
+def test_window_sort_and_apply_on_a_stream(spark, odd, tmp_path):
+    from eventide.operators import windows
+    from eventide.plans import traffic
+
+    _passes_with_sentinel(odd, str(tmp_path / "in"))
+    s = stream(spark, str(tmp_path / "in"), "car_passes", 1).withWatermark("arrival_time", "0 seconds")
+    s = s.dropDuplicatesWithinWatermark(["seq"]).where("speed IS NOT NULL AND seq >= 0")
+    out = windows.window_sort_stream(s, "arrival_time", "seq", "speed", "10 seconds", ["car_id"])
+    run_to_end(out.writeStream.outputMode("append").format("parquet").option("path", str(tmp_path / "o")),
+               str(tmp_path / "ck"))
+    got = spark.read.parquet(str(tmp_path / "o")).select("window_start", "window_end", "rank", "seq", "car_id", "speed")
+    assert_same(got, traffic.WINDOW_SPEED_SORT_SQL, odd)
+
+    s2 = stream(spark, str(tmp_path / "in"), "car_passes", 1).withWatermark("arrival_time", "0 seconds")
+    s2 = s2.dropDuplicatesWithinWatermark(["seq"]).where("monitor_id IS NOT NULL AND seq >= 0")
+    counted = windows.window_apply(s2.select("monitor_id", "arrival_time", "seq"), ["monitor_id"], "arrival_time",
+                                   "10 seconds", lambda k, a, b, rows: [(a, b, k[0], len(rows))],
+                                   "window_start timestamp, window_end timestamp, monitor_id string, flow bigint",
+                                   columns=["seq"])
+    run_to_end(counted.writeStream.outputMode("append").format("parquet").option("path", str(tmp_path / "a")),
+               str(tmp_path / "ck2"))
+    assert_same(spark.read.parquet(str(tmp_path / "a")), traffic.MONITOR_FLOW_TUMBLING_SQL, odd)
+
+
+def test_trajectory_stream(spark, odd, tmp_path):
+    use_rocksdb_state(spark)
+    land(odd, str(tmp_path / "in"), "car_passes", 3, order="seq")
+    p = stream(spark, str(tmp_path / "in"), "car_passes", 1).dropDuplicates(["seq"])
+    p = p.where(F.col("car_id").isNotNull() & F.col("monitor_id").isNotNull())
+    out = jobs.trajectory_stream(p)
+    run_to_end(out.writeStream.format("parquet").option("path", str(tmp_path / "o")), str(tmp_path / "ck"))
+    assert_same(spark.read.parquet(str(tmp_path / "o")), car_state.CAR_TRAJECTORY_SQL, odd)
+
+
+def test_global_sliding_max_stream(spark, odd, tmp_path):
+    land(odd, str(tmp_path / "in"), "word_lines", 5, order="seq")
+    tokens = word_tokens(stream(spark, str(tmp_path / "in"), "word_lines", 1)).select("seq", "position", "word")
+    writer, path = jobs.global_sliding_max_writer(tokens, str(tmp_path / "run"), 5, 2, ["seq", "position"], "word")
+    run_to_end(writer, str(tmp_path / "ck"))
+    assert_same(spark.read.parquet(path).select("n", "max_word"), words.COUNT_WINDOW_ALL_MAX_WORD_SQL, odd)
+
+
+def test_connected_lookup_stream(spark, odd, tmp_path):
+    use_rocksdb_state(spark)
+    land(odd, str(tmp_path / "p"), "car_passes", 3, order="seq")
+    land(odd, str(tmp_path / "o"), "car_owners", 1)
+    facts = stream(spark, str(tmp_path / "p"), "car_passes", 1).dropDuplicates(["seq"])
+    owners = stream(spark, str(tmp_path / "o"), "car_owners")
+    out = jobs.connected_lookup_stream(facts, owners)
+    run_to_end(out.writeStream.format("parquet").option("path", str(tmp_path / "out")), str(tmp_path / "ck"))
+    assert_same(spark.read.parquet(str(tmp_path / "out")), lookups.OWNER_CONNECTED_LOOKUP_SQL, odd)
