@@ -9,6 +9,7 @@ from eventide.functions.text import (
 from eventide.functions.time import (
     epoch_millis,
     parse_local_time,
+    parse_time_millis,
     utc_day,
     utc_format,
     utc_hour_start,

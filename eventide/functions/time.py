@@ -87,6 +87,11 @@ def parse_local_time(text: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") -
     )
 
 
+def parse_time_millis(text: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Wall-clock text (UTC) to epoch milliseconds; null when it does not match."""
+    return F.unix_millis(parse_local_time(text, pattern))
+
+
 def window_bounds(ts: Column | str, size: str, slide: str | None = None) -> Column:
     """Epoch-aligned half-open window struct (``start``, ``end``)."""
     if slide is None:

@@ -46,3 +46,15 @@ def table_filter(df: DataFrame, predicate: Column, columns: Sequence[str]) -> Da
 def sql_count(spark, view: str, out: str = "cnt") -> DataFrame:
     """``SELECT count(*)`` over a registered table, as SQL text."""
     return spark.sql(f"SELECT count(*) AS {out} FROM {view}")
+
+
+def to_append(df: DataFrame):
+    """Insert-only output: a stream writer in append mode, or the table itself.
+
+    Spark rejects append mode for an updating aggregate (one without a
+    watermark), the same case an insert-only stream cannot express; use
+    ``aggregates.to_retract`` for a changelog instead.
+    """
+    if df.isStreaming:
+        return df.writeStream.outputMode("append")
+    return df

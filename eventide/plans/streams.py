@@ -99,7 +99,7 @@ def word_count_to_topic(spark: SparkSession, data_dir: str, servers: str | None
     totals = word_totals_stream(stream(spark, data_dir, "word_lines", files_per_batch))
     messages = totals.select(F.col("word").alias("key"), F.col("count").cast("string").alias("value"))
     if servers:
-        run_to_end(topic.kafka_writer(messages, "word_counts", servers).outputMode("update"), f"{run}/checkpoint")
+        run_to_end(topic.kafka_sink(messages, "word_counts", servers).outputMode("update"), f"{run}/checkpoint")
         return messages.sparkSession.createDataFrame([], "key string, value string")
     log = topic.FolderTopic(f"{run}/topic", "word_counts")
     writer = messages.writeStream.outputMode("update").foreachBatch(lambda b, i: log.publish(b, i))

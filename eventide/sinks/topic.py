@@ -17,7 +17,7 @@ from eventide.sinks.tables import overwrite_partitions
 KAFKA_FORMAT = "kafka"
 
 
-def kafka_writer(df: DataFrame, topic: str, servers: str):
+def kafka_sink(df: DataFrame, topic: str, servers: str):
     """Stream writer publishing ``key`` / ``value`` columns to a Kafka topic.
 
     Delivery is at least once: a replayed micro-batch may publish again, so

@@ -78,3 +78,23 @@ def test_table_function_and_aggregate(spark):
     nums = spark.createDataFrame([("k", 10), ("k", 20), ("j", 5)], "k string, v bigint")
     mean = udfs.aggregate(nums.groupBy("k"), {"total": F.sum("v"), "n": F.count("v")}, F.col("total") / F.col("n"))
     assert {r.k: r.result for r in mean.collect()} == {"k": 15.0, "j": 5.0}
+
+
+def test_parse_time_millis_and_minute_key(spark):
+    from eventide.functions import parse_time_millis, utc_minute_key
+
+    df = spark.createDataFrame([("2026-03-03 18:20:37",), ("2026/03/03 18:20:37",)], "s string")
+    got = df.select(parse_time_millis("s").alias("ms")).collect()
+    assert got[0].ms == 1772562037000 and got[1].ms is None
+    key = df.select(utc_minute_key(F.timestamp_millis(parse_time_millis("s"))).alias("k")).collect()[0].k
+    assert key == "202603031820"
+
+
+def test_to_append_on_table_and_stream(spark, tmp_path):
+    from eventide.operators.tables import to_append
+
+    df = spark.createDataFrame([(1,)], "x int")
+    assert to_append(df) is df
+    (tmp_path / "in").mkdir()
+    s = files.watch_files(spark, str(tmp_path / "in"))
+    assert to_append(s).__class__.__name__ == "DataStreamWriter"
