@@ -9,7 +9,7 @@ reachable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.sinks.tables import overwrite_partitions
@@ -76,9 +76,11 @@ class FolderTopic:
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         """Append ``key`` / ``value`` messages as batch ``batch_id``.
 
-        Messages are spread over partitions by key hash; offsets number them
-        within (batch, partition) after the offsets of earlier batches, by
-        the batch number, so offsets rise across batches.
+        Messages are spread over partitions by key hash.  Offsets are unique
+        and rise with the batch number (high bits) and the write order
+        within the batch (low bits); like Kafka offsets they order a
+        partition, though they are not contiguous.  No single task numbers
+        a whole partition.
         """
         part = F.pmod(F.xxhash64("key"), F.lit(self.partitions)).cast("int")
         m = messages.select(
@@ -88,11 +90,9 @@ class FolderTopic:
             part.alias("partition"),
             F.current_timestamp().alias("timestamp"),
             F.lit(batch_id).cast("bigint").alias("batch_id"),
-            F.monotonically_increasing_id().alias("_ev_order"),
+            (F.lit(batch_id).cast("bigint") * (1 << 42) + F.monotonically_increasing_id()).alias("offset"),
         )
-        w = Window.partitionBy("partition").orderBy("_ev_order")
-        m = m.withColumn("offset", (F.lit(batch_id).cast("bigint") * (1 << 40)) + F.row_number().over(w) - 1)
-        overwrite_partitions(m.drop("_ev_order"), self.path, ["batch_id"])
+        overwrite_partitions(m, self.path, ["batch_id"])
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages, as a Kafka consumer would see them (earliest)."""

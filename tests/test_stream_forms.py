@@ -247,3 +247,28 @@ def test_connected_lookup_stream(spark, odd, tmp_path):
     out = jobs.connected_lookup_stream(facts, owners)
     run_to_end(out.writeStream.format("parquet").option("path", str(tmp_path / "out")), str(tmp_path / "ck"))
     assert_same(spark.read.parquet(str(tmp_path / "out")), lookups.OWNER_CONNECTED_LOOKUP_SQL, odd)
+
+
+def test_windowed_sql_on_a_stream(spark, odd, tmp_path):
+    """The call-record SQL runs unchanged on a streaming table with a watermark."""
+    from eventide.operators.tables import as_table
+    from eventide.plans import calls
+
+    land(odd, str(tmp_path / "in"), "station_calls", 3, order="call_time")
+    t = pq.read_table(os.path.join(odd, "station_calls.parquet"))
+    # A made-up far-future call that only closes every open window.  It must
+    # pass the job's filter, which runs before the watermark.
+    row = {"sid": "sentinel", "call_out": "0", "call_in": "0", "call_type": "success", "call_time": 4_000_000_000_000,
+           "duration": 0}
+    pq.write_table(pa.table({f.name: pa.array([row[f.name]], type=f.type) for f in t.schema}),
+                   os.path.join(str(tmp_path / "in"), "station_calls-999.parquet"))
+    s = stream(spark, str(tmp_path / "in"), "station_calls", 1).select(
+        *[F.trim(c).alias(c) for c in ["sid", "call_out", "call_in", "call_type"]], "call_time", "duration")
+    view = as_table(s, rowtime=("call_ts", F.timestamp_millis("call_time")), delay="2 hours")
+    out = spark.sql(f"""SELECT sid, sum(duration) AS total_duration, window.start AS window_start,
+                               window.end AS window_end FROM {view} WHERE call_type = 'success'
+                        GROUP BY window(call_ts, '10 seconds', '5 seconds'), sid""")
+    run_to_end(out.writeStream.outputMode("append").format("parquet").option("path", str(tmp_path / "o")),
+               str(tmp_path / "ck"))
+    got = spark.read.parquet(str(tmp_path / "o")).where("sid <> 'sentinel'")
+    assert_same(got, calls.HOP_CALL_DURATION_SQL, odd)
