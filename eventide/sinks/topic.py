@@ -77,10 +77,10 @@ class FolderTopic:
         """Append ``key`` / ``value`` messages as batch ``batch_id``.
 
         Messages are spread over partitions by key hash.  Offsets are unique
-        and rise with the batch number (high bits) and the write order
-        within the batch (low bits); like Kafka offsets they order a
-        partition, though they are not contiguous.  No single task numbers
-        a whole partition.
+        within a batch and increase in write order within each task; with
+        the batch number (kept beside them) they order a partition, though
+        unlike Kafka offsets they are not contiguous.  No single task
+        numbers a whole partition.
         """
         part = F.pmod(F.xxhash64("key"), F.lit(self.partitions)).cast("int")
         m = messages.select(
