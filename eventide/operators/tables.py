@@ -11,7 +11,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def as_table(

@@ -1,6 +1,5 @@
 import json
 
-from pyspark.sql import functions as F
 
 from eventide.plans import camera, connectors, lookups, words
 from eventide.sinks import jdbc
