@@ -160,3 +160,31 @@ def call_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.percentile_approx("duration", 0.5, 1000).alias("p50"),
         F.percentile_approx("duration", 0.95, 1000).alias("p95"),
     )
+
+
+def station_call_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calling sessions per caller: calls at most 5 minutes apart form one
+    session; per session the number of calls and their total duration.
+
+    A session window keyed by the calling number; the session ends 5 minutes
+    after its last call.
+    """
+    calls = trimmed_calls(spark, data_dir).withColumn("call_ts", F.timestamp_millis("call_time"))
+    g = calls.groupBy("call_out", F.session_window("call_ts", "5 minutes").alias("s")).agg(
+        F.count(F.lit(1)).alias("calls"), F.sum("duration").alias("total_duration")
+    )
+    return g.select(
+        "call_out", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "calls", "total_duration"
+    )
+
+
+STATION_CALL_SESSIONS_SQL = """
+WITH c AS (SELECT trim(call_out) AS call_out, call_time, duration FROM station_calls),
+g AS (SELECT *, CASE WHEN call_time - lag(call_time) OVER (PARTITION BY call_out ORDER BY call_time) <= 300000
+                     THEN 0 ELSE 1 END AS brk FROM c),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY call_out ORDER BY call_time ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT call_out, make_timestamp(min(call_time) * 1000) AS session_start,
+       make_timestamp((max(call_time) + 300000) * 1000) AS session_end, count(*) AS calls,
+       sum(duration)::BIGINT AS total_duration
+FROM s GROUP BY call_out, sid
+"""

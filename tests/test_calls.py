@@ -11,6 +11,7 @@ CASES = [
     (calls.tumble_call_duration, calls.TUMBLE_CALL_DURATION_SQL),
     (calls.hop_call_duration, calls.HOP_CALL_DURATION_SQL),
     (calls.station_hourly_success_rate, calls.STATION_HOURLY_SUCCESS_RATE_SQL),
+    (calls.station_call_sessions, calls.STATION_CALL_SESSIONS_SQL),
 ]
 
 
