@@ -433,3 +433,33 @@ SELECT g.monitor_id, camera_id, hour_start, passes, m.cameras,
        passes / sum(passes) OVER (PARTITION BY g.monitor_id, hour_start) AS share
 FROM g LEFT JOIN monitor_info m USING (monitor_id)
 """
+
+
+def monitor_speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passes whose speed is more than three standard deviations from their
+    monitor's mean for that event hour (sentinel speeds included), for
+    camera calibration.
+
+    Mean and deviation come from one aggregation per (monitor, hour), joined
+    back; hours with fewer than two speeds have no deviation and no outliers.
+    """
+    p = distinct_passes(spark, data_dir).where(F.col("monitor_id").isNotNull() & F.col("speed").isNotNull())
+    p = p.withColumn("hour_start", utc_hour_start("event_time"))
+    stats = p.groupBy("monitor_id", "hour_start").agg(
+        F.avg("speed").alias("mean_speed"), F.stddev_samp("speed").alias("stddev_speed")
+    )
+    j = p.join(stats, ["monitor_id", "hour_start"])
+    out = j.where(F.abs(F.col("speed") - F.col("mean_speed")) > 3 * F.col("stddev_speed"))
+    return out.select("monitor_id", "hour_start", "seq", "speed", "mean_speed", "stddev_speed")
+
+
+MONITOR_SPEED_OUTLIERS_SQL = """
+WITH p AS (SELECT DISTINCT ON (seq) seq, monitor_id, speed,
+                  make_timestamp(floor(epoch_us(event_time) / 3600000000)::BIGINT * 3600000000) AS hour_start
+           FROM car_passes WHERE monitor_id IS NOT NULL AND speed IS NOT NULL),
+s AS (SELECT monitor_id, hour_start, avg(speed)::DOUBLE AS mean_speed, stddev_samp(speed) AS stddev_speed
+      FROM p GROUP BY ALL)
+SELECT p.monitor_id, p.hour_start, p.seq, p.speed, s.mean_speed, s.stddev_speed
+FROM p JOIN s USING (monitor_id, hour_start)
+WHERE abs(p.speed - s.mean_speed) > 3 * s.stddev_speed
+"""

@@ -106,8 +106,9 @@ def test_sliding_windows_when_slide_does_not_divide_size(spark):
 @pytest.mark.parametrize(
     "job,sql",
     [(traffic.monitor_dimension_mismatch, traffic.MONITOR_DIMENSION_MISMATCH_SQL),
-     (traffic.camera_hourly_load, traffic.CAMERA_HOURLY_LOAD_SQL)],
-    ids=["mismatch", "camera_load"],
+     (traffic.camera_hourly_load, traffic.CAMERA_HOURLY_LOAD_SQL),
+     (traffic.monitor_speed_outliers, traffic.MONITOR_SPEED_OUTLIERS_SQL)],
+    ids=["mismatch", "camera_load", "outliers"],
 )
 def test_monitor_table_jobs(spark, odd, job, sql):
     assert_same(job(spark, odd), sql, odd)
