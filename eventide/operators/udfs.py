@@ -7,6 +7,7 @@ rows, and are used only where a job is defined by a user function.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
@@ -64,7 +65,9 @@ def cached_file_lookup(
     if dim.limit(max_rows + 1).count() > max_rows:
         return joins.lookup(facts, dim, F.col(key), key, value, out, default)
     folder = new_run_dir(spark, "cached_file")
-    path = f"{folder}/dimension"
+    # Files shipped with addFile are keyed by their name on every executor; a
+    # name used twice with other content would fail every later task fetch.
+    path = f"{folder}/dimension_{uuid.uuid4().hex}"
     dim.select(F.col(key).alias("k"), F.col(value).alias("v")).coalesce(1).write.parquet(path)
     spark.sparkContext.addFile(path, recursive=True)
     name = os.path.basename(path)

@@ -19,3 +19,11 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, odd, job, sql):
     assert_same(job(spark, odd), sql, odd)
+
+
+def test_cached_lookup_twice_in_one_session(spark, odd):
+    """Each run ships its own file; running twice must not break later tasks."""
+    first = lookups.owner_lookup_cached(spark, odd).count()
+    second = lookups.owner_lookup_cached(spark, odd).count()
+    assert first == second
+    assert spark.range(10).count() == 10
