@@ -32,11 +32,17 @@ def rolling_files(df: DataFrame, text: str, ts: str, max_rows: int = 1_000_000,
     return lines.writeStream.format("text").partitionBy("bucket").option("maxRecordsPerFile", max_rows)
 
 
-def print_sink(df: DataFrame, label: str | None = None):
-    """Console writer showing each row under an optional ``label>`` prefix."""
+def labelled_lines(df: DataFrame, label: str | None = None) -> DataFrame:
+    """Each row rendered as JSON under an optional ``label>`` prefix."""
     rendered = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
     line = F.concat(F.lit(f"{label}> "), rendered) if label else rendered
-    out = df.select(line.alias("line"))
+    return df.select(line.alias("line"))
+
+
+def print_sink(df: DataFrame, label: str | None = None):
+    """Console writer showing each row under an optional ``label>`` prefix
+    (on a table, the lines it would print)."""
+    out = labelled_lines(df, label)
     if df.isStreaming:
         return out.writeStream.format("console").option("truncate", "false")
     return out

@@ -98,3 +98,18 @@ def test_to_append_on_table_and_stream(spark, tmp_path):
     (tmp_path / "in").mkdir()
     s = files.watch_files(spark, str(tmp_path / "in"))
     assert to_append(s).__class__.__name__ == "DataStreamWriter"
+
+
+def test_labelled_lines_on_a_stream(spark, tmp_path):
+    from eventide.sinks.text import labelled_lines, print_sink
+    from eventide.streaming.runner import run_to_end
+
+    landing = tmp_path / "in"
+    landing.mkdir()
+    (landing / "a.txt").write_text("101\nx\n", encoding="utf-8")
+    s = files.watch_files(spark, str(landing))
+    assert print_sink(s, "side").__class__.__name__ == "DataStreamWriter"
+    writer = labelled_lines(s, "side").writeStream.format("parquet").option("path", str(tmp_path / "out"))
+    run_to_end(writer, str(tmp_path / "ck"))
+    got = sorted(r.line for r in spark.read.parquet(str(tmp_path / "out")).collect())
+    assert got == ['side> {"value":"101"}', 'side> {"value":"x"}']
