@@ -14,7 +14,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+#: Words of this many bytes and more are hashed one by one.
 LONGEST = 1 << 16
+#: Bytes hashed at once, which bounds the working memory.
+PIECE = 1 << 19
 _SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 
 
@@ -72,30 +75,33 @@ def text_bytes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def word_hashes(text: pa.Array, classes: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and for each text where its words begin."""
     data, offsets = text_bytes(text)
-    value = classes[data]
-    inside = value > 0
+    inside = (classes > 0)[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
-    begins = offsets[:-1][offsets[:-1] < offsets[1:]]
-    first[begins] = inside[begins]
     last = inside.copy()
     last[:-1] &= ~inside[1:]
-    ends = begins_end = offsets[1:][offsets[:-1] < offsets[1:]] - 1
-    last[ends] = inside[begins_end]
+    filled = offsets[:-1] < offsets[1:]
+    first[offsets[:-1][filled]] = inside[offsets[:-1][filled]]
+    last[offsets[1:][filled] - 1] = inside[offsets[1:][filled] - 1]
     starts, stops = np.flatnonzero(first), np.flatnonzero(last) + 1
-    bounds = np.searchsorted(starts, offsets)
-    if not len(starts):
-        return np.empty(0, np.uint64), bounds
-    length = stops - starts
-    letters = value[inside]
-    at = np.concatenate([[0], np.cumsum(length)[:-1]])
+    hashes = np.empty(len(starts), np.uint64)
+    cuts = np.searchsorted(starts, np.arange(0, len(data), PIECE))
+    for a, b in zip(cuts, [*cuts[1:], len(starts)]):
+        if b > a:
+            piece = slice(starts[a], stops[b - 1])
+            hashes[a:b] = _hashed(classes[data[piece]][inside[piece]], stops[a:b] - starts[a:b])
+    return hashes, np.searchsorted(starts, offsets)
+
+
+def _hashed(letters: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Hashes of words that follow each other without separators."""
+    at = np.cumsum(length) - length
     place = np.arange(len(letters)) - np.repeat(at, length)
-    hashes = np.add.reduceat(letters * _POWERS[place % LONGEST], at)
-    hashes = mix(hashes + length.astype(np.uint64))
+    hashes = mix(np.add.reduceat(letters * _POWERS[place % LONGEST], at) + length.astype(np.uint64))
     for i in np.flatnonzero(length >= LONGEST):
-        word = value[starts[i] : stops[i]].tobytes()
+        word = letters[at[i] : at[i] + length[i]].tobytes()
         hashes[i] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-    return hashes, bounds
+    return hashes
 
 
 def shingles(words: np.ndarray, k: int) -> np.ndarray:
