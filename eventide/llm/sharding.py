@@ -2,7 +2,8 @@
 
 A record's id decides its slot for ever; only the map from slots to shards
 changes.  The map is a small table with a version for each edit, so readers of
-an old version keep working and a rebalance moves as few slots as it can.
+an old version keep working and a rebalance moves little more than the bytes
+that the change calls for.
 """
 
 from __future__ import annotations
