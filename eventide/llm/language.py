@@ -20,6 +20,8 @@ from eventide.llm.words import slices, text_bytes
 
 BUCKETS = 1 << 16
 UNKNOWN = "und"
+#: Labels that a model can have.
+LANGUAGES = 500
 _LETTER = np.array([b if chr(b).isalpha() or b > 127 else 0 for b in range(256)], np.uint32)
 
 
@@ -151,11 +153,12 @@ def train(labelled: DataFrame, key: str, text: str, lang: str, per_language: int
     """Fit a model to about ``per_language`` texts of each language.
 
     The texts are chosen by a hash of ``key``; this bounds what the driver
-    trains on.  Rows without a label or a letter don't count.
+    trains on; so does taking the ``LANGUAGES`` most frequent labels.  Rows without a label or a letter don't count.
     """
     rows = labelled.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(lang).cast("string").alias("l"))
     rows = rows.where(F.col("l").isNotNull())
-    share = rows.groupBy("l").agg((per_language / F.count(F.lit(1))).alias("share"))
+    sizes = rows.groupBy("l").count().orderBy(F.desc("count"), "l").limit(LANGUAGES)
+    share = F.broadcast(sizes.select("l", (per_language / F.col("count")).alias("share")))  # at most LANGUAGES rows
     chance = F.pmod(F.xxhash64("k"), F.lit(1 << 20)) / (1 << 20)
     chosen = rows.join(share, "l").where((chance < F.col("share")) & F.col("t").rlike(r"\p{L}"))
     found = chosen.select("k", F.lower("t").alias("t"), "l").toArrow().sort_by([("k", "ascending"), ("l", "ascending")])
