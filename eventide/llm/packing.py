@@ -125,6 +125,7 @@ def pack(docs: DataFrame, key: str, text: str, tokenizer: str, end: int = 2) ->
                     out.extend(packer.add(doc, np.append(cache.encode(words), np.uint32(end))))
                 if out:
                     yield batch()
+        cache.clear()  # the worker's next task may be another operator's
         out.extend(packer.fill(1))
         if out:
             yield batch()

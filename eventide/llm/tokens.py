@@ -16,8 +16,8 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Remembered parts for one Python worker; about 150 MB.
-CACHED = 600_000
+#: Remembered parts for one Python worker; about 60 MB.
+CACHED = 400_000
 #: A word of Latin letters, and marks that a split never joins to letters.
 _PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|#$%&*<>()-]*)")
 

@@ -55,13 +55,18 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def slices(text: pa.Array, size: int = 1 << 21) -> Iterator[tuple[int, int]]:
-    """Row ranges of about ``size`` bytes of text, at least one row each."""
+    """Row ranges of about ``size`` bytes of text, at least one row each.
+
+    After the last one, memory that Arrow keeps in reserve is given back, since
+    a Python worker lives on through stages that need it elsewhere.
+    """
     lengths = np.asarray(pc.fill_null(pc.binary_length(text), 0)).astype(np.int64)
     block = np.concatenate([[0], np.cumsum(lengths)[:-1]]) // size if len(lengths) else lengths
     cuts = np.flatnonzero(np.diff(block)) + 1
     for a, b in zip([0, *cuts], [*cuts, len(lengths)]):
         if b > a:
             yield int(a), int(b)
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
