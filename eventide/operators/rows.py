@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -95,21 +97,21 @@ def iterate_decrement(df: DataFrame, value: str) -> DataFrame:
     )
 
 
-def iterate(df: DataFrame, step, again, max_rounds: int = 100, checkpoint_every: int = 10) -> DataFrame:
+def iterate(df: DataFrame, step, again, max_rounds: int | None = None, checkpoint_every: int = 10) -> DataFrame:
     """General feedback loop: apply ``step`` to rows, feed back those ``again``.
 
     ``step`` maps a DataFrame to a DataFrame of the same schema; ``again`` is a
     predicate column on the stepped rows.  Rows that stop satisfying ``again``
     leave the loop with a ``rounds`` count.  Lineage is cut by reliable
-    checkpoints every ``checkpoint_every`` rounds.  Rows still looping after
-    ``max_rounds`` are returned with ``rounds`` = ``max_rounds`` and
+    checkpoints every ``checkpoint_every`` rounds.  The loop ends when no row
+    is left in it; with ``max_rounds``, rows still looping after that many are returned with ``rounds`` = ``max_rounds`` and
     ``finished`` false, never dropped.
     """
     from eventide.session import cut_lineage
 
     live = df.withColumn("rounds", F.lit(0).cast("bigint"))
     done = None
-    for r in range(1, max_rounds + 1):
+    for r in count(1) if max_rounds is None else range(1, max_rounds + 1):
         stepped = step(live).withColumn("rounds", F.lit(r).cast("bigint"))
         out = stepped.where(~F.coalesce(again, F.lit(False))).withColumn("finished", F.lit(True))
         done = out if done is None else done.unionByName(out)

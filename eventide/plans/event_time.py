@@ -16,6 +16,10 @@ from eventide.plans.common import distinct_passes
 from eventide.sources.tables import load
 
 
+#: Milliseconds that a timestamp of microseconds can hold.
+LATEST_MS = ((1 << 63) - 1) // 1000
+
+
 def parse_stamped(lines: DataFrame) -> DataFrame:
     """Well-formed stamped lines with ``ts_ms``, ``ts``, ``payload`` and ``words``."""
     parts = java_split("line")
@@ -29,7 +33,7 @@ def parse_stamped(lines: DataFrame) -> DataFrame:
         payload.alias("payload"),
         F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))).alias("words"),
     )
-    return d.where(F.col("ts_ms").isNotNull()).withColumn("ts", F.timestamp_millis("ts_ms"))
+    return d.where(F.col("ts_ms").between(-LATEST_MS, LATEST_MS)).withColumn("ts", F.timestamp_millis("ts_ms"))
 
 
 def _window_word_counts(kept: DataFrame) -> DataFrame:
@@ -123,7 +127,7 @@ FROM c WHERE cls = 'late'
 
 
 def _monitor_passes(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = distinct_passes(spark, data_dir).where(F.col("monitor_id").isNotNull())
+    p = distinct_passes(spark, data_dir, F.col("monitor_id").isNotNull())
     return p.select("seq", "monitor_id", epoch_millis("event_time").alias("ts_ms"))
 
 

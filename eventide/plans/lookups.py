@@ -55,7 +55,7 @@ FROM p LEFT JOIN d ON d.area = (CASE WHEN regexp_matches(p.area_id, '^[+-]?[0-9]
 
 def overspeed_by_city_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily overspeeding per city: passes above 100 km/h and distinct cars."""
-    fast = distinct_passes(spark, data_dir).where(F.col("speed") > 100)
+    fast = distinct_passes(spark, data_dir, F.col("speed") > 100)
     enriched = with_city(fast, city_dimension(spark, data_dir))
     car = F.when(F.col("car_id") != "", F.col("car_id"))
     return enriched.groupBy(utc_day("event_time").alias("day"), "city").agg(
@@ -179,9 +179,7 @@ FROM p JOIN m USING (seq)
 
 def owner_overspeed_notice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily overspeed notices per car, with the owner known at the last offence."""
-    fast = distinct_passes(spark, data_dir).where(
-        (F.col("speed") > 100) & F.col("car_id").isNotNull() & (F.col("car_id") != "")
-    )
+    fast = distinct_passes(spark, data_dir, (F.col("speed") > 100) & F.col("car_id").isNotNull() & (F.col("car_id") != ""))
     named = _owner_asof(fast.select("seq", "car_id", "arrival_time", "event_time", "speed"), load(spark, data_dir, "car_owners"))
     return named.groupBy("car_id", utc_day("event_time").alias("day")).agg(
         F.count(F.lit(1)).alias("passes"),

@@ -195,7 +195,7 @@ FROM car_passes
 """
 
 
-def camera_folder_watch(spark: SparkSession, data_dir: str, files_per_batch: int | None = 1, run_dir: str | None = None) -> DataFrame:
+def camera_folder_watch(spark: SparkSession, data_dir: str, files_per_batch: int | None = None, run_dir: str | None = None) -> DataFrame:
     """Ingest each new camera export file in the watched folder exactly once.
 
     The file source remembers processed files in its checkpoint; each

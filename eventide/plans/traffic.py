@@ -43,9 +43,7 @@ GROUP BY w, monitor_id
 
 
 def _speeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_passes(spark, data_dir).where(
-        F.col("car_id").isNotNull() & F.col("speed").isNotNull()
-    )
+    return distinct_passes(spark, data_dir, F.col("car_id").isNotNull() & F.col("speed").isNotNull())
 
 
 def car_speed_avg_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +82,7 @@ FROM k GROUP BY w, car_id
 
 
 def _ranked_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_passes(spark, data_dir).where(F.col("speed").isNotNull()).select(
+    return distinct_passes(spark, data_dir, F.col("speed").isNotNull()).select(
         "seq", "car_id", "speed", "arrival_time"
     )
 
@@ -156,7 +154,7 @@ GROUP BY ALL
 
 def monitor_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly profile per monitor: passes, distinct cars, mean and top speed."""
-    p = distinct_passes(spark, data_dir).where(F.col("monitor_id").isNotNull())
+    p = distinct_passes(spark, data_dir, F.col("monitor_id").isNotNull())
     car = F.when(F.col("car_id") != "", F.col("car_id"))
     return p.groupBy("monitor_id", utc_hour_start("event_time").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("flow"),
@@ -179,7 +177,7 @@ GROUP BY ALL
 
 def top_monitors_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest monitors of each event hour."""
-    p = distinct_passes(spark, data_dir).where(F.col("monitor_id").isNotNull())
+    p = distinct_passes(spark, data_dir, F.col("monitor_id").isNotNull())
     g = p.groupBy(utc_hour_start("event_time").alias("hour_start"), "monitor_id").agg(
         F.count(F.lit(1)).alias("flow")
     )
@@ -204,7 +202,7 @@ SELECT hour_start, rank, monitor_id, flow FROM r WHERE rank <= 10
 
 def late_pass_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed health per monitor and arrival hour: records, late records, worst delay."""
-    p = distinct_passes(spark, data_dir).where(F.col("monitor_id").isNotNull())
+    p = distinct_passes(spark, data_dir, F.col("monitor_id").isNotNull())
     delay_ms = epoch_millis("arrival_time") - epoch_millis("event_time")
     return p.groupBy("monitor_id", utc_hour_start("arrival_time").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("records"),
@@ -225,7 +223,7 @@ GROUP BY ALL
 
 
 def _known_cars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_passes(spark, data_dir).where(F.col("car_id").isNotNull() & (F.col("car_id") != ""))
+    return distinct_passes(spark, data_dir, F.col("car_id").isNotNull() & (F.col("car_id") != ""))
 
 
 def car_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,7 +288,7 @@ def approx_distinct_cars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 85th percentile speed per monitor (rank error 0.1%)."""
-    p = distinct_passes(spark, data_dir).where(F.col("monitor_id").isNotNull() & F.col("speed").isNotNull())
+    p = distinct_passes(spark, data_dir, F.col("monitor_id").isNotNull() & F.col("speed").isNotNull())
     return p.groupBy("monitor_id").agg(
         F.count("speed").alias("n"),
         F.percentile_approx("speed", 0.5, 1000).alias("p50"),
@@ -336,7 +334,7 @@ GROUP BY ALL
 
 def monitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time traffic sessions per monitor, closed by 10 s without a pass."""
-    p = distinct_passes(spark, data_dir).where(F.col("monitor_id").isNotNull())
+    p = distinct_passes(spark, data_dir, F.col("monitor_id").isNotNull())
     return windows.session_count(p, ["monitor_id"], "event_time", "10 seconds")
 
 
@@ -378,7 +376,7 @@ def monitor_dimension_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from eventide.operators.joins import sized_broadcast
 
-    p = distinct_passes(spark, data_dir).where(F.col("monitor_id").isNotNull())
+    p = distinct_passes(spark, data_dir, F.col("monitor_id").isNotNull())
     info = load(spark, data_dir, "monitor_info").select(
         "monitor_id", F.col("road_id").alias("_road"), F.col("area_id").alias("_area")
     )
@@ -412,7 +410,7 @@ def camera_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     cameras that stopped sending or carry a monitor alone."""
     from eventide.operators.joins import sized_broadcast
 
-    p = distinct_passes(spark, data_dir).where(F.col("monitor_id").isNotNull())
+    p = distinct_passes(spark, data_dir, F.col("monitor_id").isNotNull())
     g = p.groupBy("monitor_id", "camera_id", utc_hour_start("event_time").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("passes")
     )
@@ -443,7 +441,7 @@ def monitor_speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     Mean and deviation come from one aggregation per (monitor, hour), joined
     back; hours with fewer than two speeds have no deviation and no outliers.
     """
-    p = distinct_passes(spark, data_dir).where(F.col("monitor_id").isNotNull() & F.col("speed").isNotNull())
+    p = distinct_passes(spark, data_dir, F.col("monitor_id").isNotNull() & F.col("speed").isNotNull())
     p = p.withColumn("hour_start", utc_hour_start("event_time"))
     stats = p.groupBy("monitor_id", "hour_start").agg(
         F.avg("speed").alias("mean_speed"), F.stddev_samp("speed").alias("stddev_speed")

@@ -48,3 +48,11 @@ def test_call_duration_quantiles_rank_error(spark, odd):
             lo = max(0, int(q * n - 0.01 * n) - 1)
             hi = min(n - 1, int(q * n + 0.01 * n) + 1)
             assert values[lo] <= v <= values[hi]
+
+
+def test_any_white_space_around_fields_is_trimmed(spark, tmp_path):
+    # Made-up calls whose fields carry tabs and line ends.
+    rows = [("\tstation_1 ", "1\r", " 2", "success\t\n", 1000, 5), ("station_1", "3", "4", "fail", 2000, 0)]
+    schema = "sid string, call_out string, call_in string, call_type string, call_time long, duration long"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/station_calls.parquet")
+    assert [tuple(r) for r in calls.station_success_calls(spark, str(tmp_path)).collect()] == [("station_1", "1", "2", "success")]

@@ -48,3 +48,8 @@ def test_punctuated_and_marker_examples(spark):
     assert {r.seq: r.wm for r in m.collect()}[4] == -1000
     kept = wmk.event_window(m, "ts_ms", 5000).where(wmk.on_time())
     assert sorted(r.seq for r in kept.collect()) == [1, 2, 3, 4]
+
+
+def test_heads_beyond_any_timestamp_are_malformed(spark):
+    lines = spark.createDataFrame([(1, "9223372036854775807 late"), (2, "1772409600000 fine")], "seq long, line string")
+    assert [r.seq for r in et.parse_stamped(lines).collect()] == [2]
