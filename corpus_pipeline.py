@@ -12,33 +12,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import decontaminate, language, line_dedup, near_dedup, packing
-from eventide.llm.scratch import stored
+from eventide.llm.scratch import stored, text_batches
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents whose language is more likely right than wrong."""
+    text_batches(spark)
     model = language.train(docs.where(language.in_training("doc_id", 4)), "doc_id", "text", "lang")
     return language.keep_known(docs, model)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut line runs that an earlier document has; a document of nothing else goes."""
+    text_batches(spark)
     left = line_dedup.drop_repeats(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return left.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of every group of near duplicates."""
+    text_batches(spark)
     return near_dedup.keep_first(docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
+    text_batches(spark)
     return decontaminate.keep_clean(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenise what is left and pack it into windows."""
+    text_batches(spark)
     return packing.pack(docs, "doc_id", "text", os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 

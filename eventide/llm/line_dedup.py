@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.scratch import fresh, stored
+from eventide.llm.words import slices
 
 MIN_WORDS = 50
 PROFILE = "key long, hashes array<long>, words array<int>, at array<int>, picks array<int>"
@@ -75,8 +76,8 @@ def repeats(docs: DataFrame, key: str, text: str, min_words: int = MIN_WORDS) ->
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for start in range(0, b.num_rows, 1000):
-                rows = b.slice(start, 1000)
+            for start, stop in slices(b.column(1)):
+                rows = b.slice(start, stop - start)
                 found = [line_profile(t, min_words) for t in rows.column(1).to_pylist()]
                 columns = [pa.array([f[i] for f in found], pa.list_(t)) for i, t in enumerate((pa.int64(), pa.int32(), pa.int32(), pa.int32()))]
                 yield pa.RecordBatch.from_arrays([rows.column(0), *columns], ["key", "hashes", "words", "at", "picks"])

@@ -7,6 +7,7 @@ chance of about 2**-64.
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 from collections.abc import Iterator
 
@@ -54,11 +55,20 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
+def give_back() -> None:
+    """Return freed memory to the system, which Arrow and the C library keep in reserve.
+
+    A Python worker lives on through stages that need the memory elsewhere.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def slices(text: pa.Array, size: int = 1 << 21) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``size`` bytes of text, at least one row each.
 
-    After the last one, memory that Arrow keeps in reserve is given back, since
-    a Python worker lives on through stages that need it elsewhere.
+    After the last one, unused memory is given back.
     """
     lengths = np.asarray(pc.fill_null(pc.binary_length(text), 0)).astype(np.int64)
     block = np.concatenate([[0], np.cumsum(lengths)[:-1]]) // size if len(lengths) else lengths
@@ -66,7 +76,7 @@ def slices(text: pa.Array, size: int = 1 << 21) -> Iterator[tuple[int, int]]:
     for a, b in zip([0, *cuts], [*cuts, len(lengths)]):
         if b > a:
             yield int(a), int(b)
-    pa.default_memory_pool().release_unused()
+    give_back()
 
 
 def text_bytes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
