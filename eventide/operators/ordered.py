@@ -7,7 +7,9 @@ back, and finish with a window inside each bucket.  The bucket table has at
 most ``MAX_BUCKETS`` rows, which bounds what is broadcast.
 
 The same split spreads hot keys: a keyed running total is computed per
-(key, bucket), so a key holding a third of the rows becomes many tasks.
+(key, bucket), so a key holding a third of the rows becomes many tasks.  Its
+summary rows are joined by shuffle, so the number of buckets needs no bound and
+the rows aren't read for one.
 """
 
 from __future__ import annotations
@@ -50,22 +52,6 @@ def _bucketed(df: DataFrame, order_col: str, width: int | None) -> DataFrame:
     return df.withColumn(BUCKET, F.floor(F.col(order_col) / F.lit(width)).cast("bigint"))
 
 
-def _one_bucket(df: DataFrame, order_col: str, width: int | None) -> bool:
-    """True when, with the default width, every row falls in one bucket.
-
-    Then a key's rows are all in one bucket, nothing is carried between
-    buckets, and a plain window per key gives the result without the
-    summary table.  An explicit ``width`` always takes the bucketed path.
-    """
-    if width is not None:
-        return False
-    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
-    if lo is None:
-        return True
-    w = _width_for(lo, hi)
-    return int(lo) // w == int(hi) // w
-
-
 def _before_buckets() -> Window:
     return Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -147,12 +133,7 @@ def keyed_running_sum(
     Rows of a key are split by bucket of the first order column; the totals of
     earlier buckets of the same key are added to an in-bucket running sum.
     """
-    if _one_bucket(df, order_cols[0], width):
-        w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        for name, expr in sums.items():
-            df = df.withColumn(name, F.sum(expr).over(w))
-        return df
-    d = _bucketed(df, order_cols[0], width)
+    d = _bucketed(df, order_cols[0], width or ROWS_PER_BUCKET)
     for name, expr in sums.items():
         d = d.withColumn(f"_ev_v_{name}", expr)
     per = d.groupBy(*keys, BUCKET).agg(
@@ -184,9 +165,7 @@ def keyed_previous(
     width: int | None = None,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the key's previous row in order, else null."""
-    if _one_bucket(df, order_cols[0], width):
-        return df.withColumn(out, F.lag(value).over(Window.partitionBy(*keys).orderBy(*order_cols)))
-    d = _bucketed(df, order_cols[0], width)
+    d = _bucketed(df, order_cols[0], width or ROWS_PER_BUCKET)
     order_struct = F.struct(*[F.col(c) for c in order_cols])
     per = d.groupBy(*keys, BUCKET).agg(F.max_by(value, order_struct).alias("_ev_last"))
     w_k = Window.partitionBy(*keys).orderBy(BUCKET)
@@ -216,11 +195,7 @@ def keyed_last_value(
     The carry from earlier buckets of the same key comes from one summary row
     per (key, bucket), so a hot key is split over many tasks.
     """
-    end = Window.currentRow if inclusive else -1
-    if _one_bucket(df, order_cols[0], width):
-        w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
-        return df.withColumn(out, F.last(value, ignorenulls=True).over(w))
-    d = _bucketed(df, order_cols[0], width)
+    d = _bucketed(df, order_cols[0], width or ROWS_PER_BUCKET)
     order_struct = F.when(F.col(value).isNotNull(), F.struct(*[F.col(c) for c in order_cols]))
     per = d.groupBy(*keys, BUCKET).agg(F.max_by(value, order_struct).alias("_ev_last"))
     w_k = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)

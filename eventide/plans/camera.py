@@ -103,7 +103,7 @@ def camera_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = load(spark, data_dir, "camera_lines")
     run = new_run_dir(spark, "camera_lines_ingest")
     ingest(lines, f"{run}/passes", f"{run}/quarantine", "camera_lines")
-    return spark.read.parquet(f"{run}/passes").select(*GOOD_COLUMNS)
+    return spark.read.schema(GOOD_SCHEMA + ", source STRING, day DATE").parquet(f"{run}/passes").select(*GOOD_COLUMNS)
 
 
 CAMERA_LINES_INGEST_SQL = """

@@ -8,16 +8,21 @@ retried batch or a restarted query leaves the same result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.plans import camera
 from eventide.plans.words import word_tokens
 from eventide.session import new_run_dir
-from eventide.sinks import kv, tables, text, topic
+from eventide.sinks import jdbc, kv, tables, text
 from eventide.sources.tables import SCHEMAS, stream
 from eventide.streaming.runner import run_to_end
 
+#: Opens a connection to a database or store, once in every task.
+Connect = Callable[[], object]
+
 
 def monitor_totals_stream(passes: DataFrame, replay_horizon: str | None = None) -> DataFrame:
     """Running number of distinct records per monitor, as a streaming aggregate.
@@ -34,12 +39,25 @@ def monitor_totals_stream(passes: DataFrame, replay_horizon: str | None = None)
     return passes.where(F.col("monitor_id").isNotNull()).groupBy("monitor_id").agg(F.count(F.lit(1)).alias("flow"))
 
 
-def _run_keyed(spark: SparkSession, totals: DataFrame, name: str, keys: list[str]) -> DataFrame:
+def _run_keyed(
+    spark: SparkSession, totals: DataFrame, name: str, keys: list[str], send: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
+    """Keep the newest total of every key in a table and return it.
+
+    ``send`` also gets the changed totals of each micro-batch, read back from
+    the table so that the batch is computed once.
+    """
     run = new_run_dir(spark, name)
     table = tables.KeyedTable(f"{run}/table", keys)
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda b, i: table.upsert(b, i))
-    run_to_end(writer, f"{run}/checkpoint")
-    return table.current(spark)
+    schema = tables.ddl(totals)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch, batch_id)
+        if send:
+            send(table.batch(batch.sparkSession, batch_id, schema))
+
+    run_to_end(totals.writeStream.outputMode("update").foreachBatch(write), f"{run}/checkpoint")
+    return table.current(spark, schema)
 
 
 def monitor_running_flow(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -53,10 +71,21 @@ SELECT monitor_id, count(DISTINCT seq) AS flow FROM car_passes WHERE monitor_id
 """
 
 
-def monitor_flow_upsert(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Table of total passes per monitor kept current by upsert per micro-batch."""
+def _upsert_into(connect: Connect | None, table: str, keys: list[str], style: str) -> Callable[[DataFrame], None] | None:
+    return connect and (lambda rows: jdbc.jdbc_upsert(rows, connect, table, keys, style))
+
+
+def monitor_flow_upsert(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, connect: Connect | None = None, style: str = "%s"
+) -> DataFrame:
+    """Table of total passes per monitor kept current by upsert per micro-batch.
+
+    ``connect`` opens a DB-API connection to the database whose table
+    ``monitor_flow`` is kept current too; ``style`` is its parameter mark.
+    """
     totals = monitor_totals_stream(stream(spark, data_dir, "car_passes", files_per_batch))
-    return _run_keyed(spark, totals, "monitor_flow_upsert", ["monitor_id"]).select("monitor_id", "flow")
+    send = _upsert_into(connect, "monitor_flow", ["monitor_id"], style)
+    return _run_keyed(spark, totals, "monitor_flow_upsert", ["monitor_id"], send).select("monitor_id", "flow")
 
 
 def word_totals_stream(lines: DataFrame, drop: str | None = None) -> DataFrame:
@@ -67,10 +96,17 @@ def word_totals_stream(lines: DataFrame, drop: str | None = None) -> DataFrame:
     return t.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def word_total_upsert(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Running word totals upserted into a table keyed by word."""
+def word_total_upsert(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, connect: Connect | None = None, style: str = "%s"
+) -> DataFrame:
+    """Running word totals upserted into a table keyed by word.
+
+    ``connect`` and ``style`` as in ``monitor_flow_upsert``; the database table
+    is ``word_totals``.
+    """
     totals = word_totals_stream(stream(spark, data_dir, "word_lines", files_per_batch))
-    return _run_keyed(spark, totals, "word_total_upsert", ["word"]).select("word", "count")
+    send = _upsert_into(connect, "word_totals", ["word"], style)
+    return _run_keyed(spark, totals, "word_total_upsert", ["word"], send).select("word", "count")
 
 
 def resumable_word_count(
@@ -86,66 +122,51 @@ def resumable_word_count(
     table = tables.KeyedTable(f"{run}/table", ["word"])
     writer = totals.writeStream.outputMode("update").foreachBatch(lambda b, i: table.upsert(b, i))
     run_to_end(writer, f"{run}/checkpoint")
-    return table.current(spark).select("word", "count")
+    return table.current(spark, tables.ddl(totals)).select("word", "count")
+
+
+def _word_values(spark: SparkSession, data_dir: str, files_per_batch: int | None, key: str) -> DataFrame:
+    """Running word counts as text, the word in a column named ``key``."""
+    totals = word_totals_stream(stream(spark, data_dir, "word_lines", files_per_batch))
+    return totals.select(F.col("word").alias(key), F.col("count").cast("string").alias("value"))
 
 
 def word_count_to_topic(spark: SparkSession, data_dir: str, servers: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Publish running word counts (key = word, value = count as text).
 
-    With ``servers`` the messages go to Kafka; otherwise to a folder-backed
-    topic, whose compacted content (last message per key) is returned.
+    With ``servers`` the messages go to the Kafka topic ``word_counts``.
+    Returns the last message of every key.
     """
-    run = new_run_dir(spark, "word_count_to_topic")
-    totals = word_totals_stream(stream(spark, data_dir, "word_lines", files_per_batch))
-    messages = totals.select(F.col("word").alias("key"), F.col("count").cast("string").alias("value"))
-    if servers:
-        run_to_end(topic.kafka_sink(messages, "word_counts", servers).outputMode("update"), f"{run}/checkpoint")
-        return messages.sparkSession.createDataFrame([], "key string, value string")
-    log = topic.FolderTopic(f"{run}/topic", "word_counts")
-    writer = messages.writeStream.outputMode("update").foreachBatch(lambda b, i: log.publish(b, i))
-    run_to_end(writer, f"{run}/checkpoint")
-    return log.compacted(spark)
-
+    def publish(rows: DataFrame) -> None:
+        rows.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", "word_counts").save()
 
-def _store_factory(root: str, space: str):
-    def factory_for(batch_id: int):
-        return lambda: kv.FolderStore(root, space, batch_id)
+    messages = _word_values(spark, data_dir, files_per_batch, "key")
+    return _run_keyed(spark, messages, "word_count_to_topic", ["key"], publish if servers else None)
 
-    return factory_for
 
-
-def word_count_hash_sink(spark: SparkSession, data_dir: str, files_per_batch: int | None = None, client_factory=None) -> DataFrame:
+def word_count_hash_sink(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, connect: Connect | None = None
+) -> DataFrame:
     """Running word counts in the hash 'wc': field = word, value = count.
 
-    ``client_factory(batch_id)`` gives the per-partition client (for example
-    ``kv.redis_factory``); by default a folder-backed store is used and its
-    final content returned.
+    ``connect`` opens a store client (``kv.redis_connection``).  Returns the
+    newest value of every field, also without a store.
     """
-    run = new_run_dir(spark, "word_count_hash_sink")
-    factory_for = client_factory or _store_factory(f"{run}/store", "hash")
-    totals = word_totals_stream(stream(spark, data_dir, "word_lines", files_per_batch))
-
-    def write(batch, batch_id):
-        rows = batch.select("word", F.col("count").cast("string").alias("value"), F.col("count").alias("version"))
-        kv.hash_sink(rows, "wc", "word", "value", factory_for(batch_id), version="version")
-
-    run_to_end(totals.writeStream.outputMode("update").foreachBatch(write), f"{run}/checkpoint")
-    got = kv.read_store(spark, f"{run}/store", "hash")
-    return got.where(F.col("key") == "wc").select(F.col("field"), "value")
+    send = connect and (lambda rows: kv.hash_sink(rows, "wc", "field", "value", connect))
+    return _run_keyed(spark, _word_values(spark, data_dir, files_per_batch, "field"), "word_count_hash_sink", ["field"], send)
 
 
-def word_count_kv_sink(spark: SparkSession, data_dir: str, files_per_batch: int | None = None, client_factory=None) -> DataFrame:
-    """Running word counts as plain keys of store database 3."""
-    run = new_run_dir(spark, "word_count_kv_sink")
-    factory_for = client_factory or _store_factory(f"{run}/store", "db3")
-    totals = word_totals_stream(stream(spark, data_dir, "word_lines", files_per_batch))
-
-    def write(batch, batch_id):
-        rows = batch.select("word", F.col("count").cast("string").alias("value"), F.col("count").alias("version"))
-        kv.kv_sink(rows, "word", "value", factory_for(batch_id), version="version")
+def word_count_kv_sink(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, connect: Connect | None = None
+) -> DataFrame:
+    """Running word counts as plain keys of a store.
 
-    run_to_end(totals.writeStream.outputMode("update").foreachBatch(write), f"{run}/checkpoint")
-    return kv.read_store(spark, f"{run}/store", "db3").select("key", "value")
+    ``connect`` opens a store client, for instance
+    ``kv.redis_connection(host, db=3)``.  Returns the newest value of every key,
+    also without a store.
+    """
+    send = connect and (lambda rows: kv.kv_sink(rows, "key", "value", connect))
+    return _run_keyed(spark, _word_values(spark, data_dir, files_per_batch, "key"), "word_count_kv_sink", ["key"], send)
 
 
 def pass_dedup_ingest(spark: SparkSession, data_dir: str, files_per_batch: int | None = None, run_dir: str | None = None) -> DataFrame:
@@ -263,7 +284,7 @@ def running_word_count(spark: SparkSession, data_dir: str, files_per_batch: int
     out = running_word_count_stream(stream(spark, data_dir, "word_lines", files_per_batch))
     table = tables.KeyedTable(f"{run}/table", ["seq", "position"])
     run_to_end(out.writeStream.outputMode("append").foreachBatch(lambda b, i: table.upsert(b, i)), f"{run}/checkpoint")
-    return table.current(spark).select("seq", "position", "word", "count")
+    return table.current(spark, tables.ddl(out)).select("seq", "position", "word", "count")
 
 
 def overspeed_alert_stream(passes: DataFrame, delay_ms: int = 2000) -> DataFrame:

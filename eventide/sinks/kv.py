@@ -1,136 +1,74 @@
-"""Key-value and wide-column store sinks, written one client per partition.
+"""Key-value and wide-column store sinks, one connection per partition.
 
-A client factory is called once per task; the task buffers its writes and
-sends them in one pipeline (``execute``), then closes the client.  Any
-client with ``hset`` / ``set`` / ``put`` / ``execute`` / ``close`` works, such
-as a Redis pipeline or an HBase table batch wrapped the same way.
-
-``FolderStore`` is such a client backed by parquet files in a shared
-folder.  Each (batch, partition) writes one file with a fixed name, so a
-retried task replaces its own writes; reading takes the newest write per
-key.  It lets the sink jobs run where no store service is reachable.
+``connect`` is called once per task and its connection closed at the end, also
+on failure.  Writes go out every ``BATCH`` rows, so a task holds few of them.
+All values are absolute: a retried batch writes the same ones again.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-class FolderStore:
-    """A store client writing ``(space, key, field, value, version)`` rows."""
-
-    def __init__(self, root: str, space: str, batch_id: int):
-        self.root = root
-        self.space = space
-        self.batch_id = batch_id
-        self.rows: list[tuple] = []
-
-    def pipeline(self):
-        return self
-
-    def hset(self, name: str, field: str, value: str, version: int = 0) -> None:
-        self.rows.append((name, field, value, version))
-
-    def set(self, key: str, value: str, version: int = 0) -> None:
-        self.rows.append((key, "", value, version))
+from collections.abc import Callable, Iterator
+from itertools import islice
 
-    def put(self, row_key: str, column: str, value: str, version: int = 0) -> None:
-        self.rows.append((row_key, column, value, version))
+from pyspark.sql import DataFrame, Row
 
-    def execute(self) -> None:
-        import pyarrow as pa
-        import pyarrow.parquet as pq
-        from pyspark import TaskContext
+BATCH = 5000
 
-        ctx = TaskContext.get()
-        part = ctx.partitionId() if ctx else 0
-        folder = os.path.join(self.root, f"space={self.space}", f"batch={self.batch_id}")
-        os.makedirs(folder, exist_ok=True)
-        names = ["key", "field", "value", "version"]
-        cols = list(zip(*self.rows)) if self.rows else [[], [], [], []]
-        table = pa.table(
-            {n: pa.array(list(c), type=pa.int64() if n == "version" else pa.string()) for n, c in zip(names, cols)}
-        )
-        pq.write_table(table, os.path.join(folder, f"part-{part:05d}.parquet"))
-        self.rows = []
 
-    def close(self) -> None:
-        self.rows = []
-
-
-def read_store(spark: SparkSession, root: str, space: str) -> DataFrame:
-    """Current content of a folder store: newest write per (key, field)."""
-    rows = spark.read.parquet(f"{root}/space={space}")
-    g = rows.groupBy("key", "field").agg(F.max_by("value", F.struct("batch", "version")).alias("value"))
-    return g
-
-
-def foreach_partition(batch: DataFrame, client_factory: Callable[[], object], write: Callable[[object, object], None]) -> None:
-    """Write each partition of ``batch`` through one pipelined client."""
-
-    def run(rows):
-        client = client_factory()
+def _write(batch: DataFrame, connect: Callable[[], object], send: Callable[[object, list[Row]], None]) -> None:
+    def run(rows: Iterator[Row]) -> None:
+        client = connect()
         try:
-            pipe = client.pipeline()
-            for r in rows:
-                write(pipe, r)
-            pipe.execute()
+            while part := list(islice(rows, BATCH)):
+                send(client, part)
         finally:
             client.close()
 
     batch.foreachPartition(run)
 
 
-def hash_sink(batch: DataFrame, name: str, field: str, value: str, client_factory, version: str | None = None) -> None:
-    """``HSET name field value`` for every row (last write wins)."""
+def hash_sink(batch: DataFrame, name: str, field: str, value: str, connect: Callable[[], object]) -> None:
+    """``HSET name field value`` for every row, through a Redis client."""
 
-    def write(pipe, r):
-        if version:
-            pipe.hset(name, r[field], r[value], r[version])
-        else:
-            pipe.hset(name, r[field], r[value])
+    def send(client, rows: list[Row]) -> None:
+        pipe = client.pipeline()
+        for f, v in rows:
+            pipe.hset(name, f, v)
+        pipe.execute()
 
-    foreach_partition(batch.select(*[c for c in (field, value, version) if c]), client_factory, write)
+    _write(batch.select(field, value), connect, send)
 
 
-def kv_sink(batch: DataFrame, key: str, value: str, client_factory, version: str | None = None) -> None:
-    """``SET key value`` for every row (last write wins)."""
+def kv_sink(batch: DataFrame, key: str, value: str, connect: Callable[[], object]) -> None:
+    """``SET key value`` for every row, through a Redis client."""
 
-    def write(pipe, r):
-        if version:
-            pipe.set(r[key], r[value], r[version])
-        else:
-            pipe.set(r[key], r[value])
+    def send(client, rows: list[Row]) -> None:
+        pipe = client.pipeline()
+        for k, v in rows:
+            pipe.set(k, v)
+        pipe.execute()
 
-    foreach_partition(batch.select(*[c for c in (key, value, version) if c]), client_factory, write)
+    _write(batch.select(key, value), connect, send)
 
 
-def cell_sink(batch: DataFrame, client_factory, version: str | None = None) -> None:
-    """Put ``(row_key, family:qualifier) = value`` cells, batched per partition."""
+def cell_sink(batch: DataFrame, table: str, connect: Callable[[], object]) -> None:
+    """Put ``row_key, family, qualifier, value`` cells, through a HappyBase connection."""
 
-    def write(pipe, r):
-        column = f"{r['family']}:{r['qualifier']}"
-        if version:
-            pipe.put(r["row_key"], column, r["value"], r[version])
-        else:
-            pipe.put(r["row_key"], column, r["value"])
+    def send(client, rows: list[Row]) -> None:
+        cells = client.table(table).batch()
+        for row_key, family, qualifier, value in rows:
+            cells.put(row_key.encode(), {f"{family}:{qualifier}".encode(): value.encode()})
+        cells.send()
 
-    cols = ["row_key", "family", "qualifier", "value"] + ([version] if version else [])
-    foreach_partition(batch.select(*cols), client_factory, write)
+    _write(batch.select("row_key", "family", "qualifier", "value"), connect, send)
 
 
-def redis_factory(host: str, port: int = 6379, db: int = 0, password: str | None = None):
-    """Client factory for a Redis server (needs the ``redis`` package)."""
+def redis_connection(host: str, port: int = 6379, db: int = 0, password: str | None = None) -> Callable[[], object]:
+    """Opens clients of a Redis server (needs the ``redis`` package)."""
+
+    def connect():
+        import redis
 
-    def make():
-        try:
-            import redis
-        except ImportError as exc:
-            raise RuntimeError("the redis package is not installed") from exc
         return redis.Redis(host=host, port=port, db=db, password=password)
 
-    return make
+    return connect

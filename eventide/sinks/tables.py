@@ -23,6 +23,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
     )
 
 
+def ddl(df: DataFrame) -> str:
+    """The columns of ``df`` as a schema string."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+
+
 class KeyedTable:
     """A table with one current row per key, updated by upserts.
 
@@ -40,7 +45,13 @@ class KeyedTable:
     def upsert(self, df: DataFrame, batch_id: int) -> None:
         overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.path, ["batch_id"])
 
+    def batch(self, spark: SparkSession, batch_id: int, schema: str) -> DataFrame:
+        """The rows that one batch wrote."""
+        rows = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(self.path)
+        return rows.where(F.col("batch_id") == batch_id).drop("batch_id")
+
     def current(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        """The current row of every key; a table that may be empty needs ``schema``."""
         reader = spark.read
         if schema:
             reader = reader.schema(schema + ", batch_id BIGINT")
