@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from eventide.operators import ordered
 
 BROADCAST_MAX_ROWS = 2_000_000
-DAY_US = 86_400_000_000
 
 
 def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -99,10 +98,8 @@ def asof_lookup(
         u = u.withColumn(c, F.lit(None).cast(facts.schema[c].dataType))
     merged = f.unionByName(u.select(*f.columns))
     merged = merged.withColumn("_ev_is_fact", F.col("_ev_upd").isNull())
-    if width is None:
-        width = ordered.bucket_width(merged, "_ev_t", rows_per_bucket=DAY_US)
     found = ordered.keyed_last_value(
-        merged, ["_ev_key"], ["_ev_t", "_ev_kind", "_ev_ord"], "_ev_upd", "_ev_found", width=width
+        merged, ["_ev_key"], ["_ev_t", "_ev_kind", "_ev_ord"], "_ev_upd", "_ev_found", width=width or ordered.HOUR_US
     )
     found = found.where(F.col("_ev_is_fact"))
     result = F.when(F.col("_ev_found").isNotNull(), F.col("_ev_found.v")).otherwise(F.lit(default))

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 MAX_BUCKETS = 1 << 16
 ROWS_PER_BUCKET = 1 << 20
+#: Width for keyed values in order of a time in microseconds.
+HOUR_US = 3_600_000_000
 BUCKET = "_ev_bucket"
 
 

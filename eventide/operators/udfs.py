@@ -56,12 +56,13 @@ def cached_file_lookup(
 ) -> DataFrame:
     """Look ``key`` up in a dimension file distributed to every executor.
 
-    The dimension (one row per key; duplicate keys: the last row read wins)
-    is written once to a file in the shared folder, registered with
-    ``addFile``, and loaded once per task into a dictionary.  A dimension
-    larger than ``max_rows`` is joined by shuffle instead.
+    The dimension (of a repeated key, the greatest value counts) is written
+    once to a file in the shared folder, registered with ``addFile``, and
+    loaded once per task into a dictionary.  A dimension larger than
+    ``max_rows`` would not fit there and is joined by shuffle, with equal rows.
     """
     spark = facts.sparkSession
+    dim = dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(value).alias(value))
     if dim.limit(max_rows + 1).count() > max_rows:
         return joins.lookup(facts, dim, F.col(key), key, value, out, default)
     folder = new_run_dir(spark, "cached_file")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import java_trim
+from eventide.operators import ordered
 from eventide.sources.tables import load
 
 
@@ -21,6 +22,11 @@ def distinct_passes(spark: SparkSession, data_dir: str, keep: Column | None = No
     return (passes if keep is None else passes.where(keep)).dropDuplicates(["seq"])
 
 
+def seq_width(spark: SparkSession, data_dir: str, table: str) -> int:
+    """Width of the ranges that split ``seq``, found from that column of the stored table alone."""
+    return ordered.bucket_width(load(spark, data_dir, table), "seq")
+
+
 def trimmed_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call records without white space around text fields, as the line parser does."""
     calls = load(spark, data_dir, "station_calls")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventide.functions.text import java_split, parse_java_long
 from eventide.functions.time import epoch_millis
 from eventide.operators import watermarks as wmk
-from eventide.plans.common import distinct_passes
+from eventide.plans.common import distinct_passes, seq_width
 from eventide.sources.tables import load
 
 
@@ -44,7 +44,7 @@ def _window_word_counts(kept: DataFrame) -> DataFrame:
 def event_time_word_count(spark: SparkSession, data_dir: str, width: int | None = None) -> DataFrame:
     """3-second event-time word counts with an ascending watermark."""
     d = parse_stamped(load(spark, data_dir, "stamped_lines"))
-    d = wmk.ascending_watermark(d, "ts_ms", "seq", width=width)
+    d = wmk.ascending_watermark(d, "ts_ms", "seq", width=width or seq_width(spark, data_dir, "stamped_lines"))
     d = wmk.event_window(d, "ts_ms", 3000)
     return _window_word_counts(d.where(wmk.on_time()))
 
@@ -71,7 +71,7 @@ FROM t GROUP BY ws, word
 def bounded_watermark_word_count(spark: SparkSession, data_dir: str, width: int | None = None) -> DataFrame:
     """10-second event-time word counts, watermark 3 s behind the largest time."""
     d = parse_stamped(load(spark, data_dir, "stamped_lines"))
-    d = wmk.bounded_watermark(d, "ts_ms", "seq", 3000, width=width)
+    d = wmk.bounded_watermark(d, "ts_ms", "seq", 3000, width=width or seq_width(spark, data_dir, "stamped_lines"))
     d = wmk.event_window(d, "ts_ms", 10000)
     return _window_word_counts(d.where(wmk.on_time()))
 
@@ -87,6 +87,7 @@ FROM t GROUP BY ws, word
 
 def _lateness(spark: SparkSession, data_dir: str, width: int | None):
     d = parse_stamped(load(spark, data_dir, "stamped_lines")).select("seq", "ts_ms", "ts", "payload")
+    width = width or seq_width(spark, data_dir, "stamped_lines")
     return wmk.allowed_lateness(d, "ts_ms", "seq", 5000, 2000, 3000, width=width)
 
 
@@ -136,6 +137,7 @@ def window_apply_monitor_count(spark: SparkSession, data_dir: str, width: int |
     by a window function that sees every row of the window."""
     from eventide.operators.windows import window_apply
 
+    width = width or seq_width(spark, data_dir, "car_passes")
     d = wmk.bounded_watermark(_monitor_passes(spark, data_dir), "ts_ms", "seq", 3000, width=width)
     d = wmk.event_window(d, "ts_ms", 10000).where(wmk.on_time())
     d = d.withColumn("ts", F.timestamp_millis("ts_ms"))
@@ -174,7 +176,8 @@ def punctuated_watermark_monitor_count(spark: SparkSession, data_dir: str, width
     """10-second counts per monitor; only marker-monitor passes move the
     watermark, to the largest time of all passes so far minus 3 s."""
     d = wmk.punctuated_watermark(
-        _monitor_passes(spark, data_dir), "ts_ms", "seq", F.col("monitor_id") == "0001", 3000, width=width
+        _monitor_passes(spark, data_dir), "ts_ms", "seq", F.col("monitor_id") == "0001", 3000,
+        width=width or seq_width(spark, data_dir, "car_passes"),
     )
     d = wmk.event_window(d, "ts_ms", 10000).where(wmk.on_time())
     return d.groupBy("window_start", "window_end", "monitor_id").agg(F.count(F.lit(1)).alias("flow"))
@@ -194,7 +197,8 @@ def marker_watermark_window(spark: SparkSession, data_dir: str, width: int | Non
     """5-second windows per monitor joining the keys and summing the times;
     the watermark comes from marker-monitor passes only."""
     d = wmk.marker_watermark(
-        _monitor_passes(spark, data_dir), "ts_ms", "seq", F.col("monitor_id") == "0001", 3000, width=width
+        _monitor_passes(spark, data_dir), "ts_ms", "seq", F.col("monitor_id") == "0001", 3000,
+        width=width or seq_width(spark, data_dir, "car_passes"),
     )
     d = wmk.event_window(d, "ts_ms", 5000).where(wmk.on_time())
     g = d.groupBy("window_start", "window_end", "monitor_id").agg(

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.operators import ordered
 from eventide.plans import camera
 from eventide.plans.words import word_tokens
 from eventide.session import new_run_dir
@@ -22,6 +23,8 @@ from eventide.streaming.runner import run_to_end
 
 #: Opens a connection to a database or store, once in every task.
 Connect = Callable[[], object]
+#: A ``seq`` before that of any line.
+BEFORE_ALL = -(1 << 62)
 
 
 def monitor_totals_stream(passes: DataFrame, replay_horizon: str | None = None) -> DataFrame:
@@ -274,17 +277,29 @@ def running_word_count_stream(lines: DataFrame) -> DataFrame:
 def running_word_count(spark: SparkSession, data_dir: str, files_per_batch: int | None = None, run_dir: str | None = None) -> DataFrame:
     """Running word count read as an unbounded stream, one row per token.
 
-    The stream's rows are appended to a table keyed by (seq, position) with
-    per-batch partitions, so a retried batch replaces its own rows.
+    A micro-batch numbers its tokens by (seq, position); the totals of the
+    batches before it enter as one earlier row per word, so a frequent word is
+    split over many tasks.  Both tables are written by batch, and a retried
+    batch replaces its own rows.
     """
-    from eventide.streaming.runner import use_rocksdb_state
-
-    use_rocksdb_state(spark)
     run = run_dir or new_run_dir(spark, "running_word_count")
-    out = running_word_count_stream(stream(spark, data_dir, "word_lines", files_per_batch))
-    table = tables.KeyedTable(f"{run}/table", ["seq", "position"])
-    run_to_end(out.writeStream.outputMode("append").foreachBatch(lambda b, i: table.upsert(b, i)), f"{run}/checkpoint")
-    return table.current(spark, tables.ddl(out)).select("seq", "position", "word", "count")
+    counted = tables.KeyedTable(f"{run}/table", ["seq", "position"])
+    totals = tables.KeyedTable(f"{run}/totals", ["word"])
+    columns, total = "seq BIGINT, position INT, word STRING, count BIGINT", "word STRING, total BIGINT"
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        tokens = word_tokens(batch).select("seq", F.col("position").cast("int").alias("position"), "word")
+        tokens = tokens.withColumn("total", F.lit(None).cast("bigint"))
+        if batch_id:
+            known = totals.current(batch.sparkSession, total, before=batch_id)
+            tokens = tokens.unionByName(known.withColumns({"seq": F.lit(BEFORE_ALL), "position": F.lit(-1)}))
+        numbered = ordered.keyed_running_sum(tokens, ["word"], ["seq", "position"], {"count": F.coalesce("total", F.lit(1))})
+        counted.upsert(numbered.where("position >= 0").select("seq", "position", "word", "count"), batch_id)
+        new = counted.batch(batch.sparkSession, batch_id, columns)
+        totals.upsert(new.groupBy("word").agg(F.max("count").alias("total")), batch_id)
+
+    run_to_end(stream(spark, data_dir, "word_lines", files_per_batch).writeStream.foreachBatch(count), f"{run}/checkpoint")
+    return spark.read.schema(f"{columns}, batch_id BIGINT").parquet(counted.path).drop("batch_id")
 
 
 def overspeed_alert_stream(passes: DataFrame, delay_ms: int = 2000) -> DataFrame:

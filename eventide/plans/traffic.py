@@ -309,9 +309,7 @@ def segment_travel_times(spark: SparkSession, data_dir: str, width: int | None =
         F.unix_micros("event_time").alias("t_us"),
         F.struct(F.col("monitor_id").alias("m"), F.unix_micros("event_time").alias("t")).alias("here"),
     )
-    if width is None:
-        width = ordered.bucket_width(p, "t_us", rows_per_bucket=3600 * 1_000_000 * 24)
-    p = ordered.keyed_previous(p, ["car_id"], ["t_us", "seq"], "here", "prev", width=width)
+    p = ordered.keyed_previous(p, ["car_id"], ["t_us", "seq"], "here", "prev", width=width or ordered.HOUR_US)
     moves = p.where(F.col("prev").isNotNull() & (F.col("prev.m") != F.col("here.m")))
     return moves.groupBy(F.col("prev.m").alias("from_monitor"), F.col("here.m").alias("to_monitor")).agg(
         F.count(F.lit(1)).alias("transitions"),
@@ -335,7 +333,7 @@ GROUP BY ALL
 def monitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time traffic sessions per monitor, closed by 10 s without a pass."""
     p = distinct_passes(spark, data_dir, F.col("monitor_id").isNotNull())
-    return windows.session_count(p, ["monitor_id"], "event_time", "10 seconds")
+    return windows.session_count(p, ["monitor_id"], "event_time", 10)
 
 
 MONITOR_SESSIONS_SQL = """

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.text import java_split, parse_java_long
 from eventide.operators import aggregates, count_windows, rows, windows
+from eventide.plans.common import seq_width
 from eventide.sources.tables import load
 
 
@@ -152,6 +153,7 @@ SELECT word, n, least(n, 10) AS count FROM r WHERE n % 2 = 0
 def count_window_all_concat(spark: SparkSession, data_dir: str, width: int | None = None) -> DataFrame:
     """Consecutive groups of five tokens overall, joined with commas."""
     t = _tokens(spark, data_dir).select("seq", "position", "word")
+    width = width or seq_width(spark, data_dir, "word_lines")
     return count_windows.count_tumbling_all(t, ["seq", "position"], "word", 5, width=width)
 
 
@@ -166,6 +168,7 @@ SELECT window_no::BIGINT AS window_no, words, count FROM g WHERE count = 5
 def count_window_all_max_word(spark: SparkSession, data_dir: str, width: int | None = None) -> DataFrame:
     """At every 2nd token overall, the greatest of the last five tokens."""
     t = _tokens(spark, data_dir).select("seq", "position", "word")
+    width = width or seq_width(spark, data_dir, "word_lines")
     return count_windows.count_sliding_all_max(t, ["seq", "position"], "word", 5, 2, width=width)
 
 

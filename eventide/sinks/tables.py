@@ -50,12 +50,17 @@ class KeyedTable:
         rows = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(self.path)
         return rows.where(F.col("batch_id") == batch_id).drop("batch_id")
 
-    def current(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        """The current row of every key; a table that may be empty needs ``schema``."""
+    def current(self, spark: SparkSession, schema: str | None = None, before: int | None = None) -> DataFrame:
+        """The current row of every key; a table that may be empty needs ``schema``.
+
+        ``before`` leaves out that batch and later ones.
+        """
         reader = spark.read
         if schema:
             reader = reader.schema(schema + ", batch_id BIGINT")
         rows = reader.parquet(self.path)
+        if before is not None:
+            rows = rows.where(F.col("batch_id") < before)
         values = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
         order = F.struct("batch_id", F.col(self.order)) if self.order else F.col("batch_id")
         g = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), order).alias("_ev_v"))

@@ -112,3 +112,16 @@ def test_sliding_windows_when_slide_does_not_divide_size(spark):
 )
 def test_monitor_table_jobs(spark, odd, job, sql):
     assert_same(job(spark, odd), sql, odd)
+
+
+def test_sessions_of_a_busy_monitor_continue_across_hours(spark):
+    """Made-up passes: one monitor is seen every 10 s for five hours, then after a break."""
+    from pyspark.sql import functions as F
+
+    from eventide.operators import windows
+
+    busy = spark.range(1800).select(F.lit("a").alias("m"), F.timestamp_seconds(F.col("id") * 10).alias("t"))
+    later = spark.range(1).select(F.lit("a").alias("m"), F.timestamp_seconds(F.lit(18001)).alias("t"))
+    rows = windows.session_count(busy.union(later).union(later), ["m"], "t", 10)
+    got = rows.select(F.unix_seconds("session_start"), F.unix_seconds("session_end"), "flow").collect()
+    assert sorted(map(tuple, got)) == [(0, 18000, 1800), (18001, 18011, 2)]
