@@ -74,9 +74,46 @@ def repeated_within(
     )
 
 
+def preceded_by(
+    df: DataFrame, key: str, ts: str, seq: str, before: Column, after: Column, times: int, within: int
+) -> DataFrame:
+    """Each ``after`` row of a key with ``times`` or more ``before`` rows less than ``within`` earlier.
+
+    Rows are ordered by ``(ts, seq)``.  Adds ``times``, the number of those
+    ``before`` rows, and ``first_time``, the time of the first.  A key's rows are
+    split by hour; a ``before`` row near the end of an hour also counts in the next.
+    """
+    span = max(within, 3_600_000)
+    own = F.floor(F.col(ts) / span)
+    reach = F.floor((F.col(ts) + within - 1) / span)
+    rows = df.where(before | after).withColumns({"_ev_before": before, "_ev_own": own})
+    rows = rows.withColumn("_ev_part", F.explode(F.when(before, F.array_distinct(F.array(own, reach))).otherwise(F.array(own))))
+    earlier = Window.partitionBy(key, "_ev_part").orderBy(ts).rangeBetween(1 - within, -1)
+    same_time = Window.partitionBy(key, "_ev_part", ts).orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumns({
+        "_ev_tied": F.count_if("_ev_before").over(same_time),
+        "times": F.count_if("_ev_before").over(earlier),
+        "first_time": F.min(F.when(F.col("_ev_before"), F.col(ts))).over(earlier),
+    })
+    rows = rows.where(~F.col("_ev_before")).withColumns({
+        "times": F.col("times") + F.col("_ev_tied"),
+        "first_time": F.coalesce("first_time", F.when(F.col("_ev_tied") > 0, F.col(ts))),
+    })
+    return rows.where(F.col("times") >= times).select(*df.columns, "times", "first_time")
+
+
 _OUTCOME = "struct<msg:string,create_time:bigint,pay_time:bigint>"
 
 
+def _pieces(ev: DataFrame, timeout: int, *cols: str) -> DataFrame:
+    """Rows of each key as sorted arrays ``_ev_e``, cut where two are ``timeout`` or more apart."""
+    w = Window.partitionBy("_ev_key").orderBy("t", "k")
+    gap = F.col("t") - F.lag("t").over(w)
+    ev = ev.withColumn("_ev_cut", F.when(gap >= timeout, 1).otherwise(0))
+    ev = ev.withColumn("_ev_piece", F.sum("_ev_cut").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return ev.groupBy("_ev_key", "_ev_piece").agg(F.sort_array(F.collect_list(F.struct(*cols))).alias("_ev_e"))
+
+
 def followed_or_timeout(
     df: DataFrame,
     key: str,
@@ -103,11 +140,7 @@ def followed_or_timeout(
         F.col(ts).cast("bigint").alias("t"),
         F.when(start, 0).when(end, 1).alias("k"),
     ).where(F.col("k").isNotNull())
-    w = Window.partitionBy("_ev_key").orderBy("t", "k")
-    gap = F.col("t") - F.lag("t").over(w)
-    ev = ev.withColumn("_ev_cut", F.when(gap >= timeout, 1).otherwise(0))
-    ev = ev.withColumn("_ev_piece", F.sum("_ev_cut").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    pieces = ev.groupBy("_ev_key", "_ev_piece").agg(F.sort_array(F.collect_list(F.struct("t", "k"))).alias("_ev_e"))
+    pieces = _pieces(ev, timeout, "t", "k")
 
     init = F.struct(
         F.lit(False).alias("open"),
@@ -140,3 +173,42 @@ def followed_or_timeout(
         F.col("o.create_time").alias("create_time"),
         F.col("o.pay_time").alias("pay_time"),
     )
+
+
+def unmatched_ends(df: DataFrame, key: str, ts: str, tie: str, start: Column, end: Column, timeout: int) -> DataFrame:
+    """The ends that close nothing under the rules of ``followed_or_timeout``.
+
+    Ends of one key and time go by ``tie``.  Adds ``last``: how the key's last
+    opening before the row ended, ``paid`` or ``timeout``, or null if there was
+    none.  An opening never outlasts its piece, so only ``last`` passes from one
+    piece of a key to the next.
+    """
+    ev = df.select(
+        F.col(key).alias("_ev_key"), F.col(ts).cast("bigint").alias("t"), F.when(start, 0).when(end, 1).alias("k"), F.col(tie).alias("tie")
+    ).where(F.col("k").isNotNull())
+    unmatched = f"struct<tie:{df.schema[tie].dataType.simpleString()},t:bigint,last:string>"
+    init = F.struct(
+        F.lit(None).cast("bigint").alias("open"), F.lit(None).cast("string").alias("last"), F.array().cast(f"array<{unmatched}>").alias("out")
+    )
+
+    def step(acc: Column, e: Column) -> Column:
+        expired = acc["open"] + timeout <= e["t"]
+        opened = F.when(~expired, acc["open"])
+        last = F.when(expired, "timeout").otherwise(acc["last"])
+        starts = e["k"] == 0
+        nothing = ~starts & opened.isNull()
+        return F.struct(
+            F.when(starts, F.coalesce(opened, e["t"])).alias("open"),
+            F.when(~starts & opened.isNotNull(), "paid").otherwise(last).alias("last"),
+            F.when(nothing, F.array_append(acc["out"], F.struct(e["tie"].alias("tie"), e["t"].alias("t"), last.alias("last"))))
+            .otherwise(acc["out"]).alias("out"),
+        )
+
+    folded = _pieces(ev, timeout, "t", "k", "tie").withColumn("_ev_f", F.aggregate("_ev_e", init, step))
+    ended = F.when(F.col("_ev_f.open").isNotNull(), "timeout").otherwise(F.col("_ev_f.last"))
+    earlier = Window.partitionBy("_ev_key").orderBy("_ev_piece").rowsBetween(Window.unboundedPreceding, -1)
+    folded = folded.select("_ev_key", F.last(ended, ignorenulls=True).over(earlier).alias("_ev_carry"), F.col("_ev_f.out").alias("_ev_out"))
+    rows = folded.select("_ev_key", "_ev_carry", F.explode("_ev_out").alias("o"))
+    return rows.select(
+        F.col("_ev_key").alias(key), F.col("o.tie").alias(tie), F.col("o.t").alias(ts), F.coalesce("o.last", "_ev_carry").alias("last")
+    )

@@ -84,3 +84,38 @@ def order_payment_latency(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("msg") == "timeout").alias("timed_out"),
         F.avg(F.when(paid, F.col("pay_time") - F.col("create_time"))).alias("avg_pay_seconds"),
     )
+
+
+def account_takeover_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful logins within 10 seconds after 3 or more failed ones of the user.
+
+    A password has probably been guessed.  Events count at their own time,
+    however late they arrive.
+    """
+    logins = load(spark, data_dir, "login_events").where("username IS NOT NULL AND login_type IN ('fail', 'success')")
+    found = patterns.preceded_by(
+        logins, "username", "login_time", "id", F.col("login_type") == "fail", F.col("login_type") == "success", 3, 10_000
+    )
+    return found.select("id", "username", "login_time", F.col("times").alias("failures"), F.col("first_time").alias("first_failure"))
+
+
+ACCOUNT_TAKEOVER_SUSPECTS_SQL = """
+SELECT s.id, s.username, s.login_time, count(*) AS failures, min(f.login_time) AS first_failure
+FROM login_events s JOIN login_events f ON f.username = s.username AND f.login_type = 'fail'
+ AND (f.login_time, f.id) < (s.login_time, s.id) AND s.login_time - f.login_time < 10000
+WHERE s.login_type = 'success' GROUP BY ALL HAVING count(*) >= 3
+"""
+
+
+def payments_to_refund(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments that settle no order, with the reason.
+
+    ``late``: the last order had timed out; ``double``: it was paid already;
+    ``no order``: none was ever opened.
+    """
+    orders = load(spark, data_dir, "order_log").where("status IN ('create', 'pay')").distinct()
+    left = patterns.unmatched_ends(
+        orders, "oid", "action_time", "pay_id", F.col("status") == "create", F.col("status") == "pay", 900
+    )
+    reason = F.when(F.col("last") == "timeout", "late").when(F.col("last") == "paid", "double").otherwise("no order")
+    return left.select("oid", "pay_id", F.col("action_time").alias("pay_time"), reason.alias("reason"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.text import parse_java_long
@@ -260,3 +260,34 @@ OWNER_TABLE_UPSERT_SQL = """
 SELECT car_id, arg_max_null(name, snapshot_time) AS name, max(snapshot_time) AT TIME ZONE 'UTC' AS updated_at
 FROM car_owners GROUP BY car_id
 """
+
+
+def owner_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owners of each car with the time from and up to which they held it.
+
+    A period covers successive snapshots of the register with the car under one
+    name.  ``valid_to`` is the first snapshot without it, null if there is none.
+    """
+    owners = load(spark, data_dir, "car_owners").dropDuplicates(["car_id", "snapshot_time"])
+    snapshots = load(spark, data_dir, "car_owners").select("snapshot_time").distinct()
+    following = F.lead("snapshot_time").over(Window.orderBy("snapshot_time")).alias("next_time")
+    owners = owners.join(joins.sized_broadcast(snapshots.select("snapshot_time", following)), "snapshot_time")
+    by_time = Window.partitionBy("car_id").orderBy("snapshot_time")
+    goes_on = (F.lag("next_time").over(by_time) == F.col("snapshot_time")) & F.lag("name").over(by_time).eqNullSafe(F.col("name"))
+    owners = owners.withColumn("new", F.when(goes_on, 0).otherwise(1))
+    owners = owners.withColumn("period", F.sum("new").over(by_time))
+    return owners.groupBy("car_id", "period").agg(
+        F.first("name").alias("name"),
+        F.min("snapshot_time").alias("valid_from"),
+        F.max_by("next_time", "snapshot_time").alias("valid_to"),
+    ).drop("period")
+
+
+OWNER_HISTORY_SQL = """
+WITH s AS (SELECT t, row_number() OVER (ORDER BY t) AS n FROM (SELECT DISTINCT snapshot_time AS t FROM car_owners)),
+o AS (SELECT DISTINCT car_id, name, n FROM car_owners JOIN s ON t = snapshot_time),
+r AS (SELECT *, n - row_number() OVER (PARTITION BY car_id, name ORDER BY n) AS run FROM o),
+p AS (SELECT car_id, name, min(n) AS a, max(n) AS b FROM r GROUP BY car_id, name, run)
+SELECT car_id, name, f.t AT TIME ZONE 'UTC' AS valid_from, u.t AT TIME ZONE 'UTC' AS valid_to
+FROM p JOIN s f ON f.n = a LEFT JOIN s u ON u.n = b + 1
+"""

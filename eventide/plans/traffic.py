@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventide.functions.time import epoch_millis, utc_day, utc_hour_start, utc_minute_key
 from eventide.operators import ordered, rows, windows
 from eventide.plans.common import distinct_passes
+from eventide.session import cut_lineage
 from eventide.sources.tables import load
 
 
@@ -459,3 +460,72 @@ SELECT p.monitor_id, p.hour_start, p.seq, p.speed, s.mean_speed, s.stddev_speed
 FROM p JOIN s USING (monitor_id, hour_start)
 WHERE abs(p.speed - s.mean_speed) > 3 * s.stddev_speed
 """
+
+
+def monitor_daily_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed percentiles per monitor, day of week (1 is Monday) and hour.
+
+    Rows are counted per speed first, so the percentiles are found among few
+    rows however many cars passed.
+    """
+    p = distinct_passes(spark, data_dir, F.col("monitor_id").isNotNull() & F.col("speed").isNotNull())
+    group = ["monitor_id", "day_of_week", "hour"]
+    hour = F.pmod(F.floor(F.unix_micros("event_time") / ordered.HOUR_US), F.lit(24)).cast("int")
+    speeds = p.groupBy(
+        "monitor_id", (F.weekday(utc_day("event_time")) + 1).alias("day_of_week"), hour.alias("hour"), "speed"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    speeds = speeds.withColumns({
+        "upto": F.sum("n").over(Window.partitionBy(*group).orderBy("speed")),
+        "passes": F.sum("n").over(Window.partitionBy(*group)),
+    })
+    percentiles = [F.min(F.when(F.col("upto") * 100 >= F.col("passes") * k, F.col("speed"))).alias(f"p{k}") for k in (15, 50, 85)]
+    found = speeds.groupBy(*group).agg(F.sum("n").alias("passes"), *percentiles)
+    return found.select(*group, (F.col("day_of_week") > 5).alias("weekend"), "passes", "p15", "p50", "p85")
+
+
+MONITOR_DAILY_SPEED_PROFILE_SQL = """
+WITH p AS (SELECT DISTINCT ON (seq) monitor_id, speed, event_time AT TIME ZONE 'UTC' AS t FROM car_passes),
+r AS (SELECT monitor_id, isodow(t)::INT AS day_of_week, hour(t)::INT AS hour, speed,
+             row_number() OVER g AS k, count(*) OVER (PARTITION BY monitor_id, isodow(t), hour(t)) AS n
+      FROM p WHERE monitor_id IS NOT NULL AND speed IS NOT NULL
+      WINDOW g AS (PARTITION BY monitor_id, isodow(t), hour(t) ORDER BY speed))
+SELECT monitor_id, day_of_week, hour, day_of_week > 5 AS weekend, count(*) AS passes,
+       min(speed) FILTER (100 * k >= 15 * n) AS p15, min(speed) FILTER (100 * k >= 50 * n) AS p50,
+       min(speed) FILTER (100 * k >= 85 * n) AS p85
+FROM r GROUP BY ALL
+"""
+
+
+def monitor_flow_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected passes per monitor and hour of the latest day, next to those that came.
+
+    The days before are counted per monitor and hour of day.  Single counts are
+    noisy, so they are drawn towards what the monitor's daily traffic and the
+    hour's share of all traffic suggest: the mean of a Gamma prior after Poisson
+    counts, whose strength comes from how far all counts lie from that.
+    """
+    p = distinct_passes(spark, data_dir, F.col("monitor_id").isNotNull())
+    hour = F.floor(F.unix_micros("event_time") / ordered.HOUR_US)
+    hours = cut_lineage(p.groupBy("monitor_id", hour.alias("h")).agg(F.count(F.lit(1)).alias("n")))
+    first, last = hours.agg(F.floor(F.min("h") / 24), F.floor(F.max("h") / 24)).first()
+    days, test = (last - first, last * 24) if last is not None else (0, 0)
+    past = F.coalesce(F.sum(F.when(F.col("h") < test, F.col("n"))), F.lit(0)).alias("past")
+    actual = F.coalesce(F.sum(F.when(F.col("h") >= test, F.col("n"))), F.lit(0)).alias("actual")
+    counts = hours.groupBy("monitor_id", F.pmod("h", F.lit(24)).alias("hour")).agg(past, actual)
+    monitors = hours.where(F.col("h") < test).groupBy("monitor_id").agg(F.sum("n").alias("monitor_past"))
+    grid = monitors.withColumn("hour", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(23).cast("bigint"))))
+    shares = counts.groupBy("hour").agg(F.sum("past").alias("hour_past"))
+    shares = shares.withColumn("share", F.col("hour_past") / F.sum("hour_past").over(Window.partitionBy()))
+    grid = grid.join(counts, ["monitor_id", "hour"], "left").join(F.broadcast(shares.select("hour", "share")), "hour", "left")
+    grid = grid.fillna(0, ["past", "actual", "share"]).withColumn("usual", F.col("monitor_past") * F.col("share"))
+    usual, past = F.col("usual"), F.col("past")
+    square, excess = grid.agg(F.sum(usual * usual), F.sum((past - usual) * (past - usual) - usual)).first()
+    # The prior counts as many passes as this; without excess spread, only the usual number counts.
+    strength = square / excess if excess and excess > 0 else None
+    expected = usual if strength is None else F.when(usual > 0, usual * (past + strength) / (usual + strength)).otherwise(0.0)
+    return grid.select(
+        "monitor_id",
+        F.timestamp_seconds((F.col("hour") + test) * 3600).alias("hour_start"),
+        (expected / max(days, 1)).alias("forecast"),
+        "actual",
+    )

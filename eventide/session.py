@@ -47,10 +47,12 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared checkpoint folder.
+    """Write ``df`` to the shared folder and return a read of it.
 
-    Used after iterative steps so a lost executor recomputes from the
-    checkpoint rather than replaying the whole loop.
+    Used after iterative steps, so a lost executor reads again instead of
+    replaying the whole loop.  Unlike after ``checkpoint()``, Spark plans the next
+    step with the true size of the table.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{new_run_dir(df.sparkSession, 'steps')}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

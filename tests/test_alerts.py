@@ -108,3 +108,61 @@ def test_order_payment_latency(spark, odd):
             assert r.avg_pay_seconds == pytest.approx(total / paid)
         else:
             assert r.avg_pay_seconds is None
+
+
+def test_account_takeover_suspects_sql(spark, odd):
+    assert_same(alerts.account_takeover_suspects(spark, odd), alerts.ACCOUNT_TAKEOVER_SUSPECTS_SQL, odd)
+
+
+def test_preceded_by_ties_and_hour_edges(spark):
+    """A tie goes by id, a row exactly 10 s earlier is too early, and an hour's end is no border."""
+    hour = 3_600_000
+    rows = [
+        (1, "u", "f", hour - 5), (2, "u", "f", hour - 4), (3, "u", "f", hour + 1), (4, "u", "s", hour + 1), (5, "u", "f", hour + 1),
+        (6, "u", "s", hour + 9_995), (7, "v", "f", 0), (8, "v", "f", 0), (9, "v", "f", 0), (10, "v", "s", 0),
+    ]
+    df = spark.createDataFrame(rows, "id bigint, who string, kind string, t bigint")
+    is_before, is_after = F.col("kind") == "f", F.col("kind") == "s"
+    got = patterns.preceded_by(df, "who", "t", "id", is_before, is_after, 3, 10_000).collect()
+    assert sorted((r.id, r.times, r.first_time) for r in got) == [(4, 3, hour - 5), (6, 3, hour - 4), (10, 3, 0)]
+
+
+def refunds(rows):
+    """Sequential model of the payments that settle nothing."""
+    by_key = defaultdict(list)
+    for oid, status, pay_id, t in set(rows):
+        if status in ("create", "pay"):
+            by_key[oid].append((t, status == "pay", pay_id))
+    out = []
+    for oid, events in by_key.items():
+        opened, last = None, "no order"
+        for t, pays, pay_id in sorted(events):
+            if opened is not None and opened + 900 <= t:
+                opened, last = None, "late"
+            if not pays:
+                opened = t if opened is None else opened
+            elif opened is None:
+                out.append((oid, pay_id, t, last))
+            else:
+                opened, last = None, "double"
+    return sorted(out)
+
+
+@pytest.mark.parametrize("table", ["sf0.01", "odd"])
+def test_payments_to_refund(spark, data_root, table):
+    folder = f"{data_root}/{table}"
+    log = spark.read.parquet(f"{folder}/order_log.parquet").select("oid", "status", "pay_id", "action_time").distinct()
+    got = sorted(tuple(r) for r in alerts.payments_to_refund(spark, folder).collect())
+    assert got == refunds([tuple(r) for r in log.collect()])
+    paid = alerts.order_payment_timeout(spark, folder).where("msg = 'paid'").count()
+    assert len(got) + paid == log.where("status = 'pay'").count()
+
+
+def test_payments_to_refund_reasons_across_gaps(spark, tmp_path):
+    """Made up: an order open at a long gap has timed out, and a paid one stays paid."""
+    rows = [("a", "create", "", 0), ("a", "pay", "p1", 5000), ("b", "create", "", 0), ("b", "pay", "p2", 10), ("b", "pay", "p3", 9000),
+            ("c", "pay", "p4", 0), ("c", "create", "", 0), ("c", "pay", "p5", 0), ("d", "pay", "p6", 1)]
+    df = spark.createDataFrame(rows, "oid string, status string, pay_id string, action_time bigint")
+    df.write.parquet(f"{tmp_path}/order_log.parquet")
+    got = sorted(tuple(r) for r in alerts.payments_to_refund(spark, str(tmp_path)).collect())
+    assert got == [("a", "p1", 5000, "late"), ("b", "p3", 9000, "double"), ("c", "p5", 0, "double"), ("d", "p6", 1, "no order")] == refunds(rows)

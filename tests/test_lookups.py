@@ -11,6 +11,7 @@ CASES = [
     (lookups.owner_connected_lookup, lookups.OWNER_CONNECTED_LOOKUP_SQL),
     (lookups.city_asof_lookup, lookups.CITY_ASOF_LOOKUP_SQL),
     (lookups.owner_overspeed_notice, lookups.OWNER_OVERSPEED_NOTICE_SQL),
+    (lookups.owner_history, lookups.OWNER_HISTORY_SQL),
     (lookups.car_cell_values, lookups.CAR_CELL_VALUES_SQL),
     (lookups.car_cell_qualifiers, lookups.CAR_CELL_QUALIFIERS_SQL),
 ]
@@ -27,3 +28,14 @@ def test_cached_lookup_twice_in_one_session(spark, odd):
     second = lookups.owner_lookup_cached(spark, odd).count()
     assert first == second
     assert spark.range(10).count() == 10
+
+
+def test_owner_history_gap_and_null_name(spark, tmp_path):
+    """A car missing from one snapshot starts anew; a null name equals a null name."""
+    rows = [(1, "a", "x"), (2, "a", "x"), (4, "a", "x"), (1, "b", None), (2, "b", None), (3, "b", "y"), (3, "c", "z"), (4, "c", "z")]
+    df = spark.createDataFrame(rows, "t bigint, car_id string, name string")
+    df.selectExpr("timestamp_seconds(t) AS snapshot_time", "car_id", "name").write.parquet(f"{tmp_path}/car_owners.parquet")
+    found = lookups.owner_history(spark, str(tmp_path)).selectExpr("car_id", "name", "unix_seconds(valid_from)", "unix_seconds(valid_to)")
+    assert {tuple(r) for r in found.collect()} == {
+        ("a", "x", 1, 3), ("a", "x", 4, None), ("b", None, 1, 3), ("b", "y", 3, 4), ("c", "z", 3, None)
+    }

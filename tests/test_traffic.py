@@ -17,6 +17,7 @@ CASES = [
     (traffic.car_daily_summary, traffic.CAR_DAILY_SUMMARY_SQL),
     (traffic.top_cars_per_day, traffic.TOP_CARS_PER_DAY_SQL),
     (traffic.segment_travel_times, traffic.SEGMENT_TRAVEL_TIMES_SQL),
+    (traffic.monitor_daily_speed_profile, traffic.MONITOR_DAILY_SPEED_PROFILE_SQL),
     (traffic.monitor_sessions, traffic.MONITOR_SESSIONS_SQL),
     (traffic.split_select_parity, traffic.SPLIT_SELECT_PARITY_SQL),
 ]
@@ -125,3 +126,22 @@ def test_sessions_of_a_busy_monitor_continue_across_hours(spark):
     rows = windows.session_count(busy.union(later).union(later), ["m"], "t", 10)
     got = rows.select(F.unix_seconds("session_start"), F.unix_seconds("session_end"), "flow").collect()
     assert sorted(map(tuple, got)) == [(0, 18000, 1800), (18001, 18011, 2)]
+
+
+@pytest.mark.parametrize("table", ["sf0.001", "sf0.01", "odd"])
+def test_monitor_flow_forecast_beats_hourly_mean(spark, data_root, table):
+    folder = f"{data_root}/{table}"
+    rows = {(r.monitor_id, r.hour_start): (r.forecast, r.actual) for r in traffic.monitor_flow_forecast(spark, folder).collect()}
+    _, naive = duckdb_rows(
+        """WITH p AS (SELECT DISTINCT ON (seq) monitor_id AS m, event_time AT TIME ZONE 'UTC' AS t FROM car_passes WHERE monitor_id IS NOT NULL),
+           d AS (SELECT min(t)::DATE AS a, max(t)::DATE AS b FROM p)
+           SELECT g.m, d.b + to_hours(h), count(p.t) FILTER (p.t < d.b) / (d.b - d.a), count(p.t) FILTER (p.t >= d.b)
+           FROM (SELECT DISTINCT m FROM p, d WHERE t < b) g CROSS JOIN range(24) r(h) CROSS JOIN d
+           LEFT JOIN p ON p.m = g.m AND hour(p.t) = h GROUP BY g.m, h, d.a, d.b""",
+        folder,
+    )
+    assert len(rows) == len(naive)
+    assert all(rows[m, t][1] == n for m, t, _, n in naive)
+    assert all(f >= 0 for f, _ in rows.values())
+    error = sum((rows[m, t][0] - n) ** 2 for m, t, _, n in naive)
+    assert error <= 0.95 * sum((mean - n) ** 2 for _, _, mean, n in naive)
