@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from eventide.operators import ordered
 
 BROADCAST_MAX_ROWS = 2_000_000
+#: Updates of one key that every fact of the key may look through.
+LONGEST_HISTORY = 1000
 
 
 def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -68,15 +70,53 @@ def asof_lookup(
     fact_id: str = "seq",
     width: int | None = None,
     update_key: str | None = None,
+    max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Each fact gets the value of the key's latest update before it.
 
     ``strictly_before`` means an update at the fact's instant is not yet
     seen; otherwise it is.  Among updates at the same instant the one last in
-    ``update_order`` wins.  Facts and updates are merged into one ordered
-    stream per key and split into time ranges, so a hot key spreads over tasks
-    and no fact is paired with more than its own answer.
+    ``update_order`` wins.
+
+    Up to ``max_rows`` updates, at most ``LONGEST_HISTORY`` a key, are broadcast
+    as one list per key, and facts stay where they are.  More are merged with the
+    facts into one ordered stream per key, split into time ranges, so a hot key
+    spreads over tasks and no fact is paired with more than its own answer.
     """
+    updates = updates.where(F.col(update_key or key).isNotNull())
+    sizes = updates.groupBy(update_key or key).count().agg(F.sum("count"), F.max("count")).first()
+    if (sizes[0] or 0) > max_rows or (sizes[1] or 0) > LONGEST_HISTORY:
+        return _asof_merged(
+            facts, updates, key, fact_time, update_time, value, out, default, update_order, strictly_before, fact_id, width, update_key
+        )
+    order = F.col(update_order) if update_order else F.lit(0)
+    update = F.struct(F.col(update_time).alias("t"), order.alias("o"), F.col(value).alias("v"))
+    history = updates.groupBy(F.col(update_key or key).alias("_ev_k")).agg(
+        F.sort_array(F.collect_list(update), asc=False).alias("_ev_updates")
+    )
+    j = facts.join(F.broadcast(history), F.col(key) == F.col("_ev_k"), "left")
+    now = F.col(fact_time)
+    seen = F.filter("_ev_updates", lambda u: u["t"] < now if strictly_before else u["t"] <= now)
+    j = j.withColumn("_ev_found", F.get(seen, F.lit(0)))
+    result = F.when(F.col("_ev_found").isNotNull(), F.col("_ev_found.v")).otherwise(F.lit(default))
+    return j.withColumn(out, result).select(*facts.columns, out)
+
+
+def _asof_merged(
+    facts: DataFrame,
+    updates: DataFrame,
+    key: str,
+    fact_time: str,
+    update_time: str,
+    value: str,
+    out: str,
+    default: str | None,
+    update_order: str | None,
+    strictly_before: bool,
+    fact_id: str,
+    width: int | None,
+    update_key: str | None,
+) -> DataFrame:
     fact_rank = 0 if strictly_before else 1
     upd_rank = 1 - fact_rank
     f = facts.select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import ordered
@@ -237,24 +237,22 @@ def camera_folder_watch(spark: SparkSession, data_dir: str, files_per_batch: int
 
 
 def rolling_line_files(spark: SparkSession, data_dir: str, files_per_batch: int | None = None, max_rows: int = 1_000_000) -> DataFrame:
-    """Lines written to hour-bucket folders; the files read back, with ``seq``.
+    """Lines written to a folder per hour, read back from the files alone.
 
-    The files hold the lines unchanged, so ``seq`` is recovered by pairing the
-    k-th copy of a line text in a bucket with the k-th input line of that
-    text in the bucket (copies of one text are interchangeable).
+    Lines end at a line feed only, so a text that holds one comes back as
+    several lines; all else in it, carriage returns included, stays.
     """
     run = new_run_dir(spark, "rolling_line_files")
     lines = stream(spark, data_dir, "word_lines", files_per_batch)
     writer = text.rolling_files(lines, "line", "received_at", max_rows).option("path", f"{run}/files")
     run_to_end(writer, f"{run}/checkpoint")
-    back = spark.read.text(f"{run}/files").withColumnRenamed("value", "line")
-    back = back.withColumn("_k", F.row_number().over(Window.partitionBy("bucket", "line").orderBy(F.lit(1))))
-    from eventide.functions.time import utc_format
-    from eventide.sources.tables import load
-
-    src = load(spark, data_dir, "word_lines").select("seq", "line", utc_format("received_at", "yyyy-MM-dd--HH").alias("bucket"))
-    src = src.withColumn("_k", F.row_number().over(Window.partitionBy("bucket", "line").orderBy("seq")))
-    return back.join(src, ["bucket", "line", "_k"]).select("bucket", "seq", "line")
+    return text.read_rolled(spark, f"{run}/files")
+
+
+ROLLING_LINE_FILES_SQL = """
+SELECT strftime(received_at AT TIME ZONE 'UTC', '%Y-%m-%d--%H') AS bucket, unnest(string_split(line, chr(10))) AS line
+FROM word_lines
+"""
 
 
 def running_word_count_stream(lines: DataFrame) -> DataFrame:

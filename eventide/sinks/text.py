@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import utc_format
@@ -29,7 +29,13 @@ def rolling_files(df: DataFrame, text: str, ts: str, max_rows: int = 1_000_000,
     lost or duplicated across restarts.
     """
     lines = df.select(F.col(text).alias("value"), utc_format(ts, pattern).alias("bucket"))
-    return lines.writeStream.format("text").partitionBy("bucket").option("maxRecordsPerFile", max_rows)
+    return lines.writeStream.format("text").partitionBy("bucket").option("lineSep", "\n").option("maxRecordsPerFile", max_rows)
+
+
+def read_rolled(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of ``rolling_files`` with the bucket of their folder."""
+    found = spark.read.schema("value STRING, bucket STRING").option("lineSep", "\n").text(path)
+    return found.select("bucket", F.col("value").alias("line"))
 
 
 def labelled_lines(df: DataFrame, label: str | None = None) -> DataFrame:

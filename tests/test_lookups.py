@@ -1,6 +1,9 @@
 import pytest
 
+from eventide.operators import joins
 from eventide.plans import lookups
+from eventide.plans.common import distinct_passes
+from eventide.sources.tables import load
 from tests.oracle import assert_same
 
 CASES = [
@@ -39,3 +42,18 @@ def test_owner_history_gap_and_null_name(spark, tmp_path):
     assert {tuple(r) for r in found.collect()} == {
         ("a", "x", 1, 3), ("a", "x", 4, None), ("b", None, 1, 3), ("b", "y", 3, 4), ("c", "z", 3, None)
     }
+
+
+def test_asof_lookup_same_with_and_without_broadcast(spark, odd):
+    passes = distinct_passes(spark, odd).select("seq", "area_id", "arrival_time")
+    updates = load(spark, odd, "city_updates")
+    small, large = (
+        joins.asof_lookup(
+            passes, updates, "area_id", "arrival_time", "update_time", "city", "city", "none",
+            update_order="seq", update_key="id", max_rows=rows,
+        )
+        for rows in (joins.BROADCAST_MAX_ROWS, 0)
+    )
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+    plan = small._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(area_id" not in plan and "BroadcastHashJoin" in plan

@@ -89,12 +89,15 @@ def test_camera_folder_watch_restart(spark, odd, tmp_path):
 
 
 def test_rolling_line_files_round_trip(spark, odd):
-    got = streams.rolling_line_files(spark, odd, max_rows=100)
-    assert_same(
-        got,
-        "SELECT strftime(received_at AT TIME ZONE 'UTC', '%Y-%m-%d--%H') AS bucket, seq, line FROM word_lines",
-        odd,
-    )
+    assert_same(streams.rolling_line_files(spark, odd, max_rows=100), streams.ROLLING_LINE_FILES_SQL, odd)
+
+
+def test_rolling_line_files_part_at_line_feeds_only(spark, tmp_path):
+    lines = spark.createDataFrame([(1, "a\r"), (2, ""), (3, "b\nc"), (4, "a\r"), (5, " x\r\ny ")], "seq bigint, line string")
+    lines.selectExpr("seq", "timestamp_seconds(0) AS received_at", "line").write.parquet(f"{tmp_path}/word_lines.parquet")
+    got = streams.rolling_line_files(spark, str(tmp_path)).collect()
+    assert sorted(r.line for r in got) == sorted(["a\r", "", "b", "c", "a\r", " x\r", "y "])
+    assert {r.bucket for r in got} == {"1970-01-01--00"}
 
 
 def test_running_word_count_stream_matches_batch(spark, odd, tmp_path):
