@@ -1,15 +1,17 @@
 """Delete runs of lines that an earlier place in the corpus has already.
 
-Winnowing picks the least line hash of every window of lines with at least
-``min_words`` words.  Two texts that share such a window pick the same line of
-it, so every shared run is found from few fingerprints.  A match is extended
-line by line both ways, and the later run goes if it has ``min_words`` words.
+A line goes if some run of lines around it, with at least ``min_words`` words,
+stands earlier too.  The shortest such runs begin or end at a fixed line: from
+each line on up to the first that makes ``min_words``, and the same backwards.
+Each of these windows is looked up by a hash of all its lines, so a window meets
+its first place whatever stands around it there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -19,92 +21,88 @@ from eventide.llm.scratch import fresh, stored
 from eventide.llm.words import slices
 
 MIN_WORDS = 50
-PROFILE = "key long, hashes array<long>, words array<int>, at array<int>, picks array<int>"
+WINDOWS = "key long, hash long, more long, first int, last int, next int, again boolean"
 
 
-def line_profile(text: str | None, min_words: int) -> tuple[list[int], list[int], list[int], list[int]]:
-    """Hashes, word counts and numbers of the lines with words; picked places."""
+def shortest_windows(words: list[int], min_words: int) -> list[tuple[int, int]]:
+    """First and last line of every window that is shortest from its first or to its last line."""
+    windows, start, held = [], 0, 0
+    for last, n in enumerate(words):
+        held += n
+        if held < min_words and start:
+            windows.append((start - 1, last))
+        while held >= min_words and start <= last:
+            windows.append((start, last))
+            held -= words[start]
+            start += 1
+    return windows
+
+
+def line_windows(text: str | None, min_words: int) -> list[tuple[bytes, int, int, int, bool]]:
+    """Hash, first and last line number, next line with words, and whether the text had the window before."""
     hashes, words, at = [], [], []
     for i, line in enumerate((text or "").split("\n")):
         if found := line.split():
-            hashes.append(xxhash.xxh3_64_intdigest(" ".join(found)) - (1 << 63))
+            hashes.append(xxhash.xxh3_128_digest(" ".join(found)))
             words.append(len(found))
             at.append(i)
-    picks, first, held = [], 0, 0
-    for last, n in enumerate(words):
-        held += n
-        while held - words[first] >= min_words:
-            held -= words[first]
-            first += 1
-        if held >= min_words:
-            least = min(range(first, last + 1), key=lambda i: (hashes[i], -i))
-            if not picks or picks[-1] != least:
-                picks.append(least)
-    return hashes, words, at, sorted(set(picks))
-
-
-def repeated_runs(
-    mine: list[int], theirs: list[int], words: list[int], at: list[int], pairs: list[dict], min_words: int
-) -> list[dict]:
-    """Spans of original line numbers in ``mine`` that ``theirs`` has earlier."""
-    spans, start, stop = [], 0, 0
-    for pair in sorted(pairs, key=lambda p: (p["pos"], p["first"])):
-        i, j = pair["pos"], pair["first"]
-
-        def agree(k: int) -> bool:
-            return 0 <= k < len(mine) and 0 <= k - i + j < len(theirs) and mine[k] == theirs[k - i + j]
-
-        if i < stop and not agree(stop) and not agree(start - 1):
-            continue  # all of this match lies in the run before
-        first, last = i, i + 1
-        while agree(first - 1):
-            first -= 1
-        while agree(last):
-            last += 1
-        if sum(words[first:last]) >= min_words:
-            start, stop = first, last
-            spans.append({"first": at[first], "last": at[last - 1]})
+    at.append(at[-1] + 1 if at else 0)
+    out, met = [], set()
+    for first, last in shortest_windows(words, min_words):
+        window = xxhash.xxh3_128_digest(b"".join(hashes[first : last + 1]))
+        out.append((window, at[first], at[last], at[last + 1], window in met))
+        met.add(window)
+    return out
+
+
+def joined_spans(windows: list[dict]) -> list[dict]:
+    """Windows that overlap or follow each other, as one span each."""
+    spans, after = [], -1
+    for w in sorted(windows, key=lambda w: (w["first"], w["last"])):
+        if w["first"] > after:
+            spans.append({"first": w["first"], "last": w["last"]})
+        spans[-1]["last"] = max(spans[-1]["last"], w["last"])
+        after = max(after, w["next"])
     return spans
 
 
 def repeats(docs: DataFrame, key: str, text: str, min_words: int = MIN_WORDS) -> DataFrame:
-    """``key, spans, sources``: repeated line spans and the documents that had them.
+    """``key, spans, sources``: repeated line spans and the documents that had them first.
 
     The order of ``key`` says what is earlier.  Only documents with a repeat
     have a row.
     """
 
-    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for start, stop in slices(b.column(1)):
                 rows = b.slice(start, stop - start)
-                found = [line_profile(t, min_words) for t in rows.column(1).to_pylist()]
-                columns = [pa.array([f[i] for f in found], pa.list_(t)) for i, t in enumerate((pa.int64(), pa.int32(), pa.int32(), pa.int32()))]
-                yield pa.RecordBatch.from_arrays([rows.column(0), *columns], ["key", "hashes", "words", "at", "picks"])
+                found = [line_windows(t, min_words) for t in rows.column(1).to_pylist()]
+                if flat := [w for f in found for w in f]:
+                    window, first, last, after, again = zip(*flat)
+                    halves = np.frombuffer(b"".join(window), "<i8").reshape(-1, 2)
+                    keys = np.repeat(rows.column(0).to_numpy(), [len(f) for f in found])
+                    lines = [pa.array(x, pa.int32()) for x in (first, last, after)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys), *[pa.array(np.ascontiguousarray(h)) for h in halves.T], *lines, pa.array(again)],
+                        ["key", "hash", "more", "first", "last", "next", "again"],
+                    )
 
     slim = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).cast("string").alias("text"))
-    lines = stored(slim.where(F.col("key").isNotNull()).mapInArrow(profile, PROFILE), "lines")
-    marks = lines.select("key", "hashes", F.explode("picks").alias("pos"))
-    marks = marks.select(F.get("hashes", F.col("pos")).alias("hash"), "key", "pos")
-    firsts = marks.groupBy("hash").agg(F.min(F.struct("key", "pos")).alias("first"), F.count(F.lit(1)).alias("n"))
-    met = marks.join(firsts.where("n > 1"), "hash").where(F.struct("key", "pos") > F.col("first"))
-    pairs = met.groupBy("key", F.col("first.key").alias("source")).agg(
-        F.collect_set(F.struct("pos", F.col("first.pos").alias("first"))).alias("pairs")
+    marks = stored(slim.where(F.col("key").isNotNull()).mapInArrow(windows, WINDOWS), "windows")
+    firsts = marks.groupBy("hash", "more").agg(F.min("key").alias("source"), F.count(F.lit(1)).alias("n"))
+    # As a table of its own it has a known size, and a join can split frequent windows.
+    firsts = stored(firsts.where("n > 1").drop("n"), "firsts")
+    met = marks.join(firsts, ["hash", "more"]).where("again OR key > source")
+    runs = met.groupBy("key").agg(
+        F.collect_list(F.struct("first", "last", "next")).alias("windows"), F.sort_array(F.collect_set("source")).alias("sources")
     )
-    theirs = lines.select(F.col("key").alias("source"), F.col("hashes").alias("theirs"))
-    both = pairs.join(theirs, "source").join(lines.drop("picks"), "key")
 
-    def extend(*columns: pa.Array) -> pa.Array:
-        rows = zip(*[c.to_pylist() for c in columns])
-        return pa.array([repeated_runs(*r, min_words) for r in rows], pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))
+    def join(column: pa.Array) -> pa.Array:
+        return pa.array([joined_spans(w) for w in column.to_pylist()], pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))
 
-    spans = F.arrow_udf(extend, "array<struct<first: int, last: int>>")(
-        "hashes", "theirs", "words", "at", "pairs"
-    )
-    runs = both.select("key", "source", spans.alias("spans")).where(F.size("spans") > 0)
-    return runs.groupBy("key").agg(
-        F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"), F.sort_array(F.collect_set("source")).alias("sources")
-    )
+    spans = F.arrow_udf(join, "array<struct<first: int, last: int>>")("windows")
+    return runs.select("key", spans.alias("spans"), "sources")
 
 
 def drop_repeats(

@@ -106,6 +106,28 @@ def test_later_runs_of_lines_go(spark):
     assert line_dedup.drop_repeats(docs.limit(0)).count() == 0
 
 
+def test_repeated_runs_go_wherever_their_lines_stood_before(spark):
+    import random
+
+    rng = random.Random(5)
+    lines = [" ".join(f"w{i}x{k}" for k in range(rng.choice((1, 2, 5, 20, 60)))) for i in range(12)]
+    rows = []
+    for i in range(80):
+        passage = rng.choice(rows)[1].split("\n")[:6] if rows and i % 2 else []
+        rows.append((i, "\n".join(rng.choices(lines, k=5) + passage + rng.choices(lines, k=3))))
+    met, want = set(), {}
+    for i, text in rows:
+        own, gone = text.split("\n"), set()
+        for a in range(len(own)):
+            for b in range(a + 1, len(own) + 1):
+                if len(" ".join(own[a:b]).split()) >= 50:
+                    gone |= set(range(a, b)) if tuple(own[a:b]) in met else set()
+                    met.add(tuple(own[a:b]))
+        want[i] = "\n".join(x for k, x in enumerate(own) if k not in gone)
+    left = line_dedup.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in left.collect()} == want
+
+
 def test_near_groups_equal_brute_force(documents, spark):
     base = [f"t{i}" for i in range(60)]
     more = [(300 + i, " ".join(base[:i] + ["changed"] + base[i + 1 :])) for i in (0, 20, 40)] + [(400, " ".join(base).upper()), (401, "a b"), (402, "A  b"), (403, "b a")]
