@@ -1,14 +1,13 @@
 """Word bigram model with Katz backoff, for scoring whole corpora.
 
-Counts cover every training text.  The most frequent words, ``FREQUENT`` of
-them, are classes of their own; all others share one class and are told apart
-in it by their own counts, so no word is left out.  A bigram seen in training
-has a Good-Turing discounted probability; an unseen one backs off to its second
-word, with a weight that makes each context sum to one.
-
-Counts lie in tables split by key.  A batch of texts asks each table once for
-its distinct keys, packed as sorted differences, so a frequent bigram crosses
-the network once a batch and not once an occurrence.
+Counts cover every training text and every word and pair of words in them.  A
+pair seen in training has a Good-Turing discounted probability; an unseen one
+backs off to its second word, with a weight that makes each context sum to one.
+
+Words, pairs and contexts lie in tables split by hash, none of which any one
+task holds whole.  A batch of texts asks each part once for its distinct keys,
+packed as sorted differences, so a frequent pair crosses the network once a
+batch and not once an occurrence.
 """
 
 from __future__ import annotations
@@ -23,115 +22,84 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.scratch import stored
-from eventide.llm.words import slices, word_hashes
+from eventide.llm.words import give_back, mix, slices, word_hashes
 
-FREQUENT = (1 << 16) - 2
-END, RARE = FREQUENT, FREQUENT + 1
+#: Stands for the end of a text, and for what is before its first word.
+END = np.uint64(0)
 #: Counts above this are taken as they are.
 TRUSTED = 5
 #: Bytes of text in a batch.
-BATCH = 1 << 23
-_BIGRAMS, _WORDS = 0, 1
-_SPREAD = np.uint64(40503)  # odd, so it permutes the contexts
-_BACK = np.uint64(pow(40503, -1, 1 << 16))
+BATCH = 1 << 24
+_TEXTS, _WORDS, _PAIRS = -1, 0, 1
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def pack_numbers(values: np.ndarray) -> bytes:
-    """Whole numbers, best ascending: differences by byte place, compressed."""
-    steps = np.diff(values.astype(np.uint64), prepend=np.uint64(0))
-    planes = np.ascontiguousarray(steps.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+def pack(values: np.ndarray) -> bytes:
+    """64-bit values by byte place, compressed."""
+    planes = np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T)
     return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def unpack_numbers(data: bytes) -> np.ndarray:
+def unpack(data: bytes, kind: str = "<i8") -> np.ndarray:
     n = int.from_bytes(data[:8], "little")
     planes = np.frombuffer(pa.decompress(data[8:], 8 * n, "zstd", asbytes=True), np.uint8)
-    return np.cumsum(np.ascontiguousarray(planes.reshape(8, n).T).view("<u8").reshape(-1), dtype=np.uint64)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(kind).reshape(-1)
 
 
-def pack_small(values: np.ndarray) -> bytes:
-    planes = np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Ascending hashes, as differences."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
 
 
-def unpack_small(data: bytes) -> np.ndarray:
-    n = int.from_bytes(data[:8], "little")
-    planes = np.frombuffer(pa.decompress(data[8:], 4 * n, "zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").reshape(-1).astype(np.int64)
+def unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data, "<u8"), dtype=np.uint64)
 
 
-def bigram_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return (first.astype(np.uint64) * _SPREAD & np.uint64(0xFFFF)) << np.uint64(16) | second.astype(np.uint64)
+def parts_of(keys: np.ndarray, parts: int) -> Iterator[tuple[int, int, int]]:
+    """Number, start and stop of each part that has some of the ascending ``keys``."""
+    cuts = np.searchsorted(keys >> np.uint64(48), (np.arange(parts + 1) * 65536 // parts).astype(np.uint64))
+    return ((i, x, y) for i, (x, y) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if y > x)
 
 
-def bigram_classes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    first = (keys >> np.uint64(16)) * _BACK & np.uint64(0xFFFF)
-    return first.astype(np.int64), (keys & np.uint64(0xFFFF)).astype(np.int64)
+def word_pairs(words: np.ndarray, stream: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ascending keys of the distinct pairs, their two words, and the pair at each token."""
+    before = np.concatenate([[0], stream[:-1]])  # END is the least of all words
+    keys, at, places = np.unique(mix(words[before] * _SPREAD + words[stream]), return_index=True, return_inverse=True)
+    return keys, before[at], stream[at], places
 
 
 @dataclass
-class Vocabulary:
-    """Frequent words by hash, with the counts of all classes."""
+class Model:
+    """What holds for the whole corpus: sizes and discounts by count."""
 
-    hashes: np.ndarray  # ascending
-    counts: np.ndarray  # of each class; frequent words, end, rare words
     tokens: int
     distinct: int
-    singles: int  # rare words seen once
-
-    def classes(self, words: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.full(len(words), RARE)
-        at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == words, at, RARE)
-
-    def share(self) -> np.ndarray:
-        """Probability of each class; one more rare token stands for unseen words."""
-        counts = self.counts.astype(np.float64)
-        counts[RARE] += 1
-        return counts / counts.sum()
-
-    def rare_share(self, counts: np.ndarray) -> np.ndarray:
-        """Probability of a rare word in its class; 0 counts as any unseen word."""
-        unseen = max(self.singles, 1)
-        return np.where(counts > 0, counts, unseen) / (self.counts[RARE] + unseen)
-
-
-def count_words(texts: DataFrame) -> Vocabulary:
-    """Counts over the ``text`` column of training texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for first, last in slices(b.column(0), 2 * BATCH):
-                words, n = np.unique(word_hashes(b.column(0).slice(first, last - first))[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
-
-    n_texts = texts.count()
-    words = stored(texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
-    total, distinct, singles = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.count_if(F.col("n") == 1)).first()
-    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()  # a bounded table
-    hashes, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    order = np.argsort(hashes)
-    counts = np.zeros(RARE + 1, np.int64)
-    counts[: len(n)] = n[order]
-    counts[END], counts[RARE] = n_texts, total - n.sum()
-    return Vocabulary(hashes[order], counts, total + n_texts, distinct + (n_texts > 0), singles - int((n == 1).sum()))
-
-
-@dataclass
-class Backoff:
-    """Discounts by count, and what each context does with them."""
-
-    vocabulary: Vocabulary
+    singles: int  # words seen once
     discounts: np.ndarray
-    scale: np.ndarray
-    weight: np.ndarray
 
-    def log_probability(self, first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Base-10 logarithm for bigrams of classes with their training counts."""
-        seen = counts * self.discounts[np.minimum(counts, TRUSTED + 1)] * self.scale[first]
-        p = np.where(counts > 0, seen / np.maximum(self.vocabulary.counts[first], 1), self.weight[first] * self.vocabulary.share()[second])
-        return np.log10(np.maximum(p, 1e-300))
+    def share(self, counts: np.ndarray) -> np.ndarray:
+        """Probability of words by count; all unseen words have that of the words seen once."""
+        unseen = max(self.singles, 1)
+        return np.where(counts > 0, counts, unseen) / (self.tokens + unseen)
+
+    def seen(self, pairs: np.ndarray, context: np.ndarray) -> np.ndarray:
+        """Discounted probability of pairs by their counts and those of their first words."""
+        return pairs * self.discounts[np.minimum(pairs, TRUSTED + 1)] / np.maximum(context, 1)
+
+    def backoff(self, figures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Factors of seen and of unseen pairs in each context.
+
+        ``figures``: pairs seen 1 to 5 times, occurrences of all pairs, and
+        occurrences of their second words anywhere; a column a context.
+        """
+        r = np.arange(1, TRUSTED + 1)
+        n, covered = figures[TRUSTED], figures[TRUSTED + 1]
+        left = (r * (1 - self.discounts[1:-1])) @ figures[:TRUSTED]
+        bare = left <= 0
+        # Without a discounted pair, one occurrence more stands for unseen ones.
+        left = np.where(bare, 1, left) / np.where(bare, n + 1, np.maximum(n, 1))
+        unseen = max(self.singles, 1)
+        return np.where(bare, np.maximum(n, 1) / (n + 1), 1.0), left * (self.tokens + unseen) / (self.tokens + unseen - covered)
 
 
 def discounts(types: np.ndarray) -> np.ndarray:
@@ -149,90 +117,135 @@ def discounts(types: np.ndarray) -> np.ndarray:
     return np.concatenate([[0.0], factor, [1.0]])
 
 
-def backoff(vocabulary: Vocabulary, contexts: np.ndarray, types: np.ndarray, covered: np.ndarray) -> Backoff:
-    """``types``: bigrams seen 1 to 6 times by context; ``covered``: share of their second words."""
-    factor = discounts(types.sum(0))
-    r = np.arange(1, TRUSTED + 1)
-    scale, weight = np.ones(RARE + 1), np.ones(RARE + 1)
-    n = np.maximum(vocabulary.counts[contexts], 1)
-    left = (types[:, :TRUSTED] * r * (1 - factor[1:-1])).sum(1) / n
-    open_ = 1 - covered
-    # Without a discounted bigram, one occurrence more stands for unseen ones.
-    own = np.where(left > 0, 1.0, n / (n + 1))
-    left = np.where(left > 0, left, 1 / (n + 1))
-    full = open_ < 1e-12
-    scale[contexts] = np.where(full, own / (1 - left), own)
-    weight[contexts] = np.where(full, 0.0, left / np.maximum(open_, 1e-12))
-    return Backoff(vocabulary, factor, scale, weight)
+_TEXT_ROWS = "batch long, docs binary, lengths binary, learn binary, words binary, stream binary"
+_ASKED = "batch long, kind int, part int, keys binary, counts binary"
+_ANSWERS = "batch long, kind int, part int, counts binary, owned binary, types array<long>"
+_OPEN = "batch long, part int, keys binary, figures binary, needed binary, docs binary, sums binary, at binary, text binary, unseen binary"
+_FACTORS = "batch long, part int, seen binary, unseen binary"
 
 
-ASKED = "batch long, kind int, part int, keys binary, counts binary, docs binary, bounds binary, places binary, rare binary"
-_ASKED = pa.schema([("batch", pa.int64()), ("kind", pa.int32()), ("part", pa.int32()), *[(n, pa.binary()) for n in ("keys", "counts", "docs", "bounds", "places", "rare")]])
-_ANSWERS = pa.schema([("batch", pa.int64()), ("kind", pa.int32()), ("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()), ("context", pa.int64()), ("types", pa.list_(pa.int64())), ("covered", pa.float64())])
-ANSWERS = "batch long, kind int, part int, keys binary, counts binary, context long, types array<long>, covered double"
+def _rows(rows: list[dict], schema: str) -> pa.Table:
+    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
+    return pa.Table.from_pylist(rows, pa.schema([(n, kinds[k]) for n, k in (c.split(" ") for c in schema.split(", "))]))
 
 
-def _ask(docs: DataFrame, vocabulary: Vocabulary, parts: int) -> DataFrame:
-    """For each batch of texts: a row with its tokens and a row for each table it asks."""
+def _batches(docs: DataFrame) -> DataFrame:
+    """Texts as numbers of the batch's distinct words, a row a batch."""
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batch = TaskContext.get().partitionId() << 32
         for b in batches:
             for first, last in slices(b.column(2), BATCH):
                 rows = b.slice(first, last - first)
-                words, bounds = word_hashes(rows.column(2))
-                n = np.diff(bounds) + 1
-                ends = np.cumsum(n) - 1
-                inner = np.ones(n.sum(), bool)
-                inner[ends] = False
-                second = np.full(len(inner), END)
-                second[inner] = vocabulary.classes(words)
-                before = np.concatenate([[END], second[:-1]])
-                learn = np.repeat(rows.column(1).to_numpy(zero_copy_only=False), n)
-                unknown = second[inner] == RARE
-                asked = []
-                for kind, keys, taught in (
-                    (_BIGRAMS, bigram_keys(before, second), learn), (_WORDS, words[unknown], learn[inner][unknown])
-                ):
-                    keys, places = np.unique(keys, return_inverse=True)
-                    counts = np.bincount(places[taught], minlength=len(keys))
-                    top = keys >> np.uint64(16 if kind == _BIGRAMS else 48)
-                    cuts = np.searchsorted(top, np.arange(parts + 1) * 65536 // parts)
-                    asked.append(places)
-                    for part, (x, y) in enumerate(zip(cuts[:-1], cuts[1:])):
-                        if y > x:
-                            yield pa.RecordBatch.from_pylist([{"batch": batch, "kind": kind, "part": part, "keys": pack_numbers(keys[x:y]), "counts": pack_small(counts[x:y])}], _ASKED)
-                yield pa.RecordBatch.from_pylist([{
-                    "batch": batch, "kind": -1, "part": -1, "docs": rows.column(0).to_numpy(zero_copy_only=False).astype("<i8").tobytes(),
-                    "bounds": pack_numbers(ends + 1), "places": pack_small(asked[0]), "rare": pack_small(asked[1]),
-                }], _ASKED)
+                hashes, bounds = word_hashes(rows.column(2))
+                lengths = np.diff(bounds) + 1
+                inner = np.ones(lengths.sum(), bool)
+                inner[np.cumsum(lengths) - 1] = False
+                tokens = np.full(len(inner), END)
+                tokens[inner] = hashes
+                words, stream = np.unique(tokens, return_inverse=True)
+                yield from _rows([{
+                    "batch": batch, "docs": rows.column(0).to_numpy(zero_copy_only=False).astype("<i8").tobytes(), "lengths": pack(lengths),
+                    "learn": pack(rows.column(1).to_numpy(zero_copy_only=False).astype(np.int64)), "words": pack_keys(words), "stream": pack(stream),
+                }], _TEXT_ROWS).to_batches()
                 batch += 1
 
-    return docs.mapInArrow(ask, ASKED)
+    return docs.mapInArrow(number, _TEXT_ROWS)
 
 
-def _answer(asked: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Total counts for every question, and the figures of every context."""
-    share = vocabulary.share()
+def _ask(texts: DataFrame, parts: int) -> DataFrame:
+    """Training counts of each batch, for every part of the tables of words and pairs."""
 
-    def answer(group: pa.Table) -> pa.Table:
-        keys = [unpack_numbers(k) for k in group["keys"].to_pylist()]
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for i in range(len(b)):
+                own = b.slice(i, 1).to_pylist()[0]
+                words, stream = unpack_keys(own["words"]), unpack(own["stream"])
+                learn = np.repeat(unpack(own["learn"]) > 0, unpack(own["lengths"]))
+                pairs, _, _, places = word_pairs(words, stream)
+                for kind, keys, at in ((_WORDS, words, stream), (_PAIRS, pairs, places)):
+                    counts = np.bincount(at[learn], minlength=len(keys))
+                    yield from _rows([
+                        {"batch": own["batch"], "kind": kind, "part": part, "keys": pack_keys(keys[x:y]), "counts": pack(counts[x:y])}
+                        for part, x, y in parts_of(keys, parts)
+                    ], _ASKED).to_batches()
+        give_back()
+
+    return texts.mapInArrow(ask, _ASKED)
+
+
+def _answer(group: pa.Table) -> pa.Table:
+    """Total counts for every batch; each key is owned by one of the batches that have it."""
+    keys = [unpack_keys(k) for k in group["keys"].to_pylist()]
+    known, at, places = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    counts = np.concatenate([unpack(c) for c in group["counts"].to_pylist()])
+    total = np.bincount(places, counts, len(known)).astype(np.int64)
+    owned = np.zeros(len(places), np.int64)
+    owned[at] = 1
+    cuts = np.cumsum([len(k) for k in keys])[:-1]
+    rows = group.select(["batch", "kind", "part"]).to_pylist()
+    out = [r | {"counts": pack(total[p]), "owned": pack(o)} for r, p, o in zip(rows, np.split(places, cuts), np.split(owned, cuts))]
+    types = [int((total == r).sum()) for r in range(1, TRUSTED + 2)]
+    out.append({"kind": rows[0]["kind"], "types": [*types, int(total.sum()), int((total > 0).sum())]})
+    return _rows(out, _ANSWERS)
+
+
+def _open_contexts(both: DataFrame, model: Model, parts: int) -> DataFrame:
+    """Scores but for the factors of contexts, and what the batch adds to each context."""
+
+    def score(group: pa.Table) -> pa.Table:
+        own, *answers = sorted(group.to_pylist(), key=lambda r: (r["kind"], r["part"]))
+        counts = np.concatenate([unpack(r["counts"]) for r in answers if r["kind"] == _WORDS])
+        total = np.concatenate([unpack(r["counts"]) for r in answers if r["kind"] == _PAIRS])
+        owned = np.concatenate([unpack(r["owned"]) for r in answers if r["kind"] == _PAIRS]) > 0
+        words, stream, lengths = unpack_keys(own["words"]), unpack(own["stream"]), unpack(own["lengths"])
+        _, first, second, places = word_pairs(words, stream)
+        starts = np.cumsum(lengths) - lengths
+        value = np.log10(np.where(total > 0, model.seen(total, counts[first]), model.share(counts[second])))
+        base = np.log10((counts + 1) / (model.tokens + model.distinct + 1))
+        sums = [np.add.reduceat(x, starts).astype("<f8") for x in ((counts > 0).astype(np.int64)[stream], base[stream], value[places])]
+        # Seen pairs have a factor only in contexts without a discounted pair.
+        low = np.bincount(first[(total > 0) & (total <= TRUSTED)], minlength=len(words)) > 0
+        waits = (total == 0) | ~low[first]
+        needed = np.zeros(len(words), np.int64)
+        needed[first[waits]] = 1
+        tokens = np.flatnonzero(waits[places])
+        pairs = places[tokens]
+        out = [{
+            "batch": own["batch"], "part": -1, "docs": own["docs"], "figures": own["lengths"], "sums": np.concatenate(sums).tobytes(),
+            "at": pack((np.cumsum(needed) - 1)[first[pairs]]), "text": pack(np.diff(np.repeat(np.arange(len(lengths)), lengths)[tokens], prepend=0)),
+            "unseen": pack((total[pairs] == 0).astype(np.int64)),
+        }]
+        owned &= total > 0
+        first, second, total = first[owned], second[owned], total[owned]
+        figures = [np.bincount(first[total == r], minlength=len(words)) for r in range(1, TRUSTED + 1)]
+        figures = np.stack([*figures, *[np.bincount(first, x, len(words)).astype(np.int64) for x in (total, counts[second])]])
+        some = (needed > 0) | (figures[TRUSTED] > 0)
+        words, needed, figures = words[some], needed[some], figures[:, some]
+        out += [
+            {"batch": own["batch"], "part": part, "keys": pack_keys(words[x:y]), "figures": pack(figures[:, x:y].reshape(-1)), "needed": pack(needed[x:y])}
+            for part, x, y in parts_of(words, parts)
+        ]
+        return _rows(out, _OPEN)
+
+    return both.groupBy("batch").applyInArrow(score, _OPEN)
+
+
+def _factors(contexts: DataFrame, model: Model) -> DataFrame:
+    """Logarithms of the factors that each batch needs."""
+
+    def weigh(group: pa.Table) -> pa.Table:
+        keys = [unpack_keys(k) for k in group["keys"].to_pylist()]
         known, places = np.unique(np.concatenate(keys), return_inverse=True)
-        counts = np.concatenate([unpack_small(c) for c in group["counts"].to_pylist()])
-        total = np.bincount(places, counts, len(known)).astype(np.int64)
-        cuts = np.cumsum([len(k) for k in keys])[:-1]
-        rows = group.select(["batch", "kind", "part", "keys"]).to_pylist()
-        rows = [r | {"counts": pack_small(total[p])} for r, p in zip(rows, np.split(places, cuts))]
-        if rows[0]["kind"] == _BIGRAMS:
-            first, second = bigram_classes(known[total > 0])
-            seen = total[total > 0]
-            contexts, at = np.unique(first, return_inverse=True)
-            covered = np.bincount(at, share[second], len(contexts))
-            types = np.stack([np.bincount(at[seen == r], minlength=len(contexts)) for r in range(1, TRUSTED + 2)], 1)
-            rows += [{"kind": -2, "context": c, "types": t, "covered": x} for c, t, x in zip(contexts.tolist(), types.tolist(), covered.tolist())]
-        return pa.Table.from_pylist(rows, _ANSWERS)
-
-    return asked.where("kind >= 0").groupBy("kind", "part").applyInArrow(answer, ANSWERS)
+        figures = np.concatenate([unpack(f).reshape(TRUSTED + 2, -1) for f in group["figures"].to_pylist()], 1)
+        seen, unseen = np.log10(model.backoff(np.stack([np.bincount(places, f, len(known)) for f in figures])))
+        rows, out = group.select(["batch", "part", "needed"]).to_pylist(), []
+        for r, p in zip(rows, np.split(places, np.cumsum([len(k) for k in keys])[:-1])):
+            p = p[unpack(r.pop("needed")) > 0]
+            out.append(r | {"seen": pack(seen[p]), "unseen": pack(unseen[p])})
+        return _rows(out, _FACTORS)
+
+    return contexts.groupBy("part").applyInArrow(weigh, _FACTORS)
 
 
 def score_texts(docs: DataFrame, key: str, text: str, learn: Column) -> DataFrame:
@@ -245,41 +258,34 @@ def score_texts(docs: DataFrame, key: str, text: str, learn: Column) -> DataFram
     training texts every token is unseen.
     """
     spark = docs.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(key).cast("bigint").alias("key"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text).cast("string").alias("text"))
-    rows = rows.where(F.col("key").isNotNull())
-    vocabulary = count_words(rows.where("learn").select("text"))
-    asked = stored(_ask(rows, vocabulary, int(spark.conf.get("spark.sql.shuffle.partitions"))), "questions")
-    answers = stored(_answer(asked, vocabulary), "answers")
-    figures = answers.where("kind = -2").select("context", "types", "covered").toArrow()  # a row a class at most
-    types = np.array(figures["types"].to_pylist(), np.int64).reshape(-1, TRUSTED + 1)
-    model = backoff(vocabulary, figures["context"].to_numpy(), types, figures["covered"].to_numpy())
-    both = asked.where("kind = -1").unionByName(answers.where("kind >= 0").drop("context", "types", "covered"), allowMissingColumns=True)
-
-    def score(group: pa.Table) -> pa.Table:
-        parts = sorted(group.to_pylist(), key=lambda r: (r["kind"], r["part"]))
-        own, parts = parts[0], parts[1:]
-        bigrams = [(unpack_numbers(r["keys"]), unpack_small(r["counts"])) for r in parts if r["kind"] == _BIGRAMS]
-        first, second = bigram_classes(np.concatenate([k for k, _ in bigrams]))
-        value = model.log_probability(first, second, np.concatenate([c for _, c in bigrams]))
-        places, rare = unpack_small(own["places"]), unpack_small(own["rare"])
-        counts = vocabulary.counts[second][places]
-        scores = value[places]
-        if len(rare):
-            found = np.concatenate([unpack_small(r["counts"]) for r in parts if r["kind"] == _WORDS])[rare]
-            at = second[places] == RARE
-            counts[at] = found
-            scores[at] += np.log10(vocabulary.rare_share(found))
-        base = np.log10((counts + 1) / (vocabulary.tokens + vocabulary.distinct + 1))
-        stops = unpack_numbers(own["bounds"]).astype(np.int64)
-        starts = np.concatenate([[0], stops[:-1]])
+    texts = stored(_batches(rows.where(F.col("key").isNotNull())), "texts")
+    answers = stored(_ask(texts, parts).groupBy("kind", "part").applyInArrow(_answer, _ANSWERS), "answers")
+    sizes = {k: np.zeros(TRUSTED + 3, np.int64) for k in (_WORDS, _PAIRS)}
+    for r in answers.where("batch IS NULL").select("kind", "types").collect():  # two rows a part
+        sizes[r.kind] += r.types
+    model = Model(int(sizes[_WORDS][-2]), int(sizes[_WORDS][-1]), int(sizes[_WORDS][0]), discounts(sizes[_PAIRS][: TRUSTED + 1]))
+    own = texts.drop("learn").withColumn("kind", F.lit(_TEXTS)).withColumn("part", F.lit(-1))
+    both = own.unionByName(answers.where("batch IS NOT NULL").drop("types"), allowMissingColumns=True)
+    scored = stored(_open_contexts(both, model, parts), "scores")
+    factors = _factors(scored.where("part >= 0").select("batch", "part", "keys", "figures", "needed"), model)
+    waiting = scored.where("part = -1").select("batch", "part", "docs", F.col("figures").alias("lengths"), "sums", "at", "text", F.col("unseen").alias("backs_off"))
+
+    def finish(group: pa.Table) -> pa.Table:
+        own, *answers = sorted(group.to_pylist(), key=lambda r: r["part"])
+        lengths, at = unpack(own["lengths"]), unpack(own["at"])
+        known, base, score = np.frombuffer(own["sums"], "<f8").reshape(3, -1)
+        if len(at):
+            seen, unseen = (np.concatenate([unpack(r[k], "<f8") for r in answers]) for k in ("seen", "unseen"))
+            score = score + np.bincount(np.cumsum(unpack(own["text"])), np.where(unpack(own["backs_off"]) > 0, unseen[at], seen[at]), len(lengths))
         return pa.table({
-            "key": np.frombuffer(own["docs"], "<i8"), "n_tokens": stops - starts,
-            "n_known": np.add.reduceat((counts > 0).astype(np.int64), starts), "train_tokens": np.full(len(stops), vocabulary.tokens),
-            "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(scores, starts),
+            "key": np.frombuffer(own["docs"], "<i8"), "n_tokens": lengths, "n_known": known.astype(np.int64),
+            "train_tokens": np.full(len(lengths), model.tokens), "base_score": base, "score": score,
         })
 
-    return both.groupBy("batch").applyInArrow(
-        score, "key long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return waiting.unionByName(factors, allowMissingColumns=True).groupBy("batch").applyInArrow(
+        finish, "key long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 
 

@@ -98,24 +98,45 @@ def test_scores_use_exact_counts(documents):
     assert katz.score_texts(documents.limit(0), "doc_id", "text", F.lit(True)).count() == 0
 
 
-def test_every_context_sums_to_one():
-    rng = np.random.default_rng(5)
-    n = 40
-    tokens = np.minimum(rng.geometric(0.12, 3000) - 1, n - 1)
-    tokens[::17] = katz.RARE
-    stream = np.concatenate([tokens, [katz.END]])
-    counts = np.bincount(stream, minlength=katz.RARE + 1)
-    vocabulary = katz.Vocabulary(np.arange(n, dtype=np.uint64), counts, len(stream), 50, 9)
-    before = np.concatenate([[katz.END], stream[:-1]])
-    pairs, seen = np.unique(np.stack([before, stream]), axis=1, return_counts=True)
-    contexts, at = np.unique(pairs[0], return_inverse=True)
-    types = np.stack([np.bincount(at[seen == r], minlength=len(contexts)) for r in range(1, katz.TRUSTED + 2)], 1)
-    model = katz.backoff(vocabulary, contexts, types, np.bincount(at, vocabulary.share()[pairs[1]]))
-    classes = np.flatnonzero(vocabulary.share())
-    known = {tuple(p): c for p, c in zip(pairs.T.tolist(), seen.tolist())}
-    for context in contexts.tolist():
-        c = np.array([known.get((context, s), 0) for s in classes.tolist()])
-        assert math.isclose((10 ** model.log_probability(np.full(len(c), context), classes, c)).sum(), 1, rel_tol=1e-9)
+def plain_katz(texts, learn):
+    """Scores of texts, and the probabilities of all words after each context."""
+    streams = {d: [None, *(x or "").lower().split(), None] for d, x in texts.items()}
+    words = Counter(w for d, own in streams.items() if learn(d) for w in own[1:])
+    pairs = Counter(p for d, own in streams.items() if learn(d) for p in zip(own, own[1:]))
+    after = defaultdict(dict)
+    for (a, b), n in pairs.items():
+        after[a][b] = n
+    factor = katz.discounts(np.array([sum(n == r for n in pairs.values()) for r in range(1, katz.TRUSTED + 2)]))
+    unseen = max(sum(n == 1 for n in words.values()), 1)
+    total = sum(words.values()) + unseen
+
+    def chance(a, b):
+        seen, n = after.get(a, {}), words[a]
+        left = sum(c * (1 - factor[c]) for c in seen.values() if c <= katz.TRUSTED)
+        own, left = (1, left / n) if left else (n / (n + 1), 1 / (n + 1))
+        if b in seen:
+            return own * seen[b] * factor[min(seen[b], katz.TRUSTED + 1)] / n
+        return left * (words[b] or unseen) / total / (1 - sum(words[w] for w in seen) / total)
+
+    return {d: sum(math.log10(chance(*p)) for p in zip(own, own[1:])) for d, own in streams.items()}, chance, words
+
+
+def test_scores_equal_a_plain_model_whose_contexts_sum_to_one(documents):
+    texts = {r.doc_id: r.text for r in documents.collect()}
+    want, chance, words = plain_katz(texts, lambda d: d % 4 != 0)
+    for context in [*list(words)[:40], "not seen"]:
+        assert math.isclose(sum(chance(context, w) for w in [*words, "never seen"]), 1, rel_tol=1e-9)
+    found = katz.score_texts(documents, "doc_id", "text", F.col("doc_id") % 4 != 0)
+    assert {r.key: r.score for r in found.collect()} == pytest.approx(want, rel=1e-9)
+
+
+def test_rare_words_have_pairs_of_their_own(spark):
+    words = [f"w{i}" for i in range(90000)]
+    rows = [(1, " ".join(words)), (2, " ".join(words)), (4, " ".join(words[:3000])), (8, " ".join(words[:3000][::-1]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    score = {r.key: r.score for r in katz.score_texts(docs, "doc_id", "text", F.col("doc_id") < 3).collect()}
+    # Every word but the last has one follower, seen twice.
+    assert score[4] / 3000 > -0.5 and score[8] / 3000 < -4
 
 
 def test_shards_are_even_and_rebalancing_moves_little(documents, spark):
