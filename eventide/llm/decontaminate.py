@@ -41,12 +41,26 @@ def question_and_answer(text: str) -> tuple[str, str]:
     return " ".join(words[:cut]), " ".join(words[cut:])
 
 
+def words_kept(wanted: np.ndarray, words: np.ndarray) -> float:
+    """Share of ``wanted`` that the best place in ``words`` keeps, by edited words.
+
+    An edit of three or four words counts as one of five, so a single one leaves 0.8.
+    """
+    edits, along = np.zeros(len(words) + 1, np.int64), np.arange(len(words) + 1)
+    for i, word in enumerate(wanted.tolist(), 1):
+        best = np.minimum(edits + 1, np.concatenate([[i], edits[:-1] + (words != word)]))
+        edits = np.minimum.accumulate(best - along) + along  # words put in between
+    least = int(edits.min())
+    return 1 - least / (max(len(wanted), 5) if 2 * least < len(wanted) else len(wanted))
+
+
 class ItemIndex:
     """Postings of item parts by term: part numbers, weights, maxima of blocks."""
 
     def __init__(self, items: list[tuple[int, str, str]], k1: float = 1.2, b: float = 0.75):
         self.ids = [i for i, _, _ in items]
         sides = [self._words([x[side] for x in items]) for side in (1, 2)]
+        self.sides = sides
         self.wanted = [[np.unique(shingles(w, 5)) for w in side] for side in sides]
         self.sizes = [tuple(min(5, len(w)) for w in pair) for pair in zip(*sides)]
         self.item_of, parts = [], []
@@ -162,13 +176,18 @@ class ItemIndex:
             if any(c[0] < 0 for c in moving):
                 cursors = [c for c in cursors if c[0] >= 0]
 
-    def overlap(self, words: np.ndarray, item: int) -> tuple[float, float]:
-        """Shares of the question's and of the answer's shingles found in ``words``."""
+    def overlap(self, words: np.ndarray, item: int, share: float) -> tuple[float, float]:
+        """Shares of the question and of the answer found in ``words``.
+
+        Shingles tell at once where a side is there as it was; if they fall short
+        of ``share``, its words in order count, of which an edit spoils only one.
+        """
         shares = []
         for side in (0, 1):
             wanted = self.wanted[side][item]
             k = self.sizes[item][side]
-            shares.append(float(np.isin(wanted, shingles(words, k)).mean()) if len(wanted) and len(words) >= k else float(not len(wanted)))
+            found = float(np.isin(wanted, shingles(words, k)).mean()) if len(wanted) and len(words) >= k else float(not len(wanted))
+            shares.append(found if found >= share else max(found, words_kept(self.sides[side][item], words)))
         return shares[0], shares[1]
 
     def leaks(self, words: np.ndarray, starts: np.ndarray, terms: np.ndarray, least: float, share: float) -> list[tuple]:
@@ -181,7 +200,7 @@ class ItemIndex:
                 if item in best and best[item][1] >= score:
                     continue
                 reach = sum(len(self.wanted[s][item]) for s in (0, 1)) + 16
-                question, answer = self.overlap(words[max(0, at - reach) : at + PASSAGE + reach], item)
+                question, answer = self.overlap(words[max(0, at - reach) : at + PASSAGE + reach], item, share)
                 if question >= share and answer >= share:
                     best[item] = (self.ids[item], score, question, answer, at)
         return list(best.values())
@@ -231,8 +250,8 @@ def find_leaks(
     """``key, item_id, score, question, answer, word``: a row for each text and item in it.
 
     ``least`` is the score of a passage, 1 being the item itself; ``share`` of
-    the five-word shingles of question and answer must be in the text.  Case
-    and punctuation don't count.  Null and empty texts hold nothing.
+    question and of answer must be in the text, by five-word shingles or by words
+    in order.  Case and punctuation don't count.  Null and empty texts hold nothing.
     """
     slim = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     found = None

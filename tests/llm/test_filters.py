@@ -80,6 +80,21 @@ def test_benchmark_items_are_found_whatever_case_and_marks(spark, documents):
     assert decontaminate.find_leaks(docs, items.limit(0), "doc_id", "text", "item_id", "text").count() == 0
 
 
+def test_one_edited_word_hides_no_item(spark):
+    question = "Which animal sleeps through the whole winter in a den below the snow of northern forests?"
+    # Made-up items and copies of them with one word edited.
+    answers = ["The brown bear does so from late autumn until the first warm days of spring.", "The brown bear does.", "Brown bears do."]
+    items = spark.createDataFrame([(i, f"{question} {a}") for i, a in enumerate(answers)], "item_id long, text string")
+    rows = []
+    for i, answer in enumerate(answers):
+        words = answer.split()
+        rows += [(10 * i, f"before {question} {' '.join([*words[:1], 'edited', *words[2:]])} after"), (10 * i + 1, f"before {question} Nobody knows yet.")]
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items, "doc_id", "text", "item_id", "text").collect()
+    held = {(r.key, r.item_id) for r in found}
+    assert {(0, 0), (10, 1), (20, 2)} <= held
+    assert not {k for k, _ in held} & {1, 11, 21}
+
+
 def test_skipping_retrieval_equals_scoring_every_item():
     import random
 
