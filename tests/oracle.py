@@ -13,7 +13,7 @@ import pandas as pd
 TABLES = [
     "car_passes", "camera_lines", "word_lines", "stamped_lines", "login_events",
     "order_log", "station_calls", "car_owners", "city_names", "monitor_info",
-    "city_updates", "monitor_cells",
+    "city_updates", "monitor_cells", "drive_passes", "documents", "benchmark",
 ]
 
 
