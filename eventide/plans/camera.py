@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.text import java_split
 from eventide.functions.time import parse_local_time, utc_day
 from eventide.session import new_run_dir
+from eventide.sinks import topic
 from eventide.sinks.tables import overwrite_partitions
 from eventide.sources.tables import load
 
@@ -27,9 +27,10 @@ def flow_records(lines: DataFrame) -> DataFrame:
     """Tab-separated flow records (monitor, plate, time, speed) from export lines.
 
     Lines with fewer than 7 fields and header lines are skipped; quotes are
-    removed from fields 0, 2 and 4 and nothing else is changed.
+    removed from fields 0, 2 and 4 and nothing else is changed.  Empty fields at
+    the end of a line count.
     """
-    f = java_split("line", ",")
+    f = F.split("line", ",", -1)
     d = lines.select("line_no", f.alias("_f")).where((F.size("_f") >= 7) & (F.get("_f", 0) != "monitor_id"))
     f = F.col("_f")
     return d.select(
@@ -39,9 +40,12 @@ def flow_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def camera_lines_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flow records ready to publish to the flow topic, keyed by line number."""
-    return flow_records(load(spark, data_dir, "camera_lines"))
+def camera_lines_to_records(spark: SparkSession, data_dir: str, servers: str | None = None) -> DataFrame:
+    """Flow records with their line number; with ``servers`` they are published to the topic ``flow``."""
+    records = flow_records(load(spark, data_dir, "camera_lines"))
+    if servers:
+        topic.publish(records.select("value"), "flow", servers)
+    return records
 
 
 CAMERA_LINES_TO_RECORDS_SQL = """

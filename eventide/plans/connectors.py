@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from eventide.plans.camera import camera_lines_to_records
 from eventide.plans.words import number_side_output
-from eventide.session import new_run_dir
 from eventide.sinks.text import print_sink
-from eventide.sinks.topic import FolderTopic
 from eventide.sources import custom
 from eventide.sources.tables import SCHEMAS, table_path
+from eventide.sources.topic import COLUMNS, Offsets, topic_table
 
 
 def custom_source_read(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
@@ -29,19 +28,18 @@ def custom_source_read(spark: SparkSession, data_dir: str, partitions: int = 8)
 CUSTOM_SOURCE_READ_SQL = "SELECT seq, received_at AT TIME ZONE 'UTC' AS received_at, line FROM word_lines"
 
 
-def flow_topic_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the flow records to the flow topic, then consume it from the
-    earliest offset as (key, value) text pairs with partition, offset, time.
+def flow_topic_read(spark: SparkSession, data_dir: str, servers: str | None = None, start: Offsets = "earliest", end: Offsets = "latest") -> DataFrame:
+    """The flow records as text pairs, the monitor as key, with partition, offset and time.
 
-    Without a broker the topic is the folder-backed log; ``kafka_pairs``
-    reads the same records from Kafka.
+    With ``servers`` they are read from the Kafka topic ``flow`` between two
+    offsets of each partition.  Without, they are those that
+    ``camera_lines_to_records`` would publish, which have no place in a topic yet.
     """
-    run = new_run_dir(spark, "flow_topic")
+    if servers:
+        return topic_table(spark, "flow", servers, start, end)
     records = camera_lines_to_records(spark, data_dir)
-    messages = records.select(F.split_part("value", F.lit("\t"), F.lit(1)).alias("key"), "value")
-    log = FolderTopic(f"{run}/topic", "flow")
-    log.publish(messages, 0)
-    return log.read(spark)
+    unpublished = [F.lit(None).cast(kind).alias(name) for name, kind in (c.split(" ") for c in COLUMNS.split(", ")[2:])]
+    return records.select(F.split_part("value", F.lit("\t"), F.lit(1)).alias("key"), "value", *unpublished)
 
 
 def labelled_console_print(spark: SparkSession, data_dir: str) -> DataFrame:

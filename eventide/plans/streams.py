@@ -13,44 +13,66 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.time import epoch_millis
 from eventide.operators import ordered
+from eventide.operators.rows import number_route
 from eventide.plans import camera
 from eventide.plans.words import word_tokens
 from eventide.session import new_run_dir
-from eventide.sinks import jdbc, kv, tables, text
+from eventide.sinks import jdbc, kv, tables, text, topic
 from eventide.sources.tables import SCHEMAS, stream
-from eventide.streaming.runner import run_to_end
+from eventide.sources.topic import topic_stream
+from eventide.streaming.processors import DelayedAlert, FirstSeen, FollowedOrTimeout, RunningCount
+from eventide.streaming.runner import before_end, run_timers, run_to_end, use_rocksdb_state, with_end
 
 #: Opens a connection to a database or store, once in every task.
 Connect = Callable[[], object]
+#: Offsets whose seen ranges make up one row of state.
+BLOCK = 1 << 16
 #: A ``seq`` before that of any line.
 BEFORE_ALL = -(1 << 62)
 
 
-def monitor_totals_stream(passes: DataFrame, replay_horizon: str | None = None) -> DataFrame:
-    """Running number of distinct records per monitor, as a streaming aggregate.
+def monitor_totals_stream(records: DataFrame) -> DataFrame:
+    """Running number of distinct records per monitor.
 
-    Replayed copies share ``seq`` and are dropped by streaming de-duplication
-    before counting.  Without ``replay_horizon`` every seen ``seq`` stays in
-    state (exact for replays at any distance); with it, state is kept only
-    for records whose ``arrival_time`` is within the horizon of the newest.
+    ``records`` has ``monitor_id``, and ``partition`` and ``offset`` that say
+    where a record lies in its feed; a replayed record has the same.  The state
+    is one row of seen ranges for every ``BLOCK`` offsets, so it stays small
+    whatever the replays and their distance.
     """
-    if replay_horizon:
-        passes = passes.withWatermark("arrival_time", replay_horizon).dropDuplicatesWithinWatermark(["seq"])
-    else:
-        passes = passes.dropDuplicates(["seq"])
-    return passes.where(F.col("monitor_id").isNotNull()).groupBy("monitor_id").agg(F.count(F.lit(1)).alias("flow"))
+    use_rocksdb_state(records.sparkSession)
+    some = records.where(F.col("monitor_id").isNotNull()).select("partition", F.expr(f"offset div {BLOCK}").alias("block"), "offset", "monitor_id")
+    new = some.groupBy("partition", "block").transformWithStateInPandas(
+        statefulProcessor=FirstSeen("offset", "monitor_id"), outputStructType="monitor_id STRING, new BIGINT", outputMode="Update", timeMode="None"
+    )
+    return new.groupBy("monitor_id").agg(F.sum("new").alias("flow"))
+
+
+def pass_records(spark: SparkSession, data_dir: str, files_per_batch: int | None = None, servers: str | None = None) -> DataFrame:
+    """Monitor and place of every record of the pass feed.
+
+    With ``servers`` the feed is the Kafka topic ``flow``, whose records begin
+    with the monitor; otherwise it is the table of passes, numbered by ``seq``.
+    """
+    if servers:
+        flow = topic_stream(spark, "flow", servers, start="earliest")
+        return flow.select(F.split_part("value", F.lit("\t"), F.lit(1)).alias("monitor_id"), "partition", "offset")
+    passes = stream(spark, data_dir, "car_passes", files_per_batch)
+    return passes.select("monitor_id", F.lit(0).alias("partition"), F.col("seq").alias("offset"))
 
 
 def _run_keyed(
-    spark: SparkSession, totals: DataFrame, name: str, keys: list[str], send: Callable[[DataFrame], None] | None = None
+    spark: SparkSession, totals: DataFrame, name: str, keys: list[str], send: Callable[[DataFrame], None] | None = None,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """Keep the newest total of every key in a table and return it.
 
     ``send`` also gets the changed totals of each micro-batch, read back from
-    the table so that the batch is computed once.
+    the table so that the batch is computed once.  A job that is called again
+    with the same ``run_dir`` goes on where it stopped.
     """
-    run = new_run_dir(spark, name)
+    run = run_dir or new_run_dir(spark, name)
     table = tables.KeyedTable(f"{run}/table", keys)
     schema = tables.ddl(totals)
 
@@ -63,10 +85,15 @@ def _run_keyed(
     return table.current(spark, schema)
 
 
-def monitor_running_flow(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Current total passes per monitor from the pass stream."""
-    totals = monitor_totals_stream(stream(spark, data_dir, "car_passes", files_per_batch))
-    return _run_keyed(spark, totals, "monitor_running_flow", ["monitor_id"]).select("monitor_id", "flow")
+def monitor_running_flow(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, servers: str | None = None, run_dir: str | None = None
+) -> DataFrame:
+    """Current total passes per monitor; ``servers`` as in ``pass_records``.
+
+    Started again with the same ``run_dir``, it reads on and counts nothing twice.
+    """
+    totals = monitor_totals_stream(pass_records(spark, data_dir, files_per_batch, servers))
+    return _run_keyed(spark, totals, "monitor_running_flow", ["monitor_id"], run_dir=run_dir).select("monitor_id", "flow")
 
 
 MONITOR_RUNNING_FLOW_SQL = """
@@ -79,16 +106,17 @@ def _upsert_into(connect: Connect | None, table: str, keys: list[str], style: st
 
 
 def monitor_flow_upsert(
-    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, connect: Connect | None = None, style: str = "%s"
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, connect: Connect | None = None, style: str = "%s",
+    run_dir: str | None = None,
 ) -> DataFrame:
     """Table of total passes per monitor kept current by upsert per micro-batch.
 
     ``connect`` opens a DB-API connection to the database whose table
     ``monitor_flow`` is kept current too; ``style`` is its parameter mark.
     """
-    totals = monitor_totals_stream(stream(spark, data_dir, "car_passes", files_per_batch))
+    totals = monitor_totals_stream(pass_records(spark, data_dir, files_per_batch))
     send = _upsert_into(connect, "monitor_flow", ["monitor_id"], style)
-    return _run_keyed(spark, totals, "monitor_flow_upsert", ["monitor_id"], send).select("monitor_id", "flow")
+    return _run_keyed(spark, totals, "monitor_flow_upsert", ["monitor_id"], send, run_dir).select("monitor_id", "flow")
 
 
 def word_totals_stream(lines: DataFrame, drop: str | None = None) -> DataFrame:
@@ -100,7 +128,8 @@ def word_totals_stream(lines: DataFrame, drop: str | None = None) -> DataFrame:
 
 
 def word_total_upsert(
-    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, connect: Connect | None = None, style: str = "%s"
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, connect: Connect | None = None, style: str = "%s",
+    run_dir: str | None = None,
 ) -> DataFrame:
     """Running word totals upserted into a table keyed by word.
 
@@ -109,7 +138,7 @@ def word_total_upsert(
     """
     totals = word_totals_stream(stream(spark, data_dir, "word_lines", files_per_batch))
     send = _upsert_into(connect, "word_totals", ["word"], style)
-    return _run_keyed(spark, totals, "word_total_upsert", ["word"], send).select("word", "count")
+    return _run_keyed(spark, totals, "word_total_upsert", ["word"], send, run_dir).select("word", "count")
 
 
 def resumable_word_count(
@@ -134,21 +163,21 @@ def _word_values(spark: SparkSession, data_dir: str, files_per_batch: int | None
     return totals.select(F.col("word").alias(key), F.col("count").cast("string").alias("value"))
 
 
-def word_count_to_topic(spark: SparkSession, data_dir: str, servers: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def word_count_to_topic(
+    spark: SparkSession, data_dir: str, servers: str | None = None, files_per_batch: int | None = None, run_dir: str | None = None
+) -> DataFrame:
     """Publish running word counts (key = word, value = count as text).
 
     With ``servers`` the messages go to the Kafka topic ``word_counts``.
     Returns the last message of every key.
     """
-    def publish(rows: DataFrame) -> None:
-        rows.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", "word_counts").save()
-
+    send = servers and (lambda rows: topic.publish(rows, "word_counts", servers))
     messages = _word_values(spark, data_dir, files_per_batch, "key")
-    return _run_keyed(spark, messages, "word_count_to_topic", ["key"], publish if servers else None)
+    return _run_keyed(spark, messages, "word_count_to_topic", ["key"], send, run_dir)
 
 
 def word_count_hash_sink(
-    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, connect: Connect | None = None
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, connect: Connect | None = None, run_dir: str | None = None
 ) -> DataFrame:
     """Running word counts in the hash 'wc': field = word, value = count.
 
@@ -156,11 +185,11 @@ def word_count_hash_sink(
     newest value of every field, also without a store.
     """
     send = connect and (lambda rows: kv.hash_sink(rows, "wc", "field", "value", connect))
-    return _run_keyed(spark, _word_values(spark, data_dir, files_per_batch, "field"), "word_count_hash_sink", ["field"], send)
+    return _run_keyed(spark, _word_values(spark, data_dir, files_per_batch, "field"), "word_count_hash_sink", ["field"], send, run_dir)
 
 
 def word_count_kv_sink(
-    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, connect: Connect | None = None
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, connect: Connect | None = None, run_dir: str | None = None
 ) -> DataFrame:
     """Running word counts as plain keys of a store.
 
@@ -169,7 +198,7 @@ def word_count_kv_sink(
     also without a store.
     """
     send = connect and (lambda rows: kv.kv_sink(rows, "key", "value", connect))
-    return _run_keyed(spark, _word_values(spark, data_dir, files_per_batch, "key"), "word_count_kv_sink", ["key"], send)
+    return _run_keyed(spark, _word_values(spark, data_dir, files_per_batch, "key"), "word_count_kv_sink", ["key"], send, run_dir)
 
 
 def pass_dedup_ingest(spark: SparkSession, data_dir: str, files_per_batch: int | None = None, run_dir: str | None = None) -> DataFrame:
@@ -261,8 +290,6 @@ def running_word_count_stream(lines: DataFrame) -> DataFrame:
     The count of each word lives in keyed state; a micro-batch's tokens of a
     word are numbered in (seq, position) order after the stored count.
     """
-    from eventide.streaming.processors import RunningCount
-
     tokens = word_tokens(lines).select("seq", F.col("position").cast("int").alias("position"), "word")
     return tokens.groupBy("word").transformWithStateInPandas(
         statefulProcessor=RunningCount(["seq", "position"], ["seq", "position", "word", "count"]),
@@ -302,31 +329,38 @@ def running_word_count(spark: SparkSession, data_dir: str, files_per_batch: int
 
 def overspeed_alert_stream(passes: DataFrame, delay_ms: int = 2000) -> DataFrame:
     """Streaming overspeed alerts fired by event-time timers on arrival time."""
-    from eventide.functions.time import epoch_millis
-    from eventide.streaming.processors import DelayedAlert
-
-    p = passes.withWatermark("arrival_time", "0 seconds").where(F.col("car_id").isNotNull())
-    p = p.select("car_id", "arrival_time", epoch_millis("arrival_time").alias("t_ms"), (F.col("speed") > 100).alias("fast"))
-    p = p.withColumn("fast", F.coalesce("fast", F.lit(False)))
+    p = passes.withWatermark("arrival_time", "0 seconds")
+    fast = F.when(before_end("arrival_time") & (F.col("speed") > 100), F.col("car_id"))
+    p = p.select(fast.alias("car_id"), "arrival_time", epoch_millis("arrival_time").alias("t_ms")).where("car_id IS NOT NULL")
     return p.groupBy("car_id").transformWithStateInPandas(
-        statefulProcessor=DelayedAlert("t_ms", "fast", delay_ms, "car_id"),
+        statefulProcessor=DelayedAlert("t_ms", delay_ms, "car_id"),
         outputStructType="car_id STRING, alert_time TIMESTAMP",
         outputMode="Append",
         timeMode="EventTime",
     )
 
 
+def overspeed_delayed_alert(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, run_dir: str | None = None, finish: bool = True
+) -> DataFrame:
+    """Alert each overspeeding car two seconds after the pass, by a timer of the car.
+
+    Equal timers fire once.  ``finish`` ends the input, so that the last timers
+    fire too; without it the job can be started again with the same ``run_dir``.
+    """
+    run = run_dir or new_run_dir(spark, "overspeed_delayed_alert")
+    passes = stream(spark, data_dir, "car_passes", files_per_batch).select("car_id", "speed", "arrival_time")
+    alerts = tables.Outputs(f"{run}/alerts", "car_id STRING, alert_time TIMESTAMP")
+    writer = overspeed_alert_stream(with_end(passes, f"{run}/end")).writeStream.foreachBatch(lambda b, i: alerts.write(b, F.lit("alert"), i))
+    run_timers(writer, f"{run}/checkpoint", passes, "arrival_time", f"{run}/end", finish)
+    return alerts.read(spark, "alert")
+
+
 def order_outcome_stream(orders: DataFrame, timeout: int = 900, delay: str = "0 seconds") -> DataFrame:
     """Streaming order outcomes; deadlines expire through event-time timers."""
-    from eventide.streaming.processors import FollowedOrTimeout
-
     o = orders.withColumn("ts", F.timestamp_seconds("action_time")).withWatermark("ts", delay)
-    o = o.select(
-        "oid",
-        "ts",
-        F.col("action_time").alias("t"),
-        F.when(F.col("status") == "create", 0).when(F.col("status") == "pay", 1).alias("k"),
-    ).where(F.col("k").isNotNull())
+    kind = F.when(F.col("status") == "create", 0).when(F.col("status") == "pay", 1)
+    o = o.select("oid", "ts", F.col("action_time").alias("t"), F.when(before_end("ts"), kind).alias("k")).where("k IS NOT NULL")
     return o.groupBy("oid").transformWithStateInPandas(
         statefulProcessor=FollowedOrTimeout("oid", timeout),
         outputStructType="oid STRING, msg STRING, create_time BIGINT, pay_time BIGINT",
@@ -335,12 +369,43 @@ def order_outcome_stream(orders: DataFrame, timeout: int = 900, delay: str = "0
     )
 
 
-def split_outcomes_writer(outcomes: DataFrame, main_path: str, side_path: str):
-    """Writer sending 'paid' rows to the main table and timeouts to the side one."""
+def order_outputs(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, run_dir: str | None = None, finish: bool = True,
+    delay: str = "0 seconds",
+) -> tuple[DataFrame, DataFrame]:
+    """Orders paid within 15 minutes, and on an output of their own those that timed out.
 
-    def write(batch, batch_id):
-        b = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        tables.overwrite_partitions(b.where(F.col("msg") == "paid"), main_path, ["batch_id"])
-        tables.overwrite_partitions(b.where(F.col("msg") != "paid"), side_path, ["batch_id"])
+    Every order waits for its payment with a timer.  Rows that come more than
+    ``delay`` after a later one of an earlier batch are dropped.  ``finish`` as in
+    ``overspeed_delayed_alert``.
+    """
+    run = run_dir or new_run_dir(spark, "order_payment_timeout")
+    orders = stream(spark, data_dir, "order_log", files_per_batch)
+    outputs = tables.Outputs(f"{run}/outcomes", "oid STRING, msg STRING, create_time BIGINT, pay_time BIGINT")
+    outcomes = order_outcome_stream(with_end(orders, f"{run}/end"), delay=delay)
+    writer = outcomes.writeStream.foreachBatch(lambda b, i: outputs.write(b, F.when(F.col("msg") == "paid", "main").otherwise("side"), i))
+    run_timers(writer, f"{run}/checkpoint", orders, "action_time", f"{run}/end", finish)
+    return outputs.read(spark, "main"), outputs.read(spark, "side")
+
+
+def order_payment_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both outputs of ``order_outputs`` together, told apart by ``msg``."""
+    paid, timed_out = order_outputs(spark, data_dir)
+    return paid.unionByName(timed_out)
 
-    return outcomes.writeStream.outputMode("append").foreachBatch(write)
+
+def number_outputs(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, run_dir: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Lines that are whole numbers above 100, and on an output of their own all others."""
+    run = run_dir or new_run_dir(spark, "number_side_output")
+    outputs = tables.Outputs(f"{run}/lines", "seq BIGINT, line STRING")
+    lines = stream(spark, data_dir, "word_lines", files_per_batch).select("seq", "line")
+    run_to_end(lines.writeStream.foreachBatch(lambda b, i: outputs.write(b, number_route("line", 100), i)), f"{run}/checkpoint")
+    return outputs.read(spark, "main"), outputs.read(spark, "side")
+
+
+def number_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both outputs of ``number_outputs`` together, with the name of each line's output."""
+    main, side = number_outputs(spark, data_dir)
+    return main.withColumn("out", F.lit("main")).unionByName(side.withColumn("out", F.lit("side")))

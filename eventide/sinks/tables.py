@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -28,6 +28,30 @@ def ddl(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
 
 
+class Outputs:
+    """Several outputs of one stream, each a table in a folder of its own.
+
+    One job writes a micro-batch to all of them, and only then the batch counts
+    for readers.  So they see all outputs of a batch or none, and a retried batch
+    replaces its own rows in each.
+    """
+
+    def __init__(self, path: str, schema: str):
+        self.path, self.schema = path, schema
+
+    def write(self, batch: DataFrame, output: Column, batch_id: int) -> None:
+        """Write every row to the output that ``output`` names."""
+        number = F.lit(batch_id).cast("bigint").alias("batch_id")
+        overwrite_partitions(batch.select("*", output.alias("output"), number), f"{self.path}/rows", ["output", "batch_id"])
+        batch.sparkSession.range(1).select(number).coalesce(1).write.mode("append").parquet(f"{self.path}/done")
+
+    def read(self, spark: SparkSession, output: str) -> DataFrame:
+        """The rows of one output from all batches that are complete."""
+        last = spark.read.schema("batch_id BIGINT").parquet(f"{self.path}/done").agg(F.max("batch_id")).first()[0]
+        rows = spark.read.schema(f"{self.schema}, output STRING, batch_id BIGINT").parquet(f"{self.path}/rows")
+        return rows.where((F.col("output") == output) & (F.col("batch_id") <= last)).drop("output", "batch_id")
+
+
 class KeyedTable:
     """A table with one current row per key, updated by upserts.
 

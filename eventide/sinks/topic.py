@@ -1,105 +1,27 @@
-"""Message topics: Kafka when brokers are given, else a folder-backed log.
-
-The folder log keeps the Kafka record layout (``key``, ``value`` as binary,
-``topic``, ``partition``, ``offset``, ``timestamp``) in parquet files, one
-partition folder per micro-batch, so a retried batch replaces its own
-messages.  It lets the publishing and consuming jobs run where no broker is
-reachable.
-"""
+"""Publishing to Kafka topics."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from eventide.sinks.tables import overwrite_partitions
-
-KAFKA_FORMAT = "kafka"
 
+def messages(rows: DataFrame) -> DataFrame:
+    """The ``key`` and ``value`` of every row as a topic stores them; rows without a key have none."""
+    key = F.col("key") if "key" in rows.columns else F.lit(None).cast("string")
+    return rows.select(key.cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
 
-def kafka_sink(df: DataFrame, topic: str, servers: str):
-    """Stream writer publishing ``key`` / ``value`` columns to a Kafka topic.
 
-    Delivery is at least once: a replayed micro-batch may publish again, so
-    values must be absolute (e.g. totals), making repeats harmless.
-    """
-    return (
-        df.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
-        .writeStream.format(KAFKA_FORMAT)
-        .option("kafka.bootstrap.servers", servers)
-        .option("topic", topic)
-    )
+def publish(rows: DataFrame, topic: str, servers: str) -> None:
+    """Send every row to ``topic``.  A repeated job sends them again."""
+    messages(rows).write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
 
 
-def kafka_pairs(spark: SparkSession, topic: str, servers: str, start: str = "latest", group: str | None = None) -> DataFrame:
-    """Stream of ``(key, value)`` text pairs with partition, offset and time.
+def kafka_sink(rows: DataFrame, topic: str, servers: str) -> DataStreamWriter:
+    """Stream writer that sends to ``topic``.
 
-    ``start`` is ``earliest`` or ``latest``; with ``group`` the consumer group
-    is named (offsets are still tracked in the query checkpoint).  A null key
-    stays null.
+    A replayed micro-batch may publish again, so values should be absolute, such
+    as totals, which makes repeats harmless.
     """
-    reader = (
-        spark.readStream.format(KAFKA_FORMAT)
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", start)
-    )
-    if group:
-        reader = reader.option("kafka.group.id", group)
-    return decode_pairs(reader.load())
-
-
-def kafka_values(spark: SparkSession, topic: str, servers: str, start: str = "latest") -> DataFrame:
-    """Stream of message values as text."""
-    return kafka_pairs(spark, topic, servers, start).select("value")
-
-
-def decode_pairs(records: DataFrame) -> DataFrame:
-    """UTF-8 ``key`` and ``value`` with the record coordinates."""
-    return records.select(
-        F.col("key").cast("string").alias("key"),
-        F.col("value").cast("string").alias("value"),
-        "partition",
-        "offset",
-        "timestamp",
-    )
-
-
-class FolderTopic:
-    """A topic stored as parquet files in a folder, one folder per batch."""
-
-    def __init__(self, path: str, name: str, partitions: int = 4):
-        self.path = path
-        self.name = name
-        self.partitions = partitions
-
-    def publish(self, messages: DataFrame, batch_id: int) -> None:
-        """Append ``key`` / ``value`` messages as batch ``batch_id``.
-
-        Messages are spread over partitions by key hash.  Offsets are unique
-        within a batch and increase in write order within each task; with
-        the batch number (kept beside them) they order a partition, though
-        unlike Kafka offsets they are not contiguous.  No single task
-        numbers a whole partition.
-        """
-        part = F.pmod(F.xxhash64("key"), F.lit(self.partitions)).cast("int")
-        m = messages.select(
-            F.col("key").cast("binary").alias("key"),
-            F.col("value").cast("binary").alias("value"),
-            F.lit(self.name).alias("topic"),
-            part.alias("partition"),
-            F.current_timestamp().alias("timestamp"),
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-            (F.lit(batch_id).cast("bigint") * (1 << 42) + F.monotonically_increasing_id()).alias("offset"),
-        )
-        overwrite_partitions(m, self.path, ["batch_id"])
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All messages, as a Kafka consumer would see them (earliest)."""
-        return decode_pairs(spark.read.parquet(self.path))
-
-    def compacted(self, spark: SparkSession) -> DataFrame:
-        """The last message per key, as log compaction keeps it."""
-        msgs = spark.read.parquet(self.path)
-        g = msgs.groupBy("key").agg(F.max_by("value", F.struct("batch_id", "offset")).alias("value"))
-        return g.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+    return messages(rows).writeStream.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic)

@@ -3,6 +3,8 @@ import json
 
 from eventide.plans import camera, connectors, lookups, words
 from eventide.sinks import jdbc
+from eventide.sinks.topic import messages
+from eventide.sources import topic as topics
 from tests.oracle import assert_same
 
 
@@ -24,16 +26,37 @@ def test_custom_source_stream(spark, odd, tmp_path):
     assert_same(spark.read.parquet(str(tmp_path / "out")), connectors.CUSTOM_SOURCE_READ_SQL, odd)
 
 
-def test_flow_topic_read(spark, odd):
-    got = connectors.flow_topic_read(spark, odd)
-    records = {r.value for r in camera.camera_lines_to_records(spark, odd).collect()}
-    rows = got.collect()
-    assert {r.value for r in rows} == records and len(rows) == len(records)
-    assert all(r.key == r.value.split("\t")[0] for r in rows)
-    per_part = {}
-    for r in rows:
-        per_part.setdefault(r.partition, []).append(r.offset)
-    assert all(len(set(v)) == len(v) for v in per_part.values())
+def test_flow_records_without_a_broker(spark, odd):
+    rows = connectors.flow_topic_read(spark, odd).collect()
+    assert sorted(r.value for r in rows) == sorted(r.value for r in camera.camera_lines_to_records(spark, odd).collect())
+    assert all(r.key == r.value.split("\t")[0] and r.offset is None for r in rows)
+
+
+def test_empty_last_fields_of_a_line_count(spark):
+    lines = ["1,c,'p',d,'t',r,,", "1,c,p,d,t,r,", "1,c,p,d,t,r", "monitor_id,,,,,,,"]
+    found = camera.flow_records(spark.createDataFrame(list(enumerate(lines)), "line_no bigint, line string")).collect()
+    assert [tuple(r) for r in found] == [(0, "1\tp\tt\t"), (1, "1\tp\tt\t")]
+
+
+def test_offsets_lead_from_one_read_to_the_next(spark):
+    schema = "key binary, value binary, partition int, offset long, timestamp timestamp"
+    first = topics.text_pairs(spark.createDataFrame([(b"a", b"1", 0, 5, None), (None, b"2", 0, 6, None), (b"b", "é".encode(), 2, 0, None)], schema))
+    assert [(r.key, r.value) for r in first.collect()] == [("a", "1"), (None, "2"), ("b", "é")]
+    done = topics.next_offsets(first, {1: 9, 2: 1})
+    assert done == {0: 7, 1: 9, 2: 1}
+    # Delivered again, new, before what was read, and on a partition that is new.
+    again = spark.createDataFrame([(0, 6), (0, 7), (1, 8), (3, 0)], "partition int, offset long")
+    assert {tuple(r) for r in again.where(topics.not_before(done)).collect()} == {(0, 7), (3, 0)}
+    assert again.where(topics.not_before({})).count() == 4
+    assert topics.offsets_option("flow", done) == '{"flow": {"0": 7, "1": 9, "2": 1}}'
+    assert topics.offsets_option("flow", "latest") == "latest"
+    assert topics.next_offsets(again.limit(0), done) == done
+
+
+def test_messages_are_bytes(spark):
+    rows = spark.createDataFrame([("a", "é"), (None, "")], "key string, value string")
+    assert [(r.key, r.value) for r in messages(rows).collect()] == [(bytearray(b"a"), bytearray("é".encode())), (None, bytearray())]
+    assert messages(rows.select("value")).where("key IS NULL").count() == 2
 
 
 def test_labelled_console_print(spark, odd):

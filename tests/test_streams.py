@@ -1,10 +1,14 @@
 import os
 import time
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from eventide.plans import camera, streams, words
+from eventide.plans import alerts, camera, car_state, streams, words
+from eventide.sinks import tables
+from eventide.streaming.processors import add_numbers
 from tests.oracle import assert_same, duckdb_rows, normalized
 
 
@@ -106,46 +110,68 @@ def test_running_word_count_stream_matches_batch(spark, odd, tmp_path):
     assert_same(got, words.RUNNING_WORD_COUNT_SQL, odd)
 
 
-def _with_sentinel(src_dir, dst_dir, table, parts, order, sentinel):
-    import pyarrow as pa
+@pytest.mark.parametrize("files", [None, 1])
+def test_last_timers_fire_at_the_end_of_input(spark, odd, tmp_path, files):
+    landing = str(tmp_path / "in")
+    land(odd, landing, "car_passes", 3, order="arrival_time")
+    assert_same(streams.overspeed_delayed_alert(spark, landing, files), car_state.OVERSPEED_DELAYED_ALERT_SQL, odd)
+    land(odd, landing, "order_log", 3, order="action_time")
+    paid, timed_out = streams.order_outputs(spark, landing, files)
+    assert {r.msg for r in paid.collect()} == {"paid"} and {r.msg for r in timed_out.collect()} == {"timeout"}
+    assert rows_of(paid.union(timed_out)) == rows_of(alerts.order_payment_timeout(spark, odd))
 
-    land(src_dir, dst_dir, table, parts, order=order)
-    t = pq.read_table(os.path.join(src_dir, f"{table}.parquet"))
-    # A far-future row that only moves the watermark past every open timer.
-    row = pa.table({f.name: pa.array([sentinel.get(f.name)], type=f.type) for f in t.schema})
-    pq.write_table(row, os.path.join(dst_dir, f"{table}-999.parquet"))
-
-
-def test_overspeed_alert_stream_matches_batch(spark, odd, tmp_path):
-    import datetime as dt
-
-    from eventide.plans import car_state
-    from eventide.sources.tables import stream
-    from eventide.streaming.runner import run_to_end, use_rocksdb_state
-
-    use_rocksdb_state(spark)
-    far = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
-    _with_sentinel(odd, str(tmp_path / "in"), "car_passes", 3, "arrival_time",
-                   {"seq": -1, "car_id": "sentinel", "speed": 0, "event_time": far, "arrival_time": far})
-    out = streams.overspeed_alert_stream(stream(spark, str(tmp_path / "in"), "car_passes", 1))
-    writer = out.writeStream.format("parquet").option("path", str(tmp_path / "alerts"))
-    run_to_end(writer, str(tmp_path / "ckpt"))
-    got = spark.read.parquet(str(tmp_path / "alerts"))
-    assert rows_of(got) == rows_of(car_state.overspeed_delayed_alert(spark, odd))
-
-
-def test_order_outcome_stream_matches_batch(spark, odd, tmp_path):
-    from eventide.plans import alerts
-    from eventide.sources.tables import stream
-    from eventide.streaming.runner import run_to_end, use_rocksdb_state
-
-    use_rocksdb_state(spark)
-    _with_sentinel(odd, str(tmp_path / "in"), "order_log", 3, "action_time",
-                   {"oid": "sentinel", "status": "create", "pay_id": "", "action_time": 4_000_000_000})
-    out = streams.order_outcome_stream(stream(spark, str(tmp_path / "in"), "order_log", 1))
-    run_to_end(streams.split_outcomes_writer(out, str(tmp_path / "main"), str(tmp_path / "side")), str(tmp_path / "ckpt"))
-    cols = ["oid", "msg", "create_time", "pay_time"]
-    got = spark.read.parquet(str(tmp_path / "main")).select(*cols).unionByName(
-        spark.read.parquet(str(tmp_path / "side")).select(*cols))
-    assert spark.read.parquet(str(tmp_path / "main")).where("msg <> 'paid'").count() == 0
-    assert rows_of(got) == rows_of(alerts.order_payment_timeout(spark, odd))
+
+def test_timers_wait_for_input_to_end(spark, odd, tmp_path):
+    landing, run = str(tmp_path / "in"), str(tmp_path / "run")
+    land(odd, landing, "car_passes", 4, order="arrival_time", first=2)
+    early = streams.overspeed_delayed_alert(spark, landing, 1, run, finish=False).count()
+    land(odd, landing, "car_passes", 4, order="arrival_time")
+    assert 0 < early < streams.overspeed_delayed_alert(spark, landing, 1, run).count()
+    assert_same(streams.overspeed_delayed_alert(spark, landing, 1, run), car_state.OVERSPEED_DELAYED_ALERT_SQL, odd)
+
+
+def test_numbers_and_other_lines_go_to_two_outputs(spark, odd, tmp_path):
+    land(odd, str(tmp_path), "word_lines", 3, order="seq")
+    main, side = streams.number_outputs(spark, str(tmp_path), files_per_batch=1)
+    want = words.number_side_output(spark, odd)
+    assert rows_of(main) == rows_of(want.where("out = 'main'").drop("out"))
+    assert rows_of(side) == rows_of(want.where("out = 'side'").drop("out"))
+
+
+def test_a_batch_counts_for_all_outputs_or_none(spark, tmp_path):
+    outputs = tables.Outputs(str(tmp_path / "o"), "id BIGINT")
+    output = F.when(F.col("id") % 3 == 0, "main").otherwise("side")
+    for batch_id in (0, 1, 1):  # the second batch comes twice
+        outputs.write(spark.range(10 * batch_id, 10 * batch_id + 10), output, batch_id)
+    # A batch that broke off after its rows were written.
+    tables.overwrite_partitions(spark.range(20, 30).select("id", output.alias("output"), F.lit(2).alias("batch_id")), f"{tmp_path}/o/rows", ["output", "batch_id"])
+    assert sorted(r.id for r in outputs.read(spark, "main").collect()) == list(range(0, 20, 3))
+    assert outputs.read(spark, "side").count() == 13
+    outputs.write(spark.range(20, 30), output, 2)
+    assert outputs.read(spark, "main").count() + outputs.read(spark, "side").count() == 30
+
+
+def test_ranges_of_seen_numbers():
+    rng, ranges, seen = np.random.default_rng(1), np.array([], np.int64), set()
+    for _ in range(60):
+        numbers = np.unique(rng.integers(0, 200, rng.integers(0, 12)))
+        ranges, new = add_numbers(ranges, numbers)
+        assert numbers[new].tolist() == [n for n in numbers.tolist() if n not in seen]
+        seen |= set(numbers.tolist())
+        assert [n for a, b in zip(ranges[::2], ranges[1::2]) for n in range(a, b)] == sorted(seen)
+        assert (np.diff(ranges) > 0).all()  # ranges that touch are one
+
+
+def test_restarts_and_replays_change_no_flow(spark, odd, tmp_path):
+    landing, run = str(tmp_path / "in"), str(tmp_path / "run")
+    land(odd, landing, "car_passes", 4, order="seq", first=2)
+    streams.monitor_running_flow(spark, landing, 1, run_dir=run)
+    land(odd, landing, "car_passes", 4, order="seq")
+    passes = pq.read_table(os.path.join(odd, "car_passes.parquet"))
+    pq.write_table(passes, os.path.join(landing, "car_passes-replay.parquet"))
+    assert_same(streams.monitor_running_flow(spark, landing, 1, run_dir=run), streams.MONITOR_RUNNING_FLOW_SQL, odd)
+    state = spark.read.format("statestore").option("operatorId", 1).option("stateVarName", "seen").load(f"{run}/checkpoint")
+    held = state.selectExpr("value.ranges").collect()
+    # All passes but those without a monitor, as ranges in one or two rows.
+    blocks = {s // streams.BLOCK for s in passes["seq"].to_pylist()}
+    assert len(held) == len(blocks) and sum(len(r.ranges) for r in held) < 2 * passes["monitor_id"].null_count + 2 * len(blocks) + 2
