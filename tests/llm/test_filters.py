@@ -1,8 +1,10 @@
 """Language, quality, benchmark and duplicate filters against plain versions."""
 
+import math
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from eventide.llm import decontaminate, language, line_dedup, near_dedup, quality
@@ -68,6 +70,63 @@ def test_quality_verdict(documents, spark):
     assert quality.filter_quality(documents.limit(0)).count() == 0
 
 
+def plain_spreads(rows):
+    """Upper quartile and range of each measure by group; ``rows``: language, source and measures."""
+    def quartiles(own):
+        return [np.quantile([r[2][m] for r in own], (0.25, 0.75), method="inverted_cdf") for m in range(4)]
+
+    def mixed(own, above):
+        part = len(own) / (len(own) + quality.STRENGTH)
+        return [
+            (part * high + (1 - part) * top, part * (high - low) + (1 - part) * spread)
+            for (low, high), (top, spread) in zip(quartiles(own), above)
+        ]
+
+    everything = [(high, high - low) for low, high in quartiles(rows)]
+    out = {}
+    for lang in {r[0] for r in rows}:
+        of_lang = mixed([r for r in rows if r[0] == lang], everything)
+        for source in {r[1] for r in rows if r[0] == lang}:
+            out[lang, source] = mixed([r for r in rows if r[:2] == (lang, source)], of_lang)
+    return out
+
+
+def test_limits_follow_exact_quartiles_of_groups_of_any_size(spark):
+    import random
+
+    rng, rows = random.Random(8), []
+    for i in range(180):  # sketches of so few documents are exact
+        lang, source = rng.choice(("en", "en", "de", None)), rng.choice(("a", "a", "a", "b", None))
+        marks = rng.choice((0, 0, 1, 3, 900)) if source == "b" else rng.choice((0, 0, 0, 0, 1, 0, 2, 700))
+        words = [f"w{rng.randrange(10 ** rng.randrange(1, 9))}" for _ in range(rng.randrange(50, 300))] + ["#"] * marks
+        rng.shuffle(words)
+        rows.append((i, "\n".join(" ".join(words[k : k + 9]) for k in range(0, len(words), 9)) + "\nsame" * rng.choice((0, 0, 0, 2, 6)), lang, source))
+    measured = []
+    for _, text, lang, source in rows:
+        words, chars, symbols, lines, repeats = counts(text)
+        whole = len(text.split("\n"))
+        pairs = [(a + 1, b + 1) for a, b in ((symbols, chars), (lines, whole), (repeats, words), (chars, words))]
+        measured.append((lang, source, [math.log(a / b) for a, b in pairs], [1 / a + 1 / b for a, b in pairs]))
+    of_group = plain_spreads(measured)
+    want = {
+        i for (i, *_), (lang, source, own, chance) in zip(rows, measured)
+        if all(x <= top + 2.5 * math.sqrt(spread**2 + c) + 1e-9 for x, c, (top, spread) in zip(own, chance, of_group[lang, source]))
+    }
+    found = quality.filter_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.key for r in found if r.kept} == want - {r.key for r in found if r.base_failed}
+    assert 3 < len(rows) - len(want) < 60 and min(Counter(m[:2] for m in measured).values()) < 10
+
+
+def test_nearly_equal_texts_allow_small_changes(spark):
+    base = [f"word{i}" for i in range(120)]
+    rows = [(i, " ".join([*base[: i % 100], f"own{i}", *base[i % 100 :]]), "en", "form") for i in range(900)]
+    rows += [(1000 + i, " ".join(f"w{i * k % 9973}" for k in range(60 + i)), "en", "web") for i in range(300)]
+    # Made-up changes: one mark, and a text that is full of them.
+    rows += [(2000, rows[0][1] + " #1", "en", "form"), (2001, rows[0][1] + " $$$$" * 60, "en", "form")]
+    found = {r.key: r.kept for r in quality.filter_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert found[2000] and not found[2001] and sum(found.values()) > 1190
+
+
 def test_benchmark_items_are_found_whatever_case_and_marks(spark, documents):
     item = "Which animal sleeps through the whole winter in a den? The brown bear does."
     items = spark.createDataFrame([(1, item), (2, "What else grows here every spring? Grass."), (3, None), (4, "")], "item_id long, text string")
