@@ -57,7 +57,7 @@ def unpack_keys(data: bytes) -> np.ndarray:
 
 def parts_of(keys: np.ndarray, parts: int) -> Iterator[tuple[int, int, int]]:
     """Number, start and stop of each part that has some of the ascending ``keys``."""
-    cuts = np.searchsorted(keys >> np.uint64(48), (np.arange(parts + 1) * 65536 // parts).astype(np.uint64))
+    cuts = np.searchsorted(keys >> np.uint64(32), (np.arange(parts + 1) * (1 << 32) // parts).astype(np.uint64))
     return ((i, x, y) for i, (x, y) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if y > x)
 
 
@@ -75,12 +75,18 @@ class Model:
     tokens: int
     distinct: int
     singles: int  # words seen once
+    doubles: int  # words seen twice
     discounts: np.ndarray
 
+    @property
+    def hidden(self) -> float:
+        """How many words exist that training hasn't met, at least (Chao's estimate)."""
+        return max(1.0, self.singles * (self.singles - 1) / (2 * (self.doubles + 1)))
+
     def share(self, counts: np.ndarray) -> np.ndarray:
-        """Probability of words by count; all unseen words have that of the words seen once."""
+        """Probability of words by count; unseen words share that of all words seen once."""
         unseen = max(self.singles, 1)
-        return np.where(counts > 0, counts, unseen) / (self.tokens + unseen)
+        return np.where(counts > 0, counts, unseen / self.hidden) / (self.tokens + unseen)
 
     def seen(self, pairs: np.ndarray, context: np.ndarray) -> np.ndarray:
         """Discounted probability of pairs by their counts and those of their first words."""
@@ -228,10 +234,10 @@ def _open_contexts(both: DataFrame, model: Model, parts: int) -> DataFrame:
         ]
         return _rows(out, _OPEN)
 
-    return both.groupBy("batch").applyInArrow(score, _OPEN)
+    return both.repartition(parts, "batch").groupBy("batch").applyInArrow(score, _OPEN)
 
 
-def _factors(contexts: DataFrame, model: Model) -> DataFrame:
+def _factors(contexts: DataFrame, model: Model, parts: int) -> DataFrame:
     """Logarithms of the factors that each batch needs."""
 
     def weigh(group: pa.Table) -> pa.Table:
@@ -245,7 +251,7 @@ def _factors(contexts: DataFrame, model: Model) -> DataFrame:
             out.append(r | {"seen": pack(seen[p]), "unseen": pack(unseen[p])})
         return _rows(out, _FACTORS)
 
-    return contexts.groupBy("part").applyInArrow(weigh, _FACTORS)
+    return contexts.repartition(parts, "part").groupBy("part").applyInArrow(weigh, _FACTORS)
 
 
 def score_texts(docs: DataFrame, key: str, text: str, learn: Column) -> DataFrame:
@@ -258,18 +264,20 @@ def score_texts(docs: DataFrame, key: str, text: str, learn: Column) -> DataFram
     training texts every token is unseen.
     """
     spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(key).cast("bigint").alias("key"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text).cast("string").alias("text"))
     texts = stored(_batches(rows.where(F.col("key").isNotNull())), "texts")
-    answers = stored(_ask(texts, parts).groupBy("kind", "part").applyInArrow(_answer, _ANSWERS), "answers")
+    # As many parts as batches, so that a part holds the same amount whatever the corpus.
+    parts = max(texts.select("batch").count(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    answers = _ask(texts, parts).repartition(parts, "kind", "part").groupBy("kind", "part").applyInArrow(_answer, _ANSWERS)
+    answers = stored(answers, "answers")
     sizes = {k: np.zeros(TRUSTED + 3, np.int64) for k in (_WORDS, _PAIRS)}
     for r in answers.where("batch IS NULL").select("kind", "types").collect():  # two rows a part
         sizes[r.kind] += r.types
-    model = Model(int(sizes[_WORDS][-2]), int(sizes[_WORDS][-1]), int(sizes[_WORDS][0]), discounts(sizes[_PAIRS][: TRUSTED + 1]))
+    model = Model(int(sizes[_WORDS][-2]), int(sizes[_WORDS][-1]), int(sizes[_WORDS][0]), int(sizes[_WORDS][1]), discounts(sizes[_PAIRS][: TRUSTED + 1]))
     own = texts.drop("learn").withColumn("kind", F.lit(_TEXTS)).withColumn("part", F.lit(-1))
     both = own.unionByName(answers.where("batch IS NOT NULL").drop("types"), allowMissingColumns=True)
     scored = stored(_open_contexts(both, model, parts), "scores")
-    factors = _factors(scored.where("part >= 0").select("batch", "part", "keys", "figures", "needed"), model)
+    factors = _factors(scored.where("part >= 0").select("batch", "part", "keys", "figures", "needed"), model, parts)
     waiting = scored.where("part = -1").select("batch", "part", "docs", F.col("figures").alias("lengths"), "sums", "at", "text", F.col("unseen").alias("backs_off"))
 
     def finish(group: pa.Table) -> pa.Table:
@@ -284,7 +292,7 @@ def score_texts(docs: DataFrame, key: str, text: str, learn: Column) -> DataFram
             "train_tokens": np.full(len(lengths), model.tokens), "base_score": base, "score": score,
         })
 
-    return waiting.unionByName(factors, allowMissingColumns=True).groupBy("batch").applyInArrow(
+    return waiting.unionByName(factors, allowMissingColumns=True).repartition(parts, "batch").groupBy("batch").applyInArrow(
         finish, "key long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.scratch import stored
+from eventide.sinks.tables import overwrite_partitions
 
 SLOTS = 4096
 
@@ -38,7 +39,8 @@ def edit_map(weights: DataFrame, shards: int, previous: DataFrame | None = None)
     ``weights`` has ``slot, bytes``.  A slot stays in its shard while the shard
     holds no more than its even share; the others go, heaviest first, to the
     shard that is lightest by then.  Without ``previous`` all slots are dealt.
-    The fold runs over one row a slot, whatever the number of records.
+    Slots without bytes stay where they are or are dealt in turn, for records to
+    come.  The fold runs over one row a slot, whatever the number of records.
     """
     total = Window.partitionBy()
     slots = weights.withColumn("share", F.sum("bytes").over(total) / shards)
@@ -53,6 +55,9 @@ def edit_map(weights: DataFrame, shards: int, previous: DataFrame | None = None)
         kept = Window.partitionBy("home").orderBy(F.desc("bytes"), "slot")
         fits = (F.sum("bytes").over(kept) <= F.col("share")) & (F.col("home") < shards)
         slots = slots.withColumn("home", F.when(fits, F.col("home")))
+    slots = slots.withColumn("home", F.when(F.col("bytes") > 0, F.col("home")).otherwise(
+        F.when(F.col("home") < shards, F.col("home")).otherwise(F.pmod("slot", F.lit(shards)))
+    ))
     entry = F.struct((-F.col("bytes")).alias("weight"), "slot", "home")
     one = slots.groupBy("version").agg(F.sort_array(F.collect_list(entry)).alias("todo"))
     held = F.transform(
@@ -79,6 +84,18 @@ def edit_map(weights: DataFrame, shards: int, previous: DataFrame | None = None)
     )
 
 
+def keep_version(slot_map: DataFrame, path: str) -> None:
+    """Add a version to the table of all versions at ``path``; the same version again replaces itself."""
+    overwrite_partitions(slot_map.coalesce(1), path, ["version"])
+
+
+def read_map(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The map in its newest version, or as it was in an earlier one."""
+    versions = spark.read.schema("version INT, slot INT, shard INT, bytes BIGINT").parquet(path)
+    wanted = versions.agg(F.max("version")).first()[0] if version is None else version
+    return versions.where(F.col("version") == wanted)
+
+
 def place(sizes: DataFrame, slot_map: DataFrame) -> DataFrame:
     """Add each record's ``shard`` and its ``position`` there, gapless from 0.
 
@@ -106,10 +123,12 @@ def shard_records(
 
     Returns the placement (``key, size, text_crc32, slot, shard, position``)
     and the slot map it used.  Null texts count 8 bytes; repeated rows are
-    records of their own; an empty table gives two empty tables.
+    records of their own; an empty table gives an empty placement.
     """
     sizes = stored(record_sizes(records, key, text, slots), "sizes")
-    weights = sizes.groupBy("slot").agg(F.sum("size").alias("bytes"))
+    held = sizes.groupBy("slot").agg(F.sum("size").alias("bytes"))
+    every = records.sparkSession.range(slots).select(F.col("id").cast("int").alias("slot"))
+    weights = every.join(held, "slot", "left").withColumn("bytes", F.coalesce("bytes", F.lit(0)).cast("bigint"))
     slot_map = stored(edit_map(weights, shards, previous), "slot_map")
     return place(sizes, slot_map), slot_map
 

@@ -107,7 +107,8 @@ def plain_katz(texts, learn):
     for (a, b), n in pairs.items():
         after[a][b] = n
     factor = katz.discounts(np.array([sum(n == r for n in pairs.values()) for r in range(1, katz.TRUSTED + 2)]))
-    unseen = max(sum(n == 1 for n in words.values()), 1)
+    once, twice = (sum(n == k for n in words.values()) for k in (1, 2))
+    unseen, hidden = max(once, 1), max(1, once * (once - 1) / (2 * (twice + 1)))
     total = sum(words.values()) + unseen
 
     def chance(a, b):
@@ -116,20 +117,32 @@ def plain_katz(texts, learn):
         own, left = (1, left / n) if left else (n / (n + 1), 1 / (n + 1))
         if b in seen:
             return own * seen[b] * factor[min(seen[b], katz.TRUSTED + 1)] / n
-        return left * (words[b] or unseen) / total / (1 - sum(words[w] for w in seen) / total)
+        return left * (words[b] or unseen / hidden) / total / (1 - sum(words[w] for w in seen) / total)
 
-    return {d: sum(math.log10(chance(*p)) for p in zip(own, own[1:])) for d, own in streams.items()}, chance, words
+    return {d: sum(math.log10(chance(*p)) for p in zip(own, own[1:])) for d, own in streams.items()}, chance, words, hidden
 
 
 def test_scores_equal_a_plain_model_whose_contexts_sum_to_one(documents):
     texts = {r.doc_id: r.text for r in documents.collect()}
-    want, chance, words = plain_katz(texts, lambda d: d % 4 != 0)
+    want, chance, words, hidden = plain_katz(texts, lambda d: d % 4 != 0)
     for context in [*list(words)[:40], "not seen"]:
-        assert math.isclose(sum(chance(context, w) for w in [*words, "never seen"]), 1, rel_tol=1e-9)
+        assert math.isclose(sum(chance(context, w) for w in words) + hidden * chance(context, "never seen"), 1, rel_tol=1e-9)
     found = katz.score_texts(documents, "doc_id", "text", F.col("doc_id") % 4 != 0)
     assert {r.key: r.score for r in found.collect()} == pytest.approx(want, rel=1e-9)
 
 
+def test_made_up_words_score_below_new_text(spark):
+    import random
+
+    rng = random.Random(6)
+    vocabulary = [f"w{i}" for i in range(4000)]
+    texts = [" ".join(vocabulary[min(3999, int(rng.paretovariate(0.7)))] for _ in range(60)) for _ in range(600)]
+    texts += [" ".join(f"zz{i}q{k}" for k in range(60)) for i in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    score = {r.key: r.score for r in katz.score_texts(docs, "doc_id", "text", F.col("doc_id") < 500).collect()}
+    assert max(score[i] for i in range(600, 620)) < min(score[i] for i in range(500, 600))
+
+
 def test_rare_words_have_pairs_of_their_own(spark):
     words = [f"w{i}" for i in range(90000)]
     rows = [(1, " ".join(words)), (2, " ".join(words)), (4, " ".join(words[:3000])), (8, " ".join(words[:3000][::-1]))]
@@ -139,6 +152,23 @@ def test_rare_words_have_pairs_of_their_own(spark):
     assert score[4] / 3000 > -0.5 and score[8] / 3000 < -4
 
 
+def test_a_small_map_places_every_record(spark, tmp_path):
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("text"))
+    _, slots = sharding.shard_records(docs.limit(200), "doc_id", "text", 8)
+    assert sorted(r.slot for r in slots.collect()) == list(range(sharding.SLOTS))
+    placed = sharding.place(sharding.record_sizes(docs, "doc_id", "text"), slots)
+    rows = Counter(r.shard for r in placed.select("shard").collect())
+    assert sum(rows.values()) == 6000 and set(rows) == set(range(8)) and max(rows.values()) < 1.3 * min(rows.values())
+    path = f"{tmp_path}/map"
+    sharding.keep_version(slots, path)
+    _, edited = sharding.shard_records(docs, "doc_id", "text", 9, previous=sharding.read_map(spark, path))
+    for _ in range(2):  # a repeated job leaves one copy
+        sharding.keep_version(edited, path)
+    for version, shards in ((None, 9), (2, 9), (1, 8)):
+        own = sharding.read_map(spark, path, version).collect()
+        assert len(own) == sharding.SLOTS and {r.shard for r in own} == set(range(shards))
+
+
 def test_shards_are_even_and_rebalancing_moves_little(documents, spark):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("é"), (F.col("id") % 90).cast("int")).alias("text"))
     placed, slots = sharding.shard_records(docs, "doc_id", "text", 8, slots=512)
