@@ -14,15 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import epoch_millis
-from eventide.operators import ordered
+from eventide.operators import joins, ordered
 from eventide.operators.rows import number_route
 from eventide.plans import camera
+from eventide.plans.lookups import NOT_FOUND_NAME
 from eventide.plans.words import word_tokens
 from eventide.session import new_run_dir
 from eventide.sinks import jdbc, kv, tables, text, topic
 from eventide.sources.tables import SCHEMAS, stream
 from eventide.sources.topic import topic_stream
-from eventide.streaming.processors import DelayedAlert, FirstSeen, FollowedOrTimeout, RunningCount
+from eventide.sources.watched import WatchedTable
+from eventide.streaming.processors import CountFirstSeen, DelayedAlert, FirstSeen, FollowedOrTimeout, RunningCount
 from eventide.streaming.runner import before_end, run_timers, run_to_end, use_rocksdb_state, with_end
 
 #: Opens a connection to a database or store, once in every task.
@@ -44,11 +46,20 @@ def monitor_totals_stream(records: DataFrame) -> DataFrame:
     use_rocksdb_state(records.sparkSession)
     some = records.where(F.col("monitor_id").isNotNull()).select("partition", F.expr(f"offset div {BLOCK}").alias("block"), "offset", "monitor_id")
     new = some.groupBy("partition", "block").transformWithStateInPandas(
-        statefulProcessor=FirstSeen("offset", "monitor_id"), outputStructType="monitor_id STRING, new BIGINT", outputMode="Update", timeMode="None"
+        statefulProcessor=CountFirstSeen("offset", ["monitor_id"]), outputStructType="monitor_id STRING, new BIGINT", outputMode="Update", timeMode="None"
     )
     return new.groupBy("monitor_id").agg(F.sum("new").alias("flow"))
 
 
+def once(records: DataFrame, number: str) -> DataFrame:
+    """Every record of a stream the first time that it comes, known by its number."""
+    use_rocksdb_state(records.sparkSession)
+    blocks = records.withColumn("block", F.expr(f"{number} div {BLOCK}")).groupBy("block")
+    return blocks.transformWithStateInPandas(
+        statefulProcessor=FirstSeen(number, records.columns), outputStructType=records.schema, outputMode="Append", timeMode="None"
+    )
+
+
 def pass_records(spark: SparkSession, data_dir: str, files_per_batch: int | None = None, servers: str | None = None) -> DataFrame:
     """Monitor and place of every record of the pass feed.
 
@@ -409,3 +420,34 @@ def number_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both outputs of ``number_outputs`` together, with the name of each line's output."""
     main, side = number_outputs(spark, data_dir)
     return main.withColumn("out", F.lit("main")).unionByName(side.withColumn("out", F.lit("side")))
+
+
+def owner_connected_lookup(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, run_dir: str | None = None
+) -> DataFrame:
+    """Passes connected with the watched owner files.
+
+    A ``fact`` has the name that its car's latest owner line gives by the time it
+    arrives; a ``load`` acknowledges a new line.  The files are looked at for
+    every micro-batch, and an edited line counts for all passes after it.
+    """
+    run = run_dir or new_run_dir(spark, "owner_connected_lookup")
+    owners = WatchedTable(f"{data_dir.rstrip('/')}/car_owners*.parquet", SCHEMAS["car_owners"], f"{run}/owners")
+
+    def connect(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        owners.poll(session, batch_id)
+        known = owners.lines(session, batch_id)
+        passes = batch.withColumn("arrival_time", F.timestamp_micros("arrival"))
+        named = joins.asof_lookup(
+            passes, known, "car_id", "arrival_time", "snapshot_time", "name", "name", NOT_FOUND_NAME,
+            update_order="batch_id", strictly_before=False,
+        )
+        facts = named.select(F.lit("fact").alias("kind"), F.col("seq").alias("ref"), "car_id", "name")
+        new = known.where(F.col("batch_id") == batch_id)
+        loads = new.select(F.lit("load").alias("kind"), F.lit(None).cast("bigint").alias("ref"), "car_id", "name")
+        tables.overwrite_partitions(facts.unionByName(loads).withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{run}/table", ["batch_id"])
+
+    passes = stream(spark, data_dir, "car_passes", files_per_batch).select("seq", "car_id", F.unix_micros("arrival_time").alias("arrival"))
+    run_to_end(once(passes, "seq").writeStream.foreachBatch(connect), f"{run}/checkpoint")
+    return spark.read.schema("kind STRING, ref BIGINT, car_id STRING, name STRING, batch_id BIGINT").parquet(f"{run}/table").drop("batch_id")

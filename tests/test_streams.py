@@ -1,13 +1,16 @@
+import datetime as dt
 import os
 import time
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.plans import alerts, camera, car_state, streams, words
+from eventide.plans import alerts, camera, car_state, lookups, streams, words
 from eventide.sinks import tables
+from eventide.sources.watched import WatchedTable
 from eventide.streaming.processors import add_numbers
 from tests.oracle import assert_same, duckdb_rows, normalized
 
@@ -175,3 +178,45 @@ def test_restarts_and_replays_change_no_flow(spark, odd, tmp_path):
     # All passes but those without a monitor, as ranges in one or two rows.
     blocks = {s // streams.BLOCK for s in passes["seq"].to_pylist()}
     assert len(held) == len(blocks) and sum(len(r.ranges) for r in held) < 2 * passes["monitor_id"].null_count + 2 * len(blocks) + 2
+
+
+def test_connected_lookup_matches_sql(spark, odd, tmp_path):
+    land(odd, str(tmp_path), "car_passes", 3, order="seq")
+    land(odd, str(tmp_path), "car_owners", 1)
+    assert_same(streams.owner_connected_lookup(spark, str(tmp_path), files_per_batch=1), lookups.OWNER_CONNECTED_LOOKUP_SQL, odd)
+
+
+def test_an_edited_owner_file_counts_for_later_passes(spark, tmp_path):
+    landing, run = str(tmp_path / "in"), str(tmp_path / "run")
+    os.makedirs(landing)
+    day = [dt.datetime(2026, 3, d, tzinfo=dt.timezone.utc) for d in range(1, 9)]
+
+    def write(name, rows, columns):
+        pq.write_table(pa.table(dict(zip(columns, zip(*rows)))), f"{landing}/{name}.parquet")
+
+    def owners(*rows):
+        write("car_owners", rows, ["snapshot_time", "car_id", "name"])
+
+    def passes(number, *rows):
+        write(f"car_passes-{number}", rows, ["seq", "car_id", "arrival_time"])
+        return {(r.kind, r.ref, r.car_id, r.name) for r in streams.owner_connected_lookup(spark, landing, run_dir=run).collect()}
+
+    owners((day[0], "A", "Ann"), (day[0], "B", "Bob"))
+    first = passes(0, (1, "A", day[1]), (2, "C", day[1]))
+    assert first == {("fact", 1, "A", "Ann"), ("fact", 2, "C", "not found name"), ("load", None, "A", "Ann"), ("load", None, "B", "Bob")}
+    assert passes(1, (3, "B", day[2])) == first | {("fact", 3, "B", "Bob")}
+    # The same file with one name changed and one line less; a pass comes again.
+    owners((day[0], "A", "Amy"))
+    later = passes(2, (4, "A", day[3]), (5, "B", day[3]), (1, "A", day[1]))
+    assert later - first == {("fact", 3, "B", "Bob"), ("fact", 4, "A", "Amy"), ("fact", 5, "B", "Bob"), ("load", None, "A", "Amy")}
+
+
+def test_a_retried_batch_sees_the_files_as_before(spark, tmp_path):
+    path = f"{tmp_path}/t.parquet"
+    watched = WatchedTable(path, "v BIGINT", f"{tmp_path}/run")
+    for batch_id, values in ((0, [1, 2, 2]), (0, [1, 2, 2, 3]), (1, [1, 2, 2, 3]), (2, [1, 2, 2, 3])):
+        if values != [1, 2, 2] or not os.path.exists(path):
+            pq.write_table(pa.table({"v": values}), path)
+        watched.poll(spark, batch_id)
+    found = {i: sorted(r.v for r in watched.lines(spark, i).collect()) for i in range(3)}
+    assert found == {0: [1, 2, 2], 1: [1, 2, 2, 3], 2: [1, 2, 2, 3]}
