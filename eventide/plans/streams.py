@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventide.functions.time import epoch_millis
 from eventide.operators import joins, ordered
@@ -25,7 +26,7 @@ from eventide.sources.tables import SCHEMAS, stream
 from eventide.sources.topic import topic_stream
 from eventide.sources.watched import WatchedTable
 from eventide.streaming.processors import CountFirstSeen, DelayedAlert, FirstSeen, FollowedOrTimeout, RunningCount
-from eventide.streaming.runner import before_end, run_timers, run_to_end, use_rocksdb_state, with_end
+from eventide.streaming.runner import before_end, run_timers, run_to_end, start, use_rocksdb_state, with_end
 
 #: Opens a connection to a database or store, once in every task.
 Connect = Callable[[], object]
@@ -422,6 +423,25 @@ def number_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     return main.withColumn("out", F.lit("main")).unionByName(side.withColumn("out", F.lit("side")))
 
 
+def _owner_files(data_dir: str, run: str) -> WatchedTable:
+    return WatchedTable(f"{data_dir.rstrip('/')}/car_owners*.parquet", SCHEMAS["car_owners"], f"{run}/owners")
+
+
+def _first_passes(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    """Car and arrival (in microseconds) of each pass, without copies."""
+    passes = stream(spark, data_dir, "car_passes", files_per_batch)
+    return once(passes.select("seq", "car_id", F.unix_micros("arrival_time").alias("arrival")), "seq")
+
+
+def _with_names(passes: DataFrame, owners: DataFrame) -> DataFrame:
+    """Passes with the name that the latest owner line of the car gives by the time it arrives."""
+    named = joins.asof_lookup(
+        passes.withColumn("arrival_time", F.timestamp_micros("arrival")), owners, "car_id", "arrival_time", "snapshot_time", "name", "name",
+        NOT_FOUND_NAME, update_order="batch_id", strictly_before=False,
+    )
+    return named.select("seq", "car_id", "name")
+
+
 def owner_connected_lookup(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None, run_dir: str | None = None
 ) -> DataFrame:
@@ -432,22 +452,54 @@ def owner_connected_lookup(
     every micro-batch, and an edited line counts for all passes after it.
     """
     run = run_dir or new_run_dir(spark, "owner_connected_lookup")
-    owners = WatchedTable(f"{data_dir.rstrip('/')}/car_owners*.parquet", SCHEMAS["car_owners"], f"{run}/owners")
+    owners = _owner_files(data_dir, run)
 
     def connect(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        owners.poll(session, batch_id)
-        known = owners.lines(session, batch_id)
-        passes = batch.withColumn("arrival_time", F.timestamp_micros("arrival"))
-        named = joins.asof_lookup(
-            passes, known, "car_id", "arrival_time", "snapshot_time", "name", "name", NOT_FOUND_NAME,
-            update_order="batch_id", strictly_before=False,
-        )
-        facts = named.select(F.lit("fact").alias("kind"), F.col("seq").alias("ref"), "car_id", "name")
+        owners.poll(batch.sparkSession, batch_id)
+        known = owners.lines(batch.sparkSession, batch_id)
+        facts = _with_names(batch, known).select(F.lit("fact").alias("kind"), F.col("seq").alias("ref"), "car_id", "name")
         new = known.where(F.col("batch_id") == batch_id)
         loads = new.select(F.lit("load").alias("kind"), F.lit(None).cast("bigint").alias("ref"), "car_id", "name")
         tables.overwrite_partitions(facts.unionByName(loads).withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{run}/table", ["batch_id"])
 
-    passes = stream(spark, data_dir, "car_passes", files_per_batch).select("seq", "car_id", F.unix_micros("arrival_time").alias("arrival"))
-    run_to_end(once(passes, "seq").writeStream.foreachBatch(connect), f"{run}/checkpoint")
+    run_to_end(_first_passes(spark, data_dir, files_per_batch).writeStream.foreachBatch(connect), f"{run}/checkpoint")
     return spark.read.schema("kind STRING, ref BIGINT, car_id STRING, name STRING, batch_id BIGINT").parquet(f"{run}/table").drop("batch_id")
+
+
+def _naming(passes: DataFrame, data_dir: str, run: str) -> DataStreamWriter:
+    """Writer that reloads the owners for each micro-batch and names the owner of each pass."""
+    owners = _owner_files(data_dir, run)
+
+    def name(batch: DataFrame, batch_id: int) -> None:
+        owners.poll(batch.sparkSession, batch_id)
+        named = _with_names(batch.where("seq IS NOT NULL"), owners.lines(batch.sparkSession, batch_id))
+        tables.overwrite_partitions(named.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{run}/table", ["batch_id"])
+
+    return passes.writeStream.foreachBatch(name)
+
+
+def named_passes(spark: SparkSession, run: str) -> DataFrame:
+    """What ``owner_refreshing_lookup`` or ``keep_naming`` has written to ``run``."""
+    return spark.read.schema("seq BIGINT, car_id STRING, name STRING, batch_id BIGINT").parquet(f"{run}/table").drop("batch_id")
+
+
+def owner_refreshing_lookup(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, run_dir: str | None = None
+) -> DataFrame:
+    """Passes with owner names from a dimension that is reloaded for every micro-batch.
+
+    Reloads only add: a car that is no longer listed keeps its last name.
+    """
+    run = run_dir or new_run_dir(spark, "owner_refreshing_lookup")
+    run_to_end(_naming(_first_passes(spark, data_dir, files_per_batch), data_dir, run), f"{run}/checkpoint")
+    return named_passes(spark, run)
+
+
+def keep_naming(spark: SparkSession, data_dir: str, run: str, every: str = "2 seconds") -> StreamingQuery:
+    """``owner_refreshing_lookup`` as a query that runs on and reloads the owners ``every`` so often.
+
+    A clock among its sources makes it reload while no passes arrive too.
+    """
+    passes = _first_passes(spark, data_dir, None)
+    clock = spark.readStream.format("rate").load().select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in passes.schema])
+    return start(_naming(passes.unionByName(clock), data_dir, run), f"{run}/checkpoint", available_now=False, interval=every)

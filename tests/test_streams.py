@@ -186,6 +186,44 @@ def test_connected_lookup_matches_sql(spark, odd, tmp_path):
     assert_same(streams.owner_connected_lookup(spark, str(tmp_path), files_per_batch=1), lookups.OWNER_CONNECTED_LOOKUP_SQL, odd)
 
 
+def test_refreshing_lookup_matches_sql(spark, odd, tmp_path):
+    land(odd, str(tmp_path), "car_passes", 2, order="seq")
+    land(odd, str(tmp_path), "car_owners", 1)
+    assert_same(streams.owner_refreshing_lookup(spark, str(tmp_path), files_per_batch=1), lookups.OWNER_REFRESHING_LOOKUP_SQL, odd)
+
+
+def test_owners_are_reloaded_by_the_clock(spark, tmp_path):
+    landing, run = str(tmp_path / "in"), str(tmp_path / "run")
+    os.makedirs(landing)
+    days = [dt.datetime(2026, 3, d, tzinfo=dt.timezone.utc) for d in (1, 2)]
+
+    def owners(cars, name):
+        rows = {"snapshot_time": [days[0]] * len(cars), "car_id": cars, "name": [name] * len(cars)}
+        pq.write_table(pa.table(rows), f"{landing}/car_owners.parquet")
+
+    def wait(done):
+        until = time.time() + 120
+        while not done():
+            assert query.isActive and time.time() < until
+            time.sleep(0.5)
+
+    def known():
+        return {r.name for r in WatchedTable("", "name STRING", f"{run}/owners").lines(spark, 1 << 40).select("name").collect()}
+
+    owners(["A", "B"], "old")
+    pq.write_table(pa.table({"seq": [1], "car_id": ["A"], "arrival_time": [days[1]]}), f"{landing}/car_passes-0.parquet")
+    query = streams.keep_naming(spark, landing, run, every="1 second")
+    try:
+        wait(lambda: os.path.exists(f"{run}/table") and streams.named_passes(spark, run).count() == 1)
+        owners(["A"], "newer")
+        wait(lambda: "newer" in known())  # no pass has come since
+        pq.write_table(pa.table({"seq": [2, 3], "car_id": ["A", "B"], "arrival_time": [days[1]] * 2}), f"{landing}/car_passes-1.parquet")
+        wait(lambda: streams.named_passes(spark, run).count() == 3)
+    finally:
+        query.stop()
+    assert {tuple(r) for r in streams.named_passes(spark, run).collect()} == {(1, "A", "old"), (2, "A", "newer"), (3, "B", "old")}
+
+
 def test_an_edited_owner_file_counts_for_later_passes(spark, tmp_path):
     landing, run = str(tmp_path / "in"), str(tmp_path / "run")
     os.makedirs(landing)
