@@ -344,12 +344,13 @@ def overspeed_alert_stream(passes: DataFrame, delay_ms: int = 2000) -> DataFrame
     p = passes.withWatermark("arrival_time", "0 seconds")
     fast = F.when(before_end("arrival_time") & (F.col("speed") > 100), F.col("car_id"))
     p = p.select(fast.alias("car_id"), "arrival_time", epoch_millis("arrival_time").alias("t_ms")).where("car_id IS NOT NULL")
-    return p.groupBy("car_id").transformWithStateInPandas(
+    fired = p.groupBy("car_id").transformWithState(
         statefulProcessor=DelayedAlert("t_ms", delay_ms, "car_id"),
-        outputStructType="car_id STRING, alert_time TIMESTAMP",
+        outputStructType="car_id STRING, alert_ms BIGINT",
         outputMode="Append",
         timeMode="EventTime",
     )
+    return fired.select("car_id", F.timestamp_millis("alert_ms").alias("alert_time"))
 
 
 def overspeed_delayed_alert(
@@ -373,7 +374,7 @@ def order_outcome_stream(orders: DataFrame, timeout: int = 900, delay: str = "0
     o = orders.withColumn("ts", F.timestamp_seconds("action_time")).withWatermark("ts", delay)
     kind = F.when(F.col("status") == "create", 0).when(F.col("status") == "pay", 1)
     o = o.select("oid", "ts", F.col("action_time").alias("t"), F.when(before_end("ts"), kind).alias("k")).where("k IS NOT NULL")
-    return o.groupBy("oid").transformWithStateInPandas(
+    return o.groupBy("oid").transformWithState(
         statefulProcessor=FollowedOrTimeout("oid", timeout),
         outputStructType="oid STRING, msg STRING, create_time BIGINT, pay_time BIGINT",
         outputMode="Append",
