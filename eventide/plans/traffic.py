@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import epoch_millis, utc_day, utc_hour_start, utc_minute_key
-from eventide.operators import ordered, rows, windows
+from eventide.operators import ordered, ranks, rows, windows
 from eventide.plans.common import distinct_passes
 from eventide.session import cut_lineage
 from eventide.sources.tables import load
@@ -90,7 +90,7 @@ def _ranked_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_speed_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cars of each 10-second processing-time window ranked by speed."""
-    d = windows.window_sort(_ranked_input(spark, data_dir), "arrival_time", "seq", "speed", "10 seconds")
+    d = ranks.window_sort(_ranked_input(spark, data_dir), "arrival_time", "seq", "speed", "10 seconds")
     return d.select("window_start", "window_end", "rank", "seq", "car_id", "speed")
 
 
@@ -127,13 +127,10 @@ def sliding_speed_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed ranking plus slowest and fastest car, 30-minute windows every 5 s.
 
     Each record lies in 360 windows, so the output is 360 rows per record.
-    Records are shuffled to time chunks (at most two copies each) and the
-    windows are generated in the chunk's task; rank, slowest and fastest
-    come from one sorted pass per window.
+    No task holds a whole window: its records are ranked in parts by speed.
     """
-    d = windows.window_sort(
-        _ranked_input(spark, data_dir), "arrival_time", "seq", "speed", "30 minutes", "5 seconds", item="car_id"
-    )
+    passes = _ranked_input(spark, data_dir)
+    d = ranks.sliding_sort(passes, "arrival_time", "seq", "speed", "car_id", "30 minutes", "5 seconds")
     return d.select("window_start", "window_end", "rank", "seq", "car_id", "speed", "min_car_id", "max_car_id")
 
 

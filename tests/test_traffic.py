@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.operators import ranks
 from eventide.plans import traffic
 from tests.oracle import assert_same, duckdb_rows
 
@@ -145,3 +146,35 @@ def test_monitor_flow_forecast_beats_hourly_mean(spark, data_root, table):
     assert all(f >= 0 for f, _ in rows.values())
     error = sum((rows[m, t][0] - n) ** 2 for m, t, _, n in naive)
     assert error <= 0.95 * sum((mean - n) ** 2 for _, _, mean, n in naive)
+
+
+def brute_ranks(rows, size, slide):
+    """(window start, seq, rank, slowest, fastest) by sorting every window; times in seconds."""
+    held = {}
+    for seq, car, speed, t in rows:
+        if speed is not None and t is not None:
+            for start in range(t - t % slide, t - size, -slide):
+                held.setdefault(start, []).append((speed, seq, car))
+    for start, own in held.items():
+        own.sort(key=lambda r: r[:2])
+        for i, (_, seq, _) in enumerate(own):
+            yield start, seq, i + 1, own[0][2], own[-1][2]
+
+
+@pytest.mark.parametrize("size,slide", [(60, 20), (50, 20), (10, 25)])
+def test_ranks_of_a_hot_value_and_split_parts(spark, monkeypatch, size, slide):
+    monkeypatch.setattr(ranks, "PART", 2000)
+    rows = [(i, None if i % 7 == 0 else f"c{i}", 60 if i % 3 else i % 11, i * 37 % 300) for i in range(6000)]
+    rows += [(6000, "x", None, 5), (6001, "x", 5, None), (6002, "x", -1, 100_000)]
+    df = spark.createDataFrame(rows, "seq long, car string, speed long, t long").withColumn("t", F.timestamp_seconds("t"))
+    got = ranks.sliding_sort(df, "t", "seq", "speed", "car", f"{size} seconds", f"{slide} seconds")
+    got = got.select(F.unix_seconds("window_start"), "seq", "rank", "min_car", "max_car").collect()
+    assert sorted(map(tuple, got), key=lambda r: r[:2]) == sorted(brute_ranks(rows, size, slide), key=lambda r: r[:2])
+    got = ranks.window_sort(df, "t", "seq", "speed", f"{size} seconds").select(F.unix_seconds("window_start"), "seq", "rank")
+    assert sorted(map(tuple, got.collect())) == sorted(r[:3] for r in brute_ranks(rows, size, size))
+
+
+def test_no_rows_have_no_ranks(spark):
+    df = spark.createDataFrame([], "seq long, car string, speed long, t timestamp")
+    assert ranks.sliding_sort(df, "t", "seq", "speed", "car", "1 minute", "20 seconds").isEmpty()
+    assert ranks.window_sort(df, "t", "seq", "speed", "1 minute").isEmpty()
