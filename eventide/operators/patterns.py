@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from eventide.operators import ordered
 
+HOUR_MS = 3_600_000
+
 
 def drop_late(df: DataFrame, ts: str, seq: str, width: int | None = None) -> DataFrame:
     """Drop rows whose time is below the largest time of an earlier row.
@@ -74,6 +76,39 @@ def repeated_within(
     )
 
 
+def repeats_by_day(df: DataFrame, key: str, ts: str, seq: str, times: int, within: int) -> DataFrame:
+    """Per key and UTC ``day``: how many runs ``repeated_within`` finds (``runs``) and how many rows they cover (``rows``).
+
+    Times are in milliseconds; a run counts on the day of its first row; ``seq`` is
+    unique.  The runs aren't listed: a row with ``n`` rows less than ``within`` after
+    it starts one run for each length from ``times`` on, and a row is covered if
+    the last start before it is less than ``within`` ago.  So the work grows with
+    the rows, however dense they are.  A key's rows are split by hour.
+    """
+    if within > HOUR_MS:
+        raise ValueError("runs may span at most an hour")
+    own, reach = F.floor(F.col(ts) / HOUR_MS), F.floor((F.col(ts) - within + 1) / HOUR_MS)
+    rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(
+        F.col(key).alias("_ev_key"), F.col(ts).alias("_ev_t"), F.col(seq).alias("_ev_id"), own.alias("_ev_own"),
+        F.explode(F.array_distinct(F.array(own, reach))).alias("_ev_hour"),
+    )
+    hour = Window.partitionBy("_ev_key", "_ev_hour")
+    ahead = hour.orderBy("_ev_t").rangeBetween(0, within - 1)
+    tied = Window.partitionBy("_ev_key", "_ev_hour", "_ev_t").orderBy("_ev_id")
+    length = F.count(F.lit(1)).over(ahead) - F.row_number().over(tied) + 1
+    starts = F.when(F.col("_ev_own") == F.col("_ev_hour"), F.greatest(length - times + 1, F.lit(0))).otherwise(0)
+    rows = rows.withColumn("_ev_runs", starts)
+    so_far = hour.orderBy("_ev_t", "_ev_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = F.max(F.when(F.col("_ev_runs") > 0, F.col("_ev_t"))).over(so_far)
+    rows = rows.withColumn("_ev_covered", F.coalesce(F.col("_ev_t") - last < within, F.lit(False))).where("_ev_covered")
+    day = F.date_from_unix_date(F.floor(F.col("_ev_hour") / 24).cast("int"))
+    # A row near the start of an hour may be covered from both hours: once a day is enough.
+    once = rows.groupBy("_ev_key", day.alias("day"), "_ev_id").agg(F.sum("_ev_runs").alias("_ev_runs"))
+    return once.groupBy(F.col("_ev_key").alias(key), "day").agg(
+        F.sum("_ev_runs").alias("runs"), F.count(F.lit(1)).alias("rows")
+    )
+
+
 def preceded_by(
     df: DataFrame, key: str, ts: str, seq: str, before: Column, after: Column, times: int, within: int
 ) -> DataFrame:

@@ -9,15 +9,19 @@ from eventide.operators import patterns
 from eventide.sources.tables import load
 
 
-def failed_login_bursts(spark: SparkSession, data_dir: str, width: int | None = None, bucket: int | None = None) -> DataFrame:
-    """Every run of 3+ successive failed logins of a user spanning < 10 s.
+def _failed_logins(spark: SparkSession, data_dir: str, width: int | None = None) -> DataFrame:
+    """Failed logins of known users.
 
     Late events (time below an earlier event's time) are dropped first, as
     with ascending event-time timestamps; only the exact type 'fail' counts.
     """
-    logins = load(spark, data_dir, "login_events")
-    on_time = patterns.drop_late(logins, "login_time", "id", width=width)
-    fails = on_time.where(F.col("username").isNotNull() & (F.col("login_type") == "fail"))
+    on_time = patterns.drop_late(load(spark, data_dir, "login_events"), "login_time", "id", width=width)
+    return on_time.where(F.col("username").isNotNull() & (F.col("login_type") == "fail"))
+
+
+def failed_login_bursts(spark: SparkSession, data_dir: str, width: int | None = None, bucket: int | None = None) -> DataFrame:
+    """Every run of 3+ successive failed logins of a user spanning < 10 s."""
+    fails = _failed_logins(spark, data_dir, width)
     return patterns.repeated_within(fails, "username", "login_time", "id", 3, 10_000, bucket=bucket)
 
 
@@ -41,12 +45,8 @@ FAILED_LOGIN_BURSTS_SQL = BURSTS_SQL + "SELECT * FROM bursts"
 
 def brute_force_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and day: bursts of failed logins and distinct failures covered."""
-    m = failed_login_bursts(spark, data_dir)
-    day = F.date_from_unix_date(F.floor(F.col("first_time") / 86_400_000).cast("int"))
-    e = m.select("username", day.alias("day"), F.struct("first_id", "last_id").alias("_m"), F.explode("ids").alias("_id"))
-    return e.groupBy("username", "day").agg(
-        F.count_distinct("_m").alias("bursts"), F.count_distinct("_id").alias("failures")
-    )
+    found = patterns.repeats_by_day(_failed_logins(spark, data_dir), "username", "login_time", "id", 3, 10_000)
+    return found.withColumnsRenamed({"runs": "bursts", "rows": "failures"})
 
 
 BRUTE_FORCE_USERS_SQL = BURSTS_SQL + """

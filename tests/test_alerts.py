@@ -166,3 +166,19 @@ def test_payments_to_refund_reasons_across_gaps(spark, tmp_path):
     df.write.parquet(f"{tmp_path}/order_log.parquet")
     got = sorted(tuple(r) for r in alerts.payments_to_refund(spark, str(tmp_path)).collect())
     assert got == [("a", "p1", 5000, "late"), ("b", "p3", 9000, "double"), ("c", "p5", 0, "double"), ("d", "p6", 1, "no order")] == refunds(rows)
+
+
+def test_bursts_counted_from_positions(spark):
+    """Dense failures around midnight and an hour's edge, some at equal times."""
+    day = 86_400_000
+    times = sorted([day - 20_000 + 900 * i for i in range(40)] + [day - 1, day, day, day + 9_999, day + 3_600_000 - 1, day + 3_600_000, day + 3_600_001])
+    rows = [(i, "u", t) for i, t in enumerate(times)] + [(100, "v", 5), (101, "v", 6), (102, None, 7), (103, "v", None)]
+    df = spark.createDataFrame(rows, "id long, username string, login_time long")
+    runs = [(a, b) for a in range(len(times)) for b in range(a + 2, len(times)) if times[b] - times[a] < 10_000]
+    want = [
+        ("u", d, sum(times[a] // day == d for a, _ in runs), len({i for a, b in runs if times[a] // day == d for i in range(a, b + 1)}))
+        for d in (0, 1)
+    ]
+    got = patterns.repeats_by_day(df, "username", "login_time", "id", 3, 10_000)
+    got = got.select("username", F.unix_date("day"), "runs", "rows").collect()
+    assert sorted(map(tuple, got)) == want
