@@ -245,14 +245,14 @@ def owner_table_upsert(spark: SparkSession, data_dir: str, run_dir: str | None =
     current row comes from the latest snapshot that contains it.
     """
     from eventide.session import new_run_dir
-    from eventide.sinks.tables import KeyedTable, ddl, overwrite_partitions
+    from eventide.sinks.tables import KeyedTable, ddl
 
     run = run_dir or new_run_dir(spark, "owner_table_upsert")
     table = KeyedTable(f"{run}/owners", ["car_id"])
     rows = load(spark, data_dir, "car_owners").select(
         "car_id", "name", F.col("snapshot_time").alias("updated_at"), F.unix_micros("snapshot_time").alias("batch_id")
     )
-    overwrite_partitions(rows, table.path, ["batch_id"])
+    table.upsert_all(rows)
     return table.current(spark, ddl(rows.drop("batch_id"))).select("car_id", "name", "updated_at")
 
 

@@ -277,15 +277,18 @@ def camera_folder_watch(spark: SparkSession, data_dir: str, files_per_batch: int
     return spark.read.schema(camera.GOOD_SCHEMA + ", source STRING, day DATE").parquet(passes).select(*camera.GOOD_COLUMNS)
 
 
-def rolling_line_files(spark: SparkSession, data_dir: str, files_per_batch: int | None = None, max_rows: int = 1_000_000) -> DataFrame:
+def rolling_line_files(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, max_bytes: int = text.MAX_BYTES, run_dir: str | None = None
+) -> DataFrame:
     """Lines written to a folder per hour, read back from the files alone.
 
     Lines end at a line feed only, so a text that holds one comes back as
-    several lines; all else in it, carriage returns included, stays.
+    several lines; all else in it, carriage returns included, stays.  Called again
+    with the same ``run_dir``, the job adds the lines that are new.
     """
-    run = new_run_dir(spark, "rolling_line_files")
+    run = run_dir or new_run_dir(spark, "rolling_line_files")
     lines = stream(spark, data_dir, "word_lines", files_per_batch)
-    writer = text.rolling_files(lines, "line", "received_at", max_rows).option("path", f"{run}/files")
+    writer = text.rolling_files(lines, "line", "received_at", max_bytes).option("path", f"{run}/files")
     run_to_end(writer, f"{run}/checkpoint")
     return text.read_rolled(spark, f"{run}/files")
 
@@ -320,7 +323,7 @@ def running_word_count(spark: SparkSession, data_dir: str, files_per_batch: int
     batch replaces its own rows.
     """
     run = run_dir or new_run_dir(spark, "running_word_count")
-    counted = tables.KeyedTable(f"{run}/table", ["seq", "position"])
+    counted = f"{run}/table"
     totals = tables.KeyedTable(f"{run}/totals", ["word"])
     columns, total = "seq BIGINT, position INT, word STRING, count BIGINT", "word STRING, total BIGINT"
 
@@ -331,12 +334,13 @@ def running_word_count(spark: SparkSession, data_dir: str, files_per_batch: int
             known = totals.current(batch.sparkSession, total, before=batch_id)
             tokens = tokens.unionByName(known.withColumns({"seq": F.lit(BEFORE_ALL), "position": F.lit(-1)}))
         numbered = ordered.keyed_running_sum(tokens, ["word"], ["seq", "position"], {"count": F.coalesce("total", F.lit(1))})
-        counted.upsert(numbered.where("position >= 0").select("seq", "position", "word", "count"), batch_id)
-        new = counted.batch(batch.sparkSession, batch_id, columns)
+        numbered = numbered.where("position >= 0").select("seq", "position", "word", "count", F.lit(batch_id).cast("bigint").alias("batch_id"))
+        tables.overwrite_partitions(numbered, counted, ["batch_id"])
+        new = batch.sparkSession.read.schema(f"{columns}, batch_id BIGINT").parquet(counted).where(F.col("batch_id") == batch_id)
         totals.upsert(new.groupBy("word").agg(F.max("count").alias("total")), batch_id)
 
     run_to_end(stream(spark, data_dir, "word_lines", files_per_batch).writeStream.foreachBatch(count), f"{run}/checkpoint")
-    return spark.read.schema(f"{columns}, batch_id BIGINT").parquet(counted.path).drop("batch_id")
+    return spark.read.schema(f"{columns}, batch_id BIGINT").parquet(counted).drop("batch_id")
 
 
 def overspeed_alert_stream(passes: DataFrame, delay_ms: int = 2000) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.plans import alerts, camera, car_state, lookups, streams, words
-from eventide.sinks import tables
+from eventide.sinks import tables, text
 from eventide.sources.watched import WatchedTable
 from eventide.streaming.processors import add_numbers
 from tests.oracle import assert_same, duckdb_rows, normalized
@@ -95,8 +95,24 @@ def test_camera_folder_watch_restart(spark, odd, tmp_path):
     assert_same(got, camera.CAMERA_LINES_INGEST_SQL, odd)
 
 
-def test_rolling_line_files_round_trip(spark, odd):
-    assert_same(streams.rolling_line_files(spark, odd, max_rows=100), streams.ROLLING_LINE_FILES_SQL, odd)
+def test_rolling_line_files_over_a_restart(spark, odd, tmp_path):
+    landing, run = str(tmp_path / "in"), str(tmp_path / "run")
+    land(odd, landing, "word_lines", 4, first=2)
+    streams.rolling_line_files(spark, landing, files_per_batch=1, max_bytes=300, run_dir=run)
+    land(odd, landing, "word_lines", 4)
+    got = streams.rolling_line_files(spark, landing, files_per_batch=1, max_bytes=300, run_dir=run)
+    assert_same(got, streams.ROLLING_LINE_FILES_SQL, odd)
+    files = [f.read_bytes() for f in (tmp_path / "run/files").rglob("part-*.txt")]
+    assert all(len(f) <= 300 or f.count(b"\n") == 1 for f in files)
+
+
+@pytest.mark.parametrize("cuts", [[], [3], [1, 2, 5, 6]])
+def test_lines_fill_files_up_to_their_size(cuts):
+    sizes, state, got = [4, 6, 1, 25, 5, 5, 1, 10], (0, 0), []
+    for a, b in zip([0, *cuts], [*cuts, len(sizes)]):
+        numbers, state = text.file_numbers(np.array(sizes[a:b]), 10, *state)
+        got += numbers.tolist()
+    assert got == [0, 0, 1, 2, 3, 3, 4, 5] and state == (5, 10)
 
 
 def test_rolling_line_files_part_at_line_feeds_only(spark, tmp_path):
