@@ -10,6 +10,9 @@ import os
 import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,8 +89,6 @@ def cached_file_lookup(
         return dict(zip(table.column("k").to_pylist(), table.column("v").to_pylist()))
 
     def apply(mapping, pdf):
-        import numpy as np
-
         keys = pdf[key]
         hit = keys.map(lambda k: k in mapping)
         vals = keys.map(lambda k: mapping.get(k))
@@ -97,42 +98,21 @@ def cached_file_lookup(
     return rich_map(facts, load, apply, schema)
 
 
-def word_pairs_udtf():
-    """A table function turning a line into ``(word, 1)`` rows.
-
-    The line is trimmed like ``String.trim`` and split like ``String.split``
-    on single spaces.
-    """
-    from pyspark.sql.functions import udtf
-
-    @udtf(returnType="word: string, one: int")
-    class SplitWords:
-        def eval(self, line: str):
-            if line is None:
-                return
-            trimmed = _jvm_trim(line)
-            for w in _jvm_split(trimmed):
-                yield w, 1
+#: The characters that ``String.trim`` removes at both ends.
+TRIMMED = "".join(map(chr, range(0x21)))
 
-    return SplitWords
 
+@F.arrow_udtf(returnType="word: string, one: int")
+class WordPairs:
+    """A table function from lines (the first column) to ``(word, 1)`` rows.
 
-def _jvm_trim(s: str) -> str:
-    start, end = 0, len(s)
-    while start < end and ord(s[start]) <= 0x20:
-        start += 1
-    while end > start and ord(s[end - 1]) <= 0x20:
-        end -= 1
-    return s[start:end]
-
+    A line is trimmed like ``String.trim`` and split at single spaces, a whole
+    Arrow batch at once.  An empty line is one empty word; a null line has none.
+    """
 
-def _jvm_split(s: str, sep: str = " ") -> list[str]:
-    if s == "":
-        return [""]
-    parts = s.split(sep)
-    while parts and parts[-1] == "":
-        parts.pop()
-    return parts
+    def eval(self, lines: pa.RecordBatch) -> Iterator[pa.Table]:
+        words = pc.list_flatten(pc.split_pattern(pc.utf8_trim(lines.column(0), TRIMMED), " "))
+        yield pa.table({"word": words, "one": pa.array(np.ones(len(words), np.int32))})
 
 
 def keyed_process(df: DataFrame, keys: list[str], order_cols: list[str], processor: Callable, schema: str) -> DataFrame:
@@ -153,18 +133,12 @@ def keyed_process(df: DataFrame, keys: list[str], order_cols: list[str], process
     return df.groupBy(*keys).applyInPandas(run, schema)
 
 
-def table_function(df: DataFrame, udtf, column: str, name: str | None = None) -> DataFrame:
-    """Apply a table function to ``column`` of every row through a SQL
-    ``LATERAL`` join; returns the input columns plus the function's columns.
-    Works on batch and streaming inputs."""
-    import uuid
-
-    spark = df.sparkSession
-    fname = name or f"tf_{uuid.uuid4().hex}"
-    view = f"v_{uuid.uuid4().hex}"
-    spark.udtf.register(fname, udtf)
+def table_function(df: DataFrame, udtf) -> DataFrame:
+    """The rows that a table function makes of ``df``, given to it in Arrow batches."""
+    name, view = f"tf_{uuid.uuid4().hex}", f"v_{uuid.uuid4().hex}"
+    df.sparkSession.udtf.register(name, udtf)
     df.createOrReplaceTempView(view)
-    return spark.sql(f"SELECT * FROM {view}, LATERAL {fname}({column})")
+    return df.sparkSession.sql(f"SELECT * FROM {name}(TABLE({view}))")
 
 
 def aggregate(grouped, parts: dict, finish) -> DataFrame:

@@ -25,6 +25,7 @@ from eventide.sinks import jdbc, kv, tables, text, topic
 from eventide.sources.tables import SCHEMAS, stream
 from eventide.sources.topic import topic_stream
 from eventide.sources.watched import WatchedTable
+from eventide.streaming.process import keyed_process
 from eventide.streaming.processors import CountFirstSeen, DelayedAlert, FirstSeen, FollowedOrTimeout, RunningCount
 from eventide.streaming.runner import before_end, run_timers, run_to_end, start, use_rocksdb_state, with_end
 
@@ -377,12 +378,9 @@ def order_outcome_stream(orders: DataFrame, timeout: int = 900, delay: str = "0
     """Streaming order outcomes; deadlines expire through event-time timers."""
     o = orders.withColumn("ts", F.timestamp_seconds("action_time")).withWatermark("ts", delay)
     kind = F.when(F.col("status") == "create", 0).when(F.col("status") == "pay", 1)
-    o = o.select("oid", "ts", F.col("action_time").alias("t"), F.when(before_end("ts"), kind).alias("k")).where("k IS NOT NULL")
-    return o.groupBy("oid").transformWithState(
-        statefulProcessor=FollowedOrTimeout("oid", timeout),
-        outputStructType="oid STRING, msg STRING, create_time BIGINT, pay_time BIGINT",
-        outputMode="Append",
-        timeMode="EventTime",
+    o = o.select("oid", "ts", (F.col("action_time") * 1000).alias("t_ms"), F.when(before_end("ts"), kind).alias("k"))
+    return keyed_process(
+        o.where("k IS NOT NULL"), "oid", "t_ms", ["k"], FollowedOrTimeout(timeout), "msg STRING, create_time BIGINT, pay_time BIGINT"
     )
 
 
@@ -400,7 +398,7 @@ def order_outputs(
     orders = stream(spark, data_dir, "order_log", files_per_batch)
     outputs = tables.Outputs(f"{run}/outcomes", "oid STRING, msg STRING, create_time BIGINT, pay_time BIGINT")
     outcomes = order_outcome_stream(with_end(orders, f"{run}/end"), delay=delay)
-    writer = outcomes.writeStream.foreachBatch(lambda b, i: outputs.write(b, F.when(F.col("msg") == "paid", "main").otherwise("side"), i))
+    writer = outcomes.writeStream.foreachBatch(lambda b, i: outputs.write(b, F.col("output"), i))
     run_timers(writer, f"{run}/checkpoint", orders, "action_time", f"{run}/end", finish)
     return outputs.read(spark, "main"), outputs.read(spark, "side")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.text import java_split, parse_java_long
 from eventide.operators import aggregates, count_windows, rows, windows
+from eventide.operators.udfs import WordPairs
 from eventide.plans.common import seq_width
 from eventide.sources.tables import load
 
@@ -75,17 +76,13 @@ SELECT seq, position, false AS is_add, word, n - 1 AS count FROM r WHERE n > 1
 def table_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word count as a SQL table query over a user table function.
 
-    The function trims each line (characters up to U+0020) and yields
+    The function trims the lines (characters up to U+0020) and yields
     ``(word, 1)`` per token; SQL sums the ones per word.
     """
-    from eventide.operators.udfs import word_pairs_udtf
-
     view = f"lines_{uuid.uuid4().hex}"
     load(spark, data_dir, "word_lines").select("line").createOrReplaceTempView(view)
-    spark.udtf.register("split_words", word_pairs_udtf())
-    return spark.sql(
-        f"SELECT w.word AS word, sum(w.one) AS count FROM {view}, LATERAL split_words(line) w GROUP BY w.word"
-    )
+    spark.udtf.register("split_words", WordPairs)
+    return spark.sql(f"SELECT word, sum(one) AS count FROM split_words(TABLE({view})) GROUP BY word")
 
 
 TABLE_WORD_COUNT_SQL = """

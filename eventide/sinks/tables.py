@@ -42,7 +42,7 @@ class Outputs:
     def write(self, batch: DataFrame, output: Column, batch_id: int) -> None:
         """Write every row to the output that ``output`` names."""
         number = F.lit(batch_id).cast("bigint").alias("batch_id")
-        overwrite_partitions(batch.select("*", output.alias("output"), number), f"{self.path}/rows", ["output", "batch_id"])
+        overwrite_partitions(batch.withColumn("output", output).select("*", number), f"{self.path}/rows", ["output", "batch_id"])
         batch.sparkSession.range(1).select(number).coalesce(1).write.mode("append").parquet(f"{self.path}/done")
 
     def read(self, spark: SparkSession, output: str) -> DataFrame:

@@ -71,10 +71,10 @@ def test_with_time_units(spark):
 
 
 def test_table_function_and_aggregate(spark):
-    df = spark.createDataFrame([("  a b a ",), ("",)], "line string")
-    pairs = udfs.table_function(df, udfs.word_pairs_udtf(), "line")
+    df = spark.createDataFrame([("  a b a ",), ("",), (None,), ("\t\x00é  \u2003\r",), (" \n ",)], "line string")
+    pairs = udfs.table_function(df, udfs.WordPairs)
     got = sorted((r.word, r.one) for r in pairs.collect())
-    assert got == [("", 1), ("a", 1), ("a", 1), ("b", 1)]
+    assert got == [("", 1), ("", 1), ("", 1), ("a", 1), ("a", 1), ("b", 1), ("é", 1), ("\u2003", 1)]
     nums = spark.createDataFrame([("k", 10), ("k", 20), ("j", 5)], "k string, v bigint")
     mean = udfs.aggregate(nums.groupBy("k"), {"total": F.sum("v"), "n": F.count("v")}, F.col("total") / F.col("n"))
     assert {r.k: r.result for r in mean.collect()} == {"k": 15.0, "j": 5.0}
