@@ -8,7 +8,7 @@ import pytest
 
 from eventide.plans import calls, event_time, lookups, traffic, words
 
-PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDTF")
+PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "MapInArrow", "FlatMapGroupsInArrow", "PythonUDTF")
 
 
 def plan_text(df) -> str:
@@ -21,7 +21,7 @@ def plan_text(df) -> str:
 NATIVE = [
     traffic.monitor_flow_tumbling,
     traffic.car_speed_avg_sliding,
-    traffic.sliding_speed_sort,
+    traffic.window_speed_sort,
     traffic.segment_travel_times,
     lookups.city_asof_lookup,
     lookups.owner_refreshing_lookup,
@@ -39,13 +39,12 @@ def test_native_jobs_have_no_python_step(spark, sf001, job):
     assert not any(op in text for op in PYTHON_OPERATORS), text
 
 
-@pytest.mark.parametrize("job", [traffic.car_speed_avg_sliding, traffic.sliding_speed_sort],
-                         ids=["avg", "sort"])
-def test_sliding_windows_generated_after_the_shuffle(spark, sf001, job):
+@pytest.mark.parametrize("job,reads", [(traffic.car_speed_avg_sliding, 1), (traffic.sliding_speed_sort, 2)], ids=["avg", "sort"])
+def test_sliding_windows_generated_after_the_shuffle(spark, sf001, job, reads):
     text = plan_text(job(spark, sf001))
-    exchange = text.index("Exchange hashpartitioning(_ev_chunk")
-    generate = text.index("Generate explode(sequence(")
-    # The plan prints parents first: the window generator sits above the
-    # chunk exchange, so only (at most two) copies per row are shuffled.
-    assert generate < exchange
-    assert text.count("Generate explode(sequence(") == 2
+    assert "Exchange hashpartitioning(_ev_chunk" in text
+    # The plan prints parents first: the window generator sits above every
+    # exchange, so only (at most two) copies per row are shuffled.
+    assert text.index("Generate explode(sequence(") < text.index("Exchange")
+    # One generator makes the windows, and one for each read of the rows their chunks.
+    assert text.count("Generate explode(sequence(") == 1 + reads
