@@ -1,5 +1,6 @@
 import json
 
+import pyarrow.parquet as pq
 
 from eventide.plans import camera, connectors, lookups, words
 from eventide.sinks import jdbc
@@ -14,6 +15,18 @@ def test_custom_source_batch(spark, odd):
     assert_same(df, connectors.CUSTOM_SOURCE_READ_SQL, odd)
 
 
+def test_custom_source_reads_a_folder_with_and_without_statistics(spark, tmp_path):
+    folder = tmp_path / "word_lines.parquet"
+    lines = spark.range(40).selectExpr("id AS seq", "timestamp_seconds(id) AS received_at", "'w' || id AS line")
+    lines.where("seq < 30").repartition(3).write.parquet(str(folder))
+    plain = pq.ParquetWriter(folder / "part-plain.parquet", (rest := lines.where("seq >= 30").toArrow()).schema, write_statistics=False)
+    plain.write_table(rest)
+    plain.close()
+    got = connectors.custom_source_read(spark, str(tmp_path), partitions=4)
+    assert got.rdd.getNumPartitions() == 4
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, lines.collect()))
+
+
 def test_custom_source_stream(spark, odd, tmp_path):
     from eventide.sources import custom
     from eventide.sources.tables import SCHEMAS, table_path
