@@ -68,24 +68,23 @@ def cached_file_lookup(
     dim = dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(value).alias(value))
     if dim.limit(max_rows + 1).count() > max_rows:
         return joins.lookup(facts, dim, F.col(key), key, value, out, default)
-    folder = new_run_dir(spark, "cached_file")
-    # Files shipped with addFile are keyed by their name on every executor; a
-    # name used twice with other content would fail every later task fetch.
-    path = f"{folder}/dimension_{uuid.uuid4().hex}"
-    dim.select(F.col(key).alias("k"), F.col(value).alias("v")).coalesce(1).write.parquet(path)
-    spark.sparkContext.addFile(path, recursive=True)
-    name = os.path.basename(path)
+    path = f"{new_run_dir(spark, 'cached_file')}/dimension"
+    dim = dim.select(F.col(key).alias("k"), F.col(value).alias("v"))
+    dim.repartition(1).write.parquet(path)
+    # A cluster distributes single files only, no local folders.  Spark gives each
+    # file that it writes a name of its own, by which the tasks find it.
+    (file,) = spark.read.schema(dim.schema).parquet(path).inputFiles()
+    spark.sparkContext.addFile(file)
+    name = os.path.basename(file)
     schema = ", ".join(
         [f"`{f.name}` {f.dataType.simpleString()}" for f in facts.schema.fields] + [f"`{out}` string"]
     )
 
     def load():
-        import glob
-
         import pyarrow.parquet as pq
         from pyspark import SparkFiles
 
-        table = pq.read_table([p for p in glob.glob(os.path.join(SparkFiles.get(name), "*.parquet"))])
+        table = pq.read_table(SparkFiles.get(name))
         return dict(zip(table.column("k").to_pylist(), table.column("v").to_pylist()))
 
     def apply(mapping, pdf):

@@ -1,4 +1,7 @@
+import os
+
 import pytest
+from pyspark import SparkFiles
 
 from eventide.operators import joins
 from eventide.plans import lookups
@@ -33,6 +36,14 @@ def test_cached_lookup_twice_in_one_session(spark, odd):
     assert spark.range(10).count() == 10
 
 
+def test_cached_lookup_distributes_a_single_file(spark, odd):
+    """Clusters refuse to distribute a local folder."""
+    before = set(spark.sparkContext.listFiles)
+    lookups.owner_lookup_cached(spark, odd)
+    (added,) = set(spark.sparkContext.listFiles) - before
+    assert os.path.isfile(SparkFiles.get(os.path.basename(added)))
+
+
 def test_owner_history_gap_and_null_name(spark, tmp_path):
     """A car missing from one snapshot starts anew; a null name equals a null name."""
     rows = [(1, "a", "x"), (2, "a", "x"), (4, "a", "x"), (1, "b", None), (2, "b", None), (3, "b", "y"), (3, "c", "z"), (4, "c", "z")]
