@@ -97,6 +97,25 @@ def test_car_speed_avg_sliding(spark, sf001):
     assert_same(traffic.car_speed_avg_sliding(spark, sf001), traffic.CAR_SPEED_AVG_SLIDING_SQL, sf001)
 
 
+def test_sliding_means_of_whole_and_fractional_values(spark):
+    """One row for each change of a mean is spread over windows, not one for each record."""
+    from eventide.operators.windows import sliding_avg
+
+    rows = [("a", 1, 10), ("a", 3, 20), ("a", 3, None), ("b", 9, None), ("a", 90, 5), (None, 4, 7)]
+    df = spark.createDataFrame(rows, "k string, s bigint, v bigint").withColumn("ts", F.timestamp_seconds("s"))
+    expected = {}
+    for k, s, v in rows:
+        for start in range(-9, 100, 3):
+            if start <= s < start + 10:
+                expected.setdefault((k, start), []).append(v)
+    means = {at: sum(v for v in vs if v is not None) / n if (n := sum(v is not None for v in vs)) else None for at, vs in expected.items()}
+    whole = sliding_avg(df, ["k"], "ts", "v", "10 seconds", "3 seconds")
+    assert "_ev_to" in whole._jdf.queryExecution().optimizedPlan().toString()
+    for got in (whole, sliding_avg(df.withColumn("v", F.col("v").cast("double")), ["k"], "ts", "v", "10 seconds", "3 seconds")):
+        got = got.select("k", F.unix_seconds("window_start").alias("s"), "avg_speed").collect()
+        assert len(got) == len(means) and {(r.k, r.s): r.avg_speed for r in got} == means
+
+
 def test_sliding_windows_when_slide_does_not_divide_size(spark):
     from eventide.operators.windows import sliding_windows
 
