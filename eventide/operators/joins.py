@@ -8,14 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.operators import ordered
 
 BROADCAST_MAX_ROWS = 2_000_000
-#: Updates of one key that every fact of the key may look through.
-LONGEST_HISTORY = 1000
+#: Updates of one key that are broadcast, and how many of them stand in one list.  A
+#: fact finds its list by bisecting the first times of the key's lists.
+LONGEST_HISTORY = 10_000
+HISTORY_BLOCK = 16
 
 
 def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -79,7 +81,7 @@ def asof_lookup(
     ``update_order`` wins.
 
     Up to ``max_rows`` updates, at most ``LONGEST_HISTORY`` a key, are broadcast
-    as one list per key, and facts stay where they are.  More are merged with the
+    as short lists in order of time, and facts stay where they are.  More are merged with the
     facts into one ordered stream per key, split into time ranges, so a hot key
     spreads over tasks and no fact is paired with more than its own answer.
     """
@@ -91,13 +93,25 @@ def asof_lookup(
         )
     order = F.col(update_order) if update_order else F.lit(0)
     update = F.struct(F.col(update_time).alias("t"), order.alias("o"), F.col(value).alias("v"))
-    history = updates.groupBy(F.col(update_key or key).alias("_ev_k")).agg(
-        F.sort_array(F.collect_list(update), asc=False).alias("_ev_updates")
+    updates = updates.where(F.col(update_time).isNotNull()).select(F.col(update_key or key).alias("_ev_k"), update.alias("_ev_u"))
+    place = F.row_number().over(Window.partitionBy("_ev_k").orderBy("_ev_u"))
+    blocks = updates.withColumn("_ev_b", F.ceil(place / HISTORY_BLOCK).cast("int")).groupBy("_ev_k", "_ev_b").agg(
+        F.sort_array(F.collect_list("_ev_u"), asc=False).alias("_ev_updates"), F.min("_ev_u.t").alias("_ev_t")
     )
-    j = facts.join(F.broadcast(history), F.col(key) == F.col("_ev_k"), "left")
+    starts = blocks.groupBy(F.col("_ev_k").alias("_ev_key")).agg(F.sort_array(F.collect_list("_ev_t")).alias("_ev_starts"))
     now = F.col(fact_time)
-    seen = F.filter("_ev_updates", lambda u: u["t"] < now if strictly_before else u["t"] <= now)
-    j = j.withColumn("_ev_found", F.get(seen, F.lit(0)))
+
+    def seen(t: Column) -> Column:
+        return t < now if strictly_before else t <= now
+
+    j = facts.join(F.broadcast(starts), F.col(key) == F.col("_ev_key"), "left")
+    halves = F.array(*[F.lit(1 << i) for i in reversed(range((LONGEST_HISTORY // HISTORY_BLOCK).bit_length()))])
+    block = F.aggregate(
+        halves, F.lit(0), lambda at, step: F.when(seen(F.get("_ev_starts", at + step - 1)), at + step).otherwise(at)
+    )
+    j = j.select(*facts.columns, block.alias("_ev_block"))
+    j = j.join(F.broadcast(blocks), (F.col(key) == F.col("_ev_k")) & (F.col("_ev_block") == F.col("_ev_b")), "left")
+    j = j.withColumn("_ev_found", F.get(F.filter("_ev_updates", lambda u: seen(u["t"])), F.lit(0)))
     result = F.when(F.col("_ev_found").isNotNull(), F.col("_ev_found.v")).otherwise(F.lit(default))
     return j.withColumn(out, result).select(*facts.columns, out)
 

@@ -44,6 +44,19 @@ def test_cached_lookup_distributes_a_single_file(spark, odd):
     assert os.path.isfile(SparkFiles.get(os.path.basename(added)))
 
 
+def test_asof_lookup_reads_a_short_part_of_a_long_history(spark):
+    """Updates 0, 0, 2, 2, 4, 4... of one key: equal times stand on both sides of a list's end."""
+    updates = spark.range(1, 2000).selectExpr("'k' AS k", "id AS o", "timestamp_seconds(id div 2 * 2) AS u", "'v' || id AS v")
+    facts = spark.range(-1, 2010).selectExpr("id AS seq", "if(id = 7, 'other', 'k') AS k", "timestamp_seconds(id) AS t")
+    for strict in (True, False):
+        got = joins.asof_lookup(facts, updates, "k", "t", "u", "v", "v", "none", update_order="o", strictly_before=strict)
+        plan = got._jdf.queryExecution().optimizedPlan().toString()
+        assert "_ev_block" in plan and "_ev_is_fact" not in plan
+        for r in got.collect():
+            last = min((r.seq - strict) // 2 * 2 + 1, 1999)
+            assert r.v == ("none" if last < 1 or r.seq == 7 else f"v{last}"), r
+
+
 def test_owner_history_gap_and_null_name(spark, tmp_path):
     """A car missing from one snapshot starts anew; a null name equals a null name."""
     rows = [(1, "a", "x"), (2, "a", "x"), (4, "a", "x"), (1, "b", None), (2, "b", None), (3, "b", "y"), (3, "c", "z"), (4, "c", "z")]
