@@ -28,7 +28,12 @@ LONGEST = 1 << 10
 #: Bytes of text whose words share a trie.
 BATCH = 1 << 22
 #: Pairs of tokens, and words, that a Python worker remembers.
-PAIRS, WORDS = 1_000_000, 300_000
+PAIRS, WORDS = 1_000_000, 500_000
+#: From so many words on, one with marks behind it is put together from the two each time.
+MARKED = 150_000
+#: Marks that a split never joins to letters, and letters that stay letters in lower case.
+MARKS = ".,;:!?|#$%&*<>()-"
+LETTERS = frozenset(c for c in map(chr, range(65, 256)) if c.isalpha())
 
 
 class TrieEncoder:
@@ -61,6 +66,8 @@ class TrieEncoder:
         #: A split that drops white space never joins what it parts.
         self.by_word = bool(self.ends)
         self.split = word_pattern(spec) if self.by_word else None
+        #: Whether the split always parts a letter from the marks behind it.
+        self.parts_marks = bool(self.split) and all(self.split.findall(f"a{m}") == ["a", m] for m in MARKS)
         self.known: dict[str, bytes] = {}
 
     def _merged(self, ids: list[int]) -> list[int]:
@@ -138,6 +145,11 @@ class TrieEncoder:
             part = self.tokenizer.normalizer.normalize_str(part)
         return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(part)]
 
+    def _marked(self, parts: set[str]) -> dict[str, tuple[str, str]]:
+        """The parts that are a word with marks behind it, each with the two."""
+        cut = ((p, p.rstrip(MARKS)) for p in parts)
+        return {p: (word, p[len(word) :]) for p, word in cut if len(word) < len(p) and word[-1:] in LETTERS}
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers; null and empty texts have none.
 
@@ -152,17 +164,26 @@ class TrieEncoder:
             else:
                 parts.append([text] if text else [])
         known = self.known
-        new = {p: self._pieces(p) for p in {p for own in parts if own for p in own if p not in known}}
+        unknown = {p for own in parts if own for p in own if p not in known}
+        marked = self._marked(unknown) if self.parts_marks else {}
+        unknown -= marked.keys()
+        unknown.update(p for pair in marked.values() for p in pair if p not in known)
+        new = {p: self._pieces(p) for p in unknown}
         words = {w for own in new.values() for w in own}
         # A word that stands alone elsewhere, without a mark, is known already.
         ids = {w: known[w] for w in words & known.keys() if w.isascii() and w.isalpha()} if self.by_word else {}
         ids |= {w: np.array(i, "<u4").tobytes() for w, i in self.encode_words(words - ids.keys())}
         for part, words in new.items():
             known[part] = b"".join([ids[w] for w in words])
+        for part, (word, marks) in marked.items():
+            known[part] = known[word] + known[marks]
         out = [
             np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() if own is None else b"".join([known[p] for p in own])
             for text, own in zip(texts, parts)
         ]
+        if len(known) > MARKED:
+            for part in marked:
+                del known[part]
         if len(known) > WORDS:
             for part in new:
                 del known[part]

@@ -145,3 +145,13 @@ def test_words_of_a_trie_share_prefixes():
     for word in ("cart", "car", "care", "dog", "car"):
         trie_bpe.insert(root, word)
     assert root == {"c": {"a": {"r": {"t": "cart", "": "car", "e": "care"}}}, "d": "dog"}
+
+
+def test_rare_words_with_marks_are_put_together_from_known_parts(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    monkeypatch.setattr(trie_bpe, "MARKED", 0)
+    encoder = trie_bpe.TrieEncoder(path)
+    texts = ["Qorvex, qorvex. (qorvex) qorvex-, İ. don't, 12,", "qorvex; ,qorvex!?"]  # made up for the test
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert "qorvex" in encoder.known and "qorvex." not in encoder.known
