@@ -48,3 +48,12 @@ def test_sliding_windows_generated_after_the_shuffle(spark, sf001, job, reads):
     assert text.index("Generate explode(sequence(") < text.index("Exchange")
     # One generator makes the windows, and one for each read of the rows their chunks.
     assert text.count("Generate explode(sequence(") == 1 + reads
+
+
+def test_sliding_ranks_shuffle_the_rows_once(spark, sf001):
+    """Counts and ranks read the same shuffled rows, so these are on disk once."""
+    df = traffic.sliding_speed_sort(spark, sf001)
+    df.tail(1)
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in final
+    assert "Exchange hashpartitioning(seq" not in final
