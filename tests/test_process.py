@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.streaming.process import keyed_process
-from eventide.streaming.runner import run_to_end
+from eventide.streaming.process import GROUPS, keyed_process
+from eventide.streaming.runner import run_to_end, start
 
 
 class Visits:
@@ -43,3 +43,24 @@ def test_rows_and_timers_come_in_order_of_time(spark, tmp_path, files):
         ("a", "main", 28, 4), ("a", "main", 39, 2), ("a", "main", 70, 1), ("a", "thirds", 9, 3),
         ("b", "main", 11, 1), ("b", "main", 60, 1),
     ]
+
+
+@pytest.mark.parametrize("kind", ["bigint", "date", "timestamp"])
+def test_keys_share_timers_of_spark(spark, tmp_path, kind):
+    """Every key waits in one batch and is found again in the next, with fewer timers than keys."""
+    keys, end = 3 * GROUPS, 10_000_000
+    key = {"bigint": "id", "date": "date_add(DATE '2020-01-01', int(id))", "timestamp": "timestamp_seconds(id)"}[kind]
+    spark.range(keys).selectExpr(f"{key} AS k", "1000L AS t").coalesce(1).write.parquet(f"{tmp_path}/in/0")
+    last = f"if(id < {keys}, 5000L, {end}L) AS t"
+    spark.range(keys + 1).selectExpr(f"{key} AS k", last).coalesce(1).write.parquet(f"{tmp_path}/in/1")
+    stream = spark.readStream.schema(f"k {kind}, t bigint").option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in/*")
+    stream = stream.withColumn("ts", F.timestamp_millis("t")).withWatermark("ts", "0 seconds")
+    out = keyed_process(stream, "k", "t", [], Visits(), "at BIGINT, n BIGINT")
+    found = f"{tmp_path}/out"
+    query = start(out.writeStream.foreachBatch(lambda b, i: b.write.mode("append").parquet(found)), f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    timers = [p.stateOperators[0].customMetrics["numRegisteredTimers"] for p in query.recentProgress if p.stateOperators]
+    assert 0 < max(timers) <= GROUPS
+    got = spark.read.parquet(found)
+    assert got.select("k").distinct().count() == keys
+    assert [tuple(r) for r in got.groupBy("output", "at", "n").count().collect()] == [("main", 15_000, 2, keys)]
